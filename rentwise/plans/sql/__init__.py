@@ -12,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_SHARED = ("revenue_fact", "active_revenue", "finalised_revenue")
+_SHARED = ("revenue_fact", "active_revenue", "finalised_revenue", "order_touches", "order_attribution", "hot_window")
 
 
 def _raw(name: str) -> str:
