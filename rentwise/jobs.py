@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise import DEFAULT_AS_OF
+from rentwise import DEFAULT_AS_OF, pipeline
 from rentwise.functions.dates import date_lit
 from rentwise.plans import analytics, marts, quality, revenue, staging
 from rentwise.session import warehouse_dir
@@ -447,3 +447,41 @@ def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.revenue_rollup(revenue_fact(spark, source_dir))
+
+
+# -- the daily update ---------------------------------------------------------
+
+REPLAY_FIRST = "2025-06-24"
+
+
+def daily_increment(
+    spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, warehouse: Warehouse | None = None,
+    stop_after: str | None = None,
+) -> DataFrame:
+    """One day's whole warehouse update; staging starts from the staged tables in ``source_dir``.
+
+    Returns the active revenue it publishes.  ``stop_after`` ends the run
+    after the named step without publishing (progress is kept).
+    """
+    wh = warehouse or fresh_warehouse(spark)
+    return pipeline.daily_increment(spark, wh, pipeline.Sources.from_dir(spark, source_dir), as_of, source_dir, stop_after)
+
+
+def resume_daily_run(spark: SparkSession, source_dir: str, warehouse: Warehouse, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Finish a stopped daily run from its stored progress; the result equals one uninterrupted run."""
+    return pipeline.daily_increment(spark, warehouse, pipeline.Sources.from_dir(spark, source_dir), as_of, source_dir)
+
+
+def replay_daily_runs(
+    spark: SparkSession, source_dir: str, first: str = REPLAY_FIRST, last: str = DEFAULT_AS_OF,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Replay the daily update for each run date from ``first`` to ``last`` from an empty warehouse.
+
+    Each run sees the orders entered by its date with the status the decision
+    feed gave them by then, so history accumulates orders as they finalise.
+    Returns the revenue history after the last run.
+    """
+    wh = warehouse or fresh_warehouse(spark)
+    src = SourceTables(spark, source_dir)
+    return pipeline.replay(spark, wh, pipeline.Sources.from_dir(spark, source_dir), src.status_decisions, first, last)
