@@ -20,6 +20,7 @@ from rentwise.plans import analytics, marts, quality, revenue, staging
 from rentwise.session import warehouse_dir
 from rentwise.sources.tables import REVENUE, SCHEMAS, SourceTables, table_path
 from rentwise.sources.warehouse import Warehouse
+from rentwise.streaming import jobs as streams
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
@@ -485,3 +486,27 @@ def replay_daily_runs(
     wh = warehouse or fresh_warehouse(spark)
     src = SourceTables(spark, source_dir)
     return pipeline.replay(spark, wh, pipeline.Sources.from_dir(spark, source_dir), src.status_decisions, first, last)
+
+
+# -- streams ------------------------------------------------------------------
+
+def stream_stage_orders(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the orders table through staging until no data is left; return the staged rows."""
+    wh = warehouse or fresh_warehouse(spark)
+    crm = SourceTables(spark, source_dir).crm_rent
+    streams.start_stage_orders(spark, streams.table_stream_path(source_dir, "rent_orders"), crm, wh).awaitTermination()
+    return streams.staged_orders(wh)
+
+
+def stream_status_updates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the decision feed into the current-status table; return that table."""
+    wh = warehouse or fresh_warehouse(spark)
+    streams.start_status_updates(spark, streams.table_stream_path(source_dir, "status_decisions"), wh).awaitTermination()
+    return streams.current_status_table(wh).current()
+
+
+def stream_daily_channel_orders(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the orders table into daily per-channel order and customer counts; return the result table."""
+    wh = warehouse or fresh_warehouse(spark)
+    streams.start_daily_channel_orders(spark, streams.table_stream_path(source_dir, "rent_orders"), wh).awaitTermination()
+    return streams.daily_channel_orders(wh)

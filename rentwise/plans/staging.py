@@ -40,8 +40,16 @@ def _reasons(*checks: tuple[Column, str]) -> Column:
 def order_candidates(rent_orders: DataFrame, crm_rent: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """Unstaged source orders with their CRM terms and the reasons to hold them back."""
     unstaged = rent_orders.join(staged_orders.select("id"), "id", "left_anti")
+    return with_terms(unstaged, crm_rent)
+
+
+def with_terms(orders: DataFrame, crm_rent: DataFrame) -> DataFrame:
+    """Orders joined to their CRM terms (one row per id), with the reasons to hold each back.
+
+    Works on a stream of orders too: the CRM table is the static side.
+    """
     terms = crm_rent.select("id", "rent_start", "rent_end", "promocode", F.lit(True).alias("_has_terms"))
-    joined = unstaged.join(terms, "id", "left")
+    joined = orders.join(terms, "id", "left")
     return joined.select(
         "id", "order_date", "status", "user_id", "source_path", "rent_start", "rent_end",
         F.datediff("rent_end", "rent_start").cast("int").alias("rent_days"),
