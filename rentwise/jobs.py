@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rentwise import DEFAULT_AS_OF, pipeline
 from rentwise.functions.dates import date_lit
-from rentwise.plans import analytics, marts, quality, revenue, staging
+from rentwise.plans import analytics, approx, markov, marts, quality, revenue, staging
 from rentwise.session import warehouse_dir
 from rentwise.sources.tables import REVENUE, SCHEMAS, SourceTables, table_path
 from rentwise.sources.warehouse import Warehouse
@@ -510,3 +510,21 @@ def stream_daily_channel_orders(spark: SparkSession, source_dir: str, warehouse:
     wh = warehouse or fresh_warehouse(spark)
     streams.start_daily_channel_orders(spark, streams.table_stream_path(source_dir, "rent_orders"), wh).awaitTermination()
     return streams.daily_channel_orders(wh)
+
+
+# -- approximate summaries and chain attribution -----------------------------
+
+def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.daily_buyers(SourceTables(spark, source_dir).rent_orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.order_value_quantiles(revenue_fact(spark, source_dir))
+
+
+def approx_top_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.top_paths(SourceTables(spark, source_dir).rent_orders)
+
+
+def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return markov.markov_attribution(spark, SourceTables(spark, source_dir).rent_orders)
