@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rentwise import DEFAULT_AS_OF, pipeline
 from rentwise.functions.dates import date_lit
-from rentwise.plans import analytics, approx, markov, marts, quality, revenue, staging
+from rentwise.plans import analytics, approx, markov, marts, models, quality, revenue, staging
 from rentwise.session import warehouse_dir
 from rentwise.sources.tables import REVENUE, SCHEMAS, SourceTables, table_path
 from rentwise.sources.warehouse import Warehouse
@@ -37,6 +37,12 @@ def revenue_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 _fact = revenue_fact
 
 
+def analysis_fact(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The revenue fact without ``row_id``, for analyses that never show it (skips the numbering pass)."""
+    src = SourceTables(spark, source_dir)
+    return revenue.revenue_fact(src.staged_orders, src.staged_lines, keep=keep, row_ids=False)
+
+
 # -- revenue fact and its cuts ---------------------------------------------
 
 def refresh_revenue(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -56,14 +62,14 @@ def active_revenue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
 def mart_category_share(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each category's share of a calendar month's distinct orders and revenue."""
     src = SourceTables(spark, source_dir)
-    active = active_revenue(spark, source_dir, as_of)
+    active = revenue.active_revenue_from_fact(analysis_fact(spark, source_dir), as_of)
     return marts.category_share(active, src.category)
 
 
 def mart_cohort(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Revenue by acquisition date and channel, current channel and age, stacked with ad spend."""
     src = SourceTables(spark, source_dir)
-    return marts.cohort(active_revenue(spark, source_dir, as_of), src.ad_costs)
+    return marts.cohort(revenue.active_revenue_from_fact(analysis_fact(spark, source_dir), as_of), src.ad_costs)
 
 
 def mart_rolling_metrics(
@@ -71,7 +77,7 @@ def mart_rolling_metrics(
 ) -> DataFrame:
     """Dense daily channel series with running totals and five-row trailing means."""
     src = SourceTables(spark, source_dir)
-    fact = _fact(spark, source_dir)
+    fact = analysis_fact(spark, source_dir)
     channels = revenue.finalised_rows(fact).select("last_source")
     active = revenue.active_revenue_from_fact(fact, as_of)
     return marts.rolling_metrics(spark, active, channels, src.ad_costs, start, as_of)
@@ -79,12 +85,12 @@ def mart_rolling_metrics(
 
 def day_channel_revenue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Daily distinct orders and rounded revenue per last-touch channel over active revenue."""
-    return marts.day_channel_revenue(active_revenue(spark, source_dir, as_of))
+    return marts.day_channel_revenue(revenue.active_revenue_from_fact(analysis_fact(spark, source_dir), as_of))
 
 
 def user_acquisition(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each customer's cohort date, acquiring order and channel within active revenue."""
-    return marts.user_acquisition(active_revenue(spark, source_dir, as_of))
+    return marts.user_acquisition(revenue.active_revenue_from_fact(analysis_fact(spark, source_dir), as_of))
 
 
 def category_share_flagship(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -393,25 +399,25 @@ def channel_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def channel_roi_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.channel_roi_monthly(spark, revenue_fact(spark, source_dir), SourceTables(spark, source_dir).ad_costs)
+    return analytics.channel_roi_monthly(spark, analysis_fact(spark, source_dir), SourceTables(spark, source_dir).ad_costs)
 
 
 def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.cohort_retention_matrix(revenue_fact(spark, source_dir))
+    return analytics.cohort_retention_matrix(analysis_fact(spark, source_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
-    return analytics.customer_lifetime_value(src.rent_orders, revenue_fact(spark, source_dir))
+    return analytics.customer_lifetime_value(src.rent_orders, analysis_fact(spark, source_dir))
 
 
 def promo_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.promo_effectiveness(revenue_fact(spark, source_dir))
+    return analytics.promo_effectiveness(analysis_fact(spark, source_dir))
 
 
 def category_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
-    fact = revenue.revenue_fact(src.staged_orders, src.staged_lines, keep=("rent_days",))
+    fact = analysis_fact(spark, source_dir, keep=("rent_days",))
     return analytics.category_country_revenue(fact, src.category, src.country)
 
 
@@ -427,15 +433,15 @@ def item_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def path_length_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
-    return analytics.path_length_performance(src.rent_orders, revenue_fact(spark, source_dir))
+    return analytics.path_length_performance(src.rent_orders, analysis_fact(spark, source_dir))
 
 
 def linear_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.linear_attribution(revenue_fact(spark, source_dir))
+    return analytics.linear_attribution(analysis_fact(spark, source_dir))
 
 
 def top_items_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_items_by_month(revenue_fact(spark, source_dir))
+    return analytics.top_items_by_month(analysis_fact(spark, source_dir))
 
 
 def repeat_purchase_gap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -447,7 +453,7 @@ def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.revenue_rollup(revenue_fact(spark, source_dir))
+    return analytics.revenue_rollup(analysis_fact(spark, source_dir))
 
 
 # -- the daily update ---------------------------------------------------------
@@ -519,7 +525,7 @@ def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.order_value_quantiles(revenue_fact(spark, source_dir))
+    return approx.order_value_quantiles(analysis_fact(spark, source_dir))
 
 
 def approx_top_paths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -528,3 +534,30 @@ def approx_top_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return markov.markov_attribution(spark, SourceTables(spark, source_dir).rent_orders)
+
+
+# -- models -------------------------------------------------------------------
+
+def predict_order_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acceptance probability of every pending order, from a model trained on decided orders."""
+    src = SourceTables(spark, source_dir)
+    features = models.acceptance_features(src.rent_orders, src.crm_rent, analysis_fact(spark, source_dir))
+    return models.score_pending(features)
+
+
+def predict_repeat_customer(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Probability that each customer orders again within 60 days of their latest order."""
+    src = SourceTables(spark, source_dir)
+    return models.predict_repeat(src.rent_orders, analysis_fact(spark, source_dir), as_of)
+
+
+def customer_segments(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers clustered by recency, frequency and accepted spend."""
+    src = SourceTables(spark, source_dir)
+    return models.segment_customers(src.rent_orders, analysis_fact(spark, source_dir), as_of)
+
+
+def forecast_channel_revenue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Next 28 days of accepted revenue and orders per last-touch channel."""
+    src = SourceTables(spark, source_dir)
+    return models.forecast_channels(analysis_fact(spark, source_dir), src.ad_costs, as_of)

@@ -36,31 +36,44 @@ def revenue_fact(
     staged_lines: DataFrame,
     ranges: KeyRanges | None = None,
     keep: tuple[str, ...] = (),
+    row_ids: bool = True,
 ) -> DataFrame:
     """Revenue per staged order and item, with attribution and a gap-free row_id.
 
     ``keep`` names extra staged order columns (such as ``rent_days``) to carry
     after the fact columns, for analyses that need them without a second join.
+    With ``row_ids=False`` the numbering pass is skipped (no ``row_id``
+    column) and both inputs are simply hash-partitioned by order id.
     """
-    ranges = ranges or KeyRanges.from_keys(staged_orders, "id")
-    lines = ranges.partition(staged_lines.select("order_id", "item_id", "price_per_day", "country_id", "category_id"), "order_id")
-    items = lines.groupBy(RANGE_COL, "order_id", "item_id").agg(
+    if row_ids:
+        ranges = ranges or KeyRanges.from_keys(staged_orders, "id")
+        group = [RANGE_COL]
+
+        def place(df: DataFrame, key: str) -> DataFrame:
+            return ranges.partition(df, key)
+    else:
+        group = []
+
+        def place(df: DataFrame, key: str) -> DataFrame:
+            return df.repartition(key)
+
+    lines = place(staged_lines.select("order_id", "item_id", "price_per_day", "country_id", "category_id"), "order_id")
+    items = lines.groupBy(*group, "order_id", "item_id").agg(
         F.sum("price_per_day").alias("price_sum"),
         F.min("country_id").alias("country_id"),
         F.min("category_id").alias("category_id"),
     )
-    orders = ranges.partition(
+    orders = place(
         staged_orders.select(
             *dict.fromkeys(["id", "order_date", "status", "source_path", "user_id", "promocode", "rent_days", *keep])
         ),
         "id",
     )
-    joined = orders.join(
-        items,
-        (orders[RANGE_COL] == items[RANGE_COL]) & (orders["id"] == items["order_id"]),
-        "left",
-    ).select(
-        orders[RANGE_COL],
+    condition = orders["id"] == items["order_id"]
+    for c in group:
+        condition = condition & (orders[c] == items[c])
+    joined = orders.join(items, condition, "left").select(
+        *[orders[c] for c in group],
         orders["id"].alias("order_id"),
         "order_date", "status", "source_path", "user_id", "promocode", "item_id", "country_id", "category_id",
         (F.col("rent_days").cast("decimal(10,0)") * F.col("price_sum")).cast(MONEY).alias("revenue_raw"),
@@ -72,6 +85,8 @@ def revenue_fact(
         last_source(F.col("source_path")).alias("last_source"),
         promo_discount(F.col("revenue_raw"), F.col("promocode")).alias("revenue"),
     )
+    if not row_ids:
+        return fact.select(*FACT_COLUMNS[1:], *keep)
     numbered = number_ranged(fact, [F.col("order_id").asc(), F.col("item_id").asc_nulls_last()])
     return numbered.select(*FACT_COLUMNS, *keep)
 
