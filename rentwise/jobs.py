@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rentwise import DEFAULT_AS_OF, pipeline
 from rentwise.functions.dates import date_lit
-from rentwise.plans import analytics, approx, markov, marts, models, quality, revenue, staging
+from rentwise.plans import analytics, approx, markov, marts, models, quality, revenue, staging, views
 from rentwise.session import warehouse_dir
 from rentwise.sources.tables import REVENUE, SCHEMAS, SourceTables, table_path
 from rentwise.sources.warehouse import Warehouse
@@ -561,3 +561,11 @@ def forecast_channel_revenue(spark: SparkSession, source_dir: str, as_of: str =
     """Next 28 days of accepted revenue and orders per last-touch channel."""
     src = SourceTables(spark, source_dir)
     return models.forecast_channels(analysis_fact(spark, source_dir), src.ad_costs, as_of)
+
+
+def register_views(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store the fact, register it and the marts under stable view names, and list what clients see."""
+    src = SourceTables(spark, source_dir)
+    fact = refresh_revenue(spark, source_dir)
+    names = views.register_views(spark, fact, src.category, src.ad_costs, as_of)
+    return views.view_inventory(spark, names)
