@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from rentwise.session import shuffle_partitions
 
 RANGE_COL = "_key_range"
+# Upper bound on the number of ranges: the quantiles brought to the driver and
+# the offsets table broadcast back both have this many entries at most.
+MAX_RANGES = 8192
 _KEY = "_range_key"
 
 
@@ -34,7 +37,7 @@ class KeyRanges:
 
         Only ``ranges - 1`` quantiles reach the driver.
         """
-        ranges = ranges or max(1, 4 * shuffle_partitions(keys.sparkSession))
+        ranges = ranges or min(MAX_RANGES, max(1, 4 * shuffle_partitions(keys.sparkSession)))
         values = keys.select(F.col(column).cast("double").alias(_KEY)).where(F.col(_KEY).isNotNull())
         probabilities = [i / ranges for i in range(1, ranges)]
         cuts = values.approxQuantile(_KEY, probabilities, 1.0 / (4 * ranges)) if ranges > 1 else []
@@ -63,7 +66,8 @@ def number_ranged(df: DataFrame, order_by: list[Column], id_col: str = "row_id",
     ``order_by`` must be a unique ordering that agrees with the range order
     (its first column is the ranged key).  ``start`` may be a Column over a
     one-row frame joined in by the caller, for numbering that continues after
-    existing ids.
+    existing ids.  The range sizes need only the range column, so after
+    column pruning their pass re-reads just the key columns of the inputs.
     """
     numbered = df.withColumn("_pos", F.row_number().over(Window.partitionBy(RANGE_COL).orderBy(*order_by)))
     sizes = numbered.groupBy(RANGE_COL).agg(F.count(F.lit(1)).alias("_size"))

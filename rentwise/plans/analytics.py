@@ -250,11 +250,16 @@ def first_orders(rent_orders: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_daily(rent_orders: DataFrame) -> DataFrame:
+    """Daily orders from first-time and returning customers; guest orders count as new.
+
+    Guest rows skip the customer join: NULL keys would all hash to one task.
+    """
     firsts = first_orders(rent_orders)
-    rows = rent_orders.join(firsts, "user_id", "left").select(
-        "order_date", "user_id",
-        (F.col("user_id").isNull() | (F.struct("order_date", "id") == F.col("_first"))).alias("is_new"),
+    known = rent_orders.where(F.col("user_id").isNotNull()).join(firsts, "user_id").select(
+        "order_date", "user_id", (F.struct("order_date", "id") == F.col("_first")).alias("is_new")
     )
+    guests = rent_orders.where(F.col("user_id").isNull()).select("order_date", "user_id", F.lit(True).alias("is_new"))
+    rows = known.unionByName(guests)
     return rows.groupBy("order_date").agg(
         F.sum(F.col("is_new").cast("long")).cast("long").alias("new_orders"),
         F.sum((~F.col("is_new")).cast("long")).cast("long").alias("returning_orders"),

@@ -73,3 +73,18 @@ def test_replay_accumulates_history(spark, sf001):
     assert len(keys) == len(set(keys))
     assert len(wh.manifest()["runs"]) == 4
     assert history.where("status = 'pending'").count() == 0
+
+
+def test_compaction_keeps_rows(spark, sf001):
+    wh = jobs.fresh_warehouse(spark)
+    sources = pipeline.Sources.from_dir(spark, sf001)
+    decisions = jobs.SourceTables(spark, sf001).status_decisions
+    for day in ("2025-06-28", "2025-06-29", "2025-06-30"):
+        pipeline.DailyRun(
+            spark, wh, pipeline.sources_as_of(sources, decisions, day), day, compact_after=2
+        ).run()
+    manifest = wh.manifest()
+    assert len(manifest["tables"]["revenue_history"]) <= 2
+    history = wh.read_parts(manifest["tables"]["revenue_history"])
+    keys = history.select("order_id", "item_id").collect()
+    assert len(keys) == len(set(keys))
