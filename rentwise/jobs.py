@@ -569,3 +569,14 @@ def register_views(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
     fact = refresh_revenue(spark, source_dir)
     names = views.register_views(spark, fact, src.category, src.ad_costs, as_of)
     return views.view_inventory(spark, names)
+
+
+def channel_cohort_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted 90-day revenue per acquisition channel and cohort month."""
+    return analytics.channel_cohort_ltv(analysis_fact(spark, source_dir))
+
+
+def dq_status_drift(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Staged orders whose status no longer matches the source order."""
+    src = SourceTables(spark, source_dir)
+    return quality.status_drift(src.staged_orders, src.rent_orders, as_of, staging.STATUS_WINDOW_DAYS)

@@ -313,3 +313,25 @@ def revenue_rollup(fact: DataFrame) -> DataFrame:
         level.alias("level"), F.col("year").cast("int"), F.col("month").cast("int"), "category_id", "last_source",
         "orders", "revenue",
     )
+
+
+LTV_DAYS = 90
+
+
+def channel_cohort_ltv(fact: DataFrame, days: int = LTV_DAYS) -> DataFrame:
+    """Accepted revenue in each customer's first ``days`` days, per acquisition channel and cohort month.
+
+    A customer's acquisition channel is the last-touch channel of their
+    earliest accepted order (lowest order id on that day); the window runs
+    from that order's date through ``days`` days later.
+    """
+    accepted = fact.where((F.col("status") == "accepted") & F.col("user_id").isNotNull())
+    firsts = accepted.groupBy("user_id").agg(F.min(F.struct("order_date", "order_id", "last_source")).alias("_f")).select(
+        "user_id", F.col("_f.order_date").alias("_first_date"), F.col("_f.last_source").alias("acquisition_channel")
+    )
+    early = accepted.join(firsts, "user_id").where(F.col("order_date") <= F.date_add(F.col("_first_date"), days))
+    return early.groupBy("acquisition_channel", month_label(F.col("_first_date")).alias("cohort_month")).agg(
+        F.countDistinct("user_id").cast("long").alias("customers"),
+        F.countDistinct("order_id").cast("long").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,3)").alias("revenue"),
+    ).withColumn("revenue_per_customer", F.col("revenue").cast("double") / F.col("customers"))

@@ -194,3 +194,21 @@ def decision_feed_faults(status_decisions: DataFrame, rent_orders: DataFrame) ->
     return profiled.where(
         (F.col("repeated") > 0) | (F.col("odd_status") > 0) | F.col("conflicting") | F.col("unknown_order")
     )
+
+
+def status_drift(staged_orders: DataFrame, rent_orders: DataFrame, as_of: str, window_days: int = 20) -> DataFrame:
+    """Staged orders whose status differs from the source order's current status.
+
+    Orders outside the status window keep their staged status for good, so a
+    drifted order there is one whose outcome never reaches the revenue
+    history; ``in_sync_window`` tells the two cases apart.
+    """
+    run = date_lit(as_of)
+    source = rent_orders.select("id", F.col("status").alias("source_status"))
+    return staged_orders.select("id", "order_date", F.col("status").alias("staged_status")).join(source, "id").where(
+        F.col("staged_status") != F.col("source_status")
+    ).select(
+        "id", "order_date", "staged_status", "source_status",
+        F.datediff(run, F.col("order_date")).cast("int").alias("days_old"),
+        (F.col("order_date") >= F.date_sub(run, window_days)).alias("in_sync_window"),
+    )
