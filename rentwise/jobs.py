@@ -94,6 +94,7 @@ def user_acquisition(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
 
 
 def category_share_flagship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly category share, ordered by month and category name."""
     return mart_category_share(spark, source_dir).orderBy("order_month", "category_name")
 
 
@@ -106,6 +107,7 @@ def _parts(wh: Warehouse, manifest: dict, name: str, source_dir: str) -> list[st
 
 
 def _state(wh: Warehouse, manifest: dict, name: str, source_dir: str) -> DataFrame:
+    """Current content of a warehouse table as a DataFrame."""
     return wh.read_parts(_parts(wh, manifest, name, source_dir), SCHEMAS[name])
 
 
@@ -207,25 +209,30 @@ def merge_status_changes(spark: SparkSession, source_dir: str, warehouse: Wareho
 
 
 def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status intervals of every order: pending from entry, then one per decision."""
     src = SourceTables(spark, source_dir)
     return staging.order_status_history(src.rent_orders, src.status_decisions)
 
 
 def time_to_decision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from entry to first decision, per entry month and deciding desk."""
     src = SourceTables(spark, source_dir)
     return staging.time_to_decision(src.rent_orders, src.status_decisions)
 
 
 def number_new_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unstaged order lines numbered gap-free after the highest staged line id."""
     src = SourceTables(spark, source_dir)
     return staging.number_new_lines(src.order_lines, src.staged_lines)
 
 
 def dedupe_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per (order, item): the first line id and how many lines repeat it."""
     return staging.dedupe_order_lines(SourceTables(spark, source_dir).order_lines)
 
 
 def next_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Highest order, customer and line ids in use, from which new rows are numbered."""
     src = SourceTables(spark, source_dir)
     return staging.next_ids(src.rent_orders, src.order_lines)
 
@@ -233,6 +240,7 @@ def next_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def returning_customer_pool(
     spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, days: int = staging.RETURNING_POOL_DAYS
 ) -> DataFrame:
+    """Customers with an order more than ``days`` days before the run date."""
     return staging.returning_customer_pool(SourceTables(spark, source_dir).rent_orders, as_of, days)
 
 
@@ -320,6 +328,7 @@ def dq_missing_dates(spark: SparkSession, source_dir: str, after: str = quality.
 
 
 def dq_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate primary keys and orphan foreign keys across the source tables."""
     src = SourceTables(spark, source_dir)
     return quality.key_violations(
         src.rent_orders, src.crm_rent, src.order_lines, src.rental_items, src.category, src.country,
@@ -343,39 +352,47 @@ def dq_columns(spark: SparkSession, source_dir: str, warehouse: Warehouse | None
 
 
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that no order line references."""
     src = SourceTables(spark, source_dir)
     return quality.orders_without_lines(src.rent_orders, src.order_lines)
 
 
 def orders_without_crm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that have no CRM rental-terms record, with their order date."""
     src = SourceTables(spark, source_dir)
     return quality.orders_without_crm(src.rent_orders, src.crm_rent)
 
 
 def dq_cost_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day and channel pairs held by several cost rows (they repeat revenue in the rolling mart)."""
     return quality.cost_duplicates(SourceTables(spark, source_dir).ad_costs)
 
 
 def dq_stale_pending(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Orders still pending after leaving the hot window; they never reach a mart."""
     return quality.stale_pending(SourceTables(spark, source_dir).rent_orders, as_of)
 
 
 def dq_reconcile_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source orders and order lines missing from staging."""
     src = SourceTables(spark, source_dir)
     return quality.reconcile_stage(src.rent_orders, src.order_lines, src.staged_orders, src.staged_lines)
 
 
 def dq_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged lines whose load-time daily price differs from the current catalogue price."""
     src = SourceTables(spark, source_dir)
     return quality.price_drift(src.staged_lines, src.rental_items)
 
 
 def dq_rent_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM rental terms inconsistent with themselves or with their order."""
     src = SourceTables(spark, source_dir)
     return quality.rent_term_faults(src.crm_rent, src.rent_orders)
 
 
 def dq_decision_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order, the decision feed's delivery faults: repeats, odd status text, conflicts, unknown orders."""
     src = SourceTables(spark, source_dir)
     return quality.decision_feed_faults(src.status_decisions, src.rent_orders)
 
@@ -383,76 +400,93 @@ def dq_decision_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- analyses -----------------------------------------------------------------
 
 def attribute_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Priority-tier first- and last-touch channel and touch count of every source order."""
     return analytics.attribute_orders(SourceTables(spark, source_dir).rent_orders)
 
 
 def explode_touches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per marketing touch of every order, with its position in the path."""
     return analytics.explode_touches(SourceTables(spark, source_dir).rent_orders)
 
 
 def acceptance_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of decided orders accepted, per last-touch channel."""
     return analytics.acceptance_rate_by_channel(SourceTables(spark, source_dir).rent_orders)
 
 
 def channel_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of consecutive touch pairs across all order paths."""
     return analytics.channel_transitions(SourceTables(spark, source_dir).rent_orders)
 
 
 def channel_roi_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly accepted revenue by last touch against each spend channel's costs and visits."""
     return analytics.channel_roi_monthly(spark, analysis_fact(spark, source_dir), SourceTables(spark, source_dir).ad_costs)
 
 
 def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by month of first accepted order and months since: returners and spend."""
     return analytics.cohort_retention_matrix(analysis_fact(spark, source_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: first and last order, counts by outcome and accepted net revenue."""
     src = SourceTables(spark, source_dir)
     return analytics.customer_lifetime_value(src.rent_orders, analysis_fact(spark, source_dir))
 
 
 def promo_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per promo code: orders, acceptance, gross and net revenue and the discount given."""
     return analytics.promo_effectiveness(analysis_fact(spark, source_dir))
 
 
 def category_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted revenue and rented days by animal category and country of origin."""
     src = SourceTables(spark, source_dir)
     fact = analysis_fact(spark, source_dir, keep=("rent_days",))
     return analytics.category_country_revenue(fact, src.category, src.country)
 
 
 def rental_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rental lengths and mean lead times per animal category for accepted orders."""
     src = SourceTables(spark, source_dir)
     return analytics.rental_duration_profile(src.staged_orders, src.staged_lines)
 
 
 def item_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per catalogue item and day, how many accepted rentals have the animal out."""
     src = SourceTables(spark, source_dir)
     return analytics.item_occupancy(src.staged_orders, src.staged_lines)
 
 
 def path_length_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order outcomes and accepted revenue by number of touches."""
     src = SourceTables(spark, source_dir)
     return analytics.path_length_performance(src.rent_orders, analysis_fact(spark, source_dir))
 
 
 def linear_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted revenue credited equally to every touch of the order's path, per channel."""
     return analytics.linear_attribution(analysis_fact(spark, source_dir))
 
 
 def top_items_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten items with the most accepted net revenue in each month."""
     return analytics.top_items_by_month(analysis_fact(spark, source_dir))
 
 
 def repeat_purchase_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days between each customer's consecutive orders."""
     return analytics.repeat_purchase_gap(SourceTables(spark, source_dir).rent_orders)
 
 
 def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily orders split between first-time and returning customers."""
     return analytics.new_vs_returning_daily(SourceTables(spark, source_dir).rent_orders)
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted revenue with subtotals over year, month, category and last-touch channel."""
     return analytics.revenue_rollup(analysis_fact(spark, source_dir))
 
 
@@ -521,18 +555,22 @@ def stream_daily_channel_orders(spark: SparkSession, source_dir: str, warehouse:
 # -- approximate summaries and chain attribution -----------------------------
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers per day (exact on small days), with exact order counts."""
     return approx.daily_buyers(SourceTables(spark, source_dir).rent_orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of accepted order value per month."""
     return approx.order_value_quantiles(analysis_fact(spark, source_dir))
 
 
 def approx_top_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most frequent raw touch paths with their counts."""
     return approx.top_paths(SourceTables(spark, source_dir).rent_orders)
 
 
 def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel credit by removal effect in a first-order Markov chain over touch paths."""
     return markov.markov_attribution(spark, SourceTables(spark, source_dir).rent_orders)
 
 
