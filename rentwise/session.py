@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "rentwise.warehouse.dir"
 
-# Settings every job relies on: ANSI arithmetic, UTC wall clock, adaptive
-# execution with skew-join splitting and partition coalescing.
+# Settings the jobs are planned for: ANSI arithmetic, UTC wall clock,
+# adaptive execution with skew-join splitting and partition coalescing, and
+# co-partitioned joins on a subset of their keys.
 DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    # Joins keyed on (balanced key range, id) may reuse a partitioning on the
+    # range alone; without this Spark reshuffles both sides by every key.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
