@@ -278,7 +278,7 @@ def promote_finalised(
     """Append non-pending hot rows whose (order_id, item_id) is not yet in history."""
     wh = warehouse or fresh_warehouse(spark)
     base = wh.manifest()
-    fact = revenue_fact(spark, source_dir)
+    fact = revenue_fact(spark, source_dir).persist()
     hot = revenue.hot_window(fact, as_of)
     history = wh.table("revenue_history", REVENUE, base)
     history_parts = base["tables"].get("revenue_history")
@@ -289,7 +289,10 @@ def promote_finalised(
         seed_path = wh.write_snapshot(seed, "revenue_history", ["order_id", "item_id"])
         history_parts = [seed_path]
         history = wh.read_parts(history_parts, REVENUE)
-    path = wh.write_snapshot(revenue.new_finalised(hot, history), "revenue_history", ["order_id", "item_id"])
+    try:
+        path = wh.write_snapshot(revenue.new_finalised(hot, history), "revenue_history", ["order_id", "item_id"])
+    finally:
+        fact.unpersist()
     wh.publish(base, {"revenue_history": history_parts + [path]})
     return wh.read_parts([path], REVENUE)
 
