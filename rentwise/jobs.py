@@ -621,3 +621,8 @@ def dq_status_drift(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
     """Staged orders whose status no longer matches the source order."""
     src = SourceTables(spark, source_dir)
     return quality.status_drift(src.staged_orders, src.rent_orders, as_of, staging.STATUS_WINDOW_DAYS)
+
+
+def dq_entry_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per day of delay between order date and entry, with cumulative shares."""
+    return quality.entry_lag(SourceTables(spark, source_dir).rent_orders)

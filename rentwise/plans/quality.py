@@ -8,7 +8,7 @@ counter, not a large join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.dates import date_lit, date_spine_between
@@ -212,3 +212,23 @@ def status_drift(staged_orders: DataFrame, rent_orders: DataFrame, as_of: str, w
         F.datediff(run, F.col("order_date")).cast("int").alias("days_old"),
         (F.col("order_date") >= F.date_sub(run, window_days)).alias("in_sync_window"),
     )
+
+
+def entry_lag(rent_orders: DataFrame) -> DataFrame:
+    """Orders per whole days between order date and entry time, with cumulative shares.
+
+    Sizes the lateness a stream over orders must allow.  Orders with no
+    entry time form the NULL row (left out of the cumulative share).  The
+    grouped table has one row per lag in days, bounded by the calendar, so
+    the running share is computed over it in one partition.
+    """
+    lags = rent_orders.select(F.datediff(F.to_date("created_at"), F.col("order_date")).cast("int").alias("lag_days"))
+    counts = lags.groupBy("lag_days").agg(F.count(F.lit(1)).cast("long").alias("orders"))
+    total = F.sum("orders").over(Window.partitionBy(F.lit(1)))
+    dated = F.col("lag_days").isNotNull()
+    running = Window.partitionBy(dated).orderBy("lag_days").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.select(
+        "lag_days", "orders",
+        (F.col("orders") / total).alias("share"),
+        F.when(dated, F.sum("orders").over(running) / F.sum("orders").over(Window.partitionBy(dated))).alias("cumulative_share"),
+    )

@@ -21,7 +21,7 @@ RELATIONAL = [
     "customer_lifetime_value", "promo_effectiveness", "category_country_revenue", "rental_duration_profile",
     "item_occupancy", "path_length_performance", "linear_attribution", "top_items_by_month", "repeat_purchase_gap",
     "new_vs_returning_daily", "revenue_rollup", "approx_daily_buyers", "approx_order_value_quantiles",
-    "approx_top_paths", "channel_cohort_ltv", "dq_status_drift",
+    "approx_top_paths", "channel_cohort_ltv", "dq_status_drift", "dq_entry_lag",
 ]
 
 
