@@ -34,8 +34,6 @@ def revenue_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.revenue_fact(src.staged_orders, src.staged_lines)
 
 
-_fact = revenue_fact
-
 
 def analysis_fact(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The revenue fact without ``row_id``, for analyses that never show it (skips the numbering pass)."""
@@ -49,14 +47,14 @@ def refresh_revenue(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     """Rebuild the revenue fact from staging and replace the stored fact in full."""
     wh = warehouse or fresh_warehouse(spark)
     base = wh.manifest()
-    path = wh.write_snapshot(_fact(spark, source_dir), "revenue_fact")
+    path = wh.write_snapshot(revenue_fact(spark, source_dir), "revenue_fact")
     wh.publish(base, {"revenue_fact": [path]})
     return wh.read_parts([path], REVENUE)
 
 
 def active_revenue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Pending rows of the 21-day hot window plus accepted rows of history (all finalised rows)."""
-    return revenue.active_revenue_from_fact(_fact(spark, source_dir), as_of)
+    return revenue.active_revenue_from_fact(revenue_fact(spark, source_dir), as_of)
 
 
 def mart_category_share(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

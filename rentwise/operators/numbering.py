@@ -41,7 +41,9 @@ class KeyRanges:
         values = keys.select(F.col(column).cast("double").alias(_KEY)).where(F.col(_KEY).isNotNull())
         probabilities = [i / ranges for i in range(1, ranges)]
         cuts = values.approxQuantile(_KEY, probabilities, 1.0 / (4 * ranges)) if ranges > 1 else []
-        inner = sorted({float(c) for c in cuts})
+        # At least one inner bound: a bucketizer needs three splits, and an
+        # empty or single-valued key column yields none.
+        inner = sorted({float(c) for c in cuts}) or [0.0]
         return cls([float("-inf"), *inner, float("inf")])
 
     @property

@@ -1,8 +1,7 @@
-"""Session helpers: building a session and locating shared folders.
+"""Session helpers: building a session and locating the shared warehouse folder.
 
-On a cluster the shared checkpoint folder comes from ``spark.checkpoint.dir``
-and the warehouse folder from ``rentwise.warehouse.dir``; both are read from
-the running session and never invented here.
+On a cluster the warehouse folder comes from ``rentwise.warehouse.dir`` (or
+Spark's own ``spark.sql.warehouse.dir``), read from the running session.
 """
 
 from __future__ import annotations
@@ -39,20 +38,6 @@ def build_session(app_name: str = "rentwise", master: str | None = None, conf: d
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder: ``spark.checkpoint.dir`` when the cluster names one.
-
-    When none is set, a ``checkpoints`` folder under the warehouse root is
-    used, which is shared storage by the same token.
-    """
-    directory = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        directory = warehouse_dir(spark) + "/checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(directory)
-    return directory
-
-
 def warehouse_dir(spark: SparkSession) -> str:
     """The warehouse root where jobs publish their tables.
 
