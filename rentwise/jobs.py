@@ -34,7 +34,6 @@ def revenue_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.revenue_fact(src.staged_orders, src.staged_lines)
 
 
-
 def analysis_fact(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The revenue fact without ``row_id``, for analyses that never show it (skips the numbering pass)."""
     src = SourceTables(spark, source_dir)
@@ -277,17 +276,16 @@ def promote_finalised(
     wh = warehouse or fresh_warehouse(spark)
     base = wh.manifest()
     fact = revenue_fact(spark, source_dir).persist()
-    hot = revenue.hot_window(fact, as_of)
-    history = wh.table("revenue_history", REVENUE, base)
-    history_parts = base["tables"].get("revenue_history")
-    if history is None:
-        seed = revenue.finalised_rows(fact).where(
-            F.col("order_date") <= F.date_sub(date_lit(as_of), revenue.HOT_WINDOW_DAYS)
-        )
-        seed_path = wh.write_snapshot(seed, "revenue_history", ["order_id", "item_id"])
-        history_parts = [seed_path]
-        history = wh.read_parts(history_parts, REVENUE)
     try:
+        hot = revenue.hot_window(fact, as_of)
+        history = wh.table("revenue_history", REVENUE, base)
+        history_parts = base["tables"].get("revenue_history")
+        if history is None:
+            seed = revenue.finalised_rows(fact).where(
+                F.col("order_date") <= F.date_sub(date_lit(as_of), revenue.HOT_WINDOW_DAYS)
+            )
+            history_parts = [wh.write_snapshot(seed, "revenue_history", ["order_id", "item_id"])]
+            history = wh.read_parts(history_parts, REVENUE)
         path = wh.write_snapshot(revenue.new_finalised(hot, history), "revenue_history", ["order_id", "item_id"])
     finally:
         fact.unpersist()
