@@ -12,11 +12,17 @@ probabilities, x = A^-1 r gives each state's conversion probability.
 Removing channel c redirects every transition into c to 'null', which
 zeroes column c of Q: a rank-one change, so all removal effects follow from
 one factorisation by the Sherman-Morrison formula.
+
+Vocabularies too large for a dense solve take the distributed path: the
+observed transitions (a size-checked list) are broadcast, the channels are
+spread over tasks, and each task iterates the chains with its channels
+removed, as sparse products, until they stop changing.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +30,13 @@ from rentwise.functions.attribution import touches
 
 START, CONVERSION, NULL = "start", "conversion", "null"
 # Largest number of chain states solved densely on the driver (memory grows
-# with its square); above it the job stops instead of degrading.
+# with its square); larger chains take the distributed path.
 MAX_STATES = 4_000
+# Largest number of observed transitions broadcast to the distributed path.
+MAX_TRANSITIONS = 20_000_000
+# The distributed path iterates until no probability moves by more than this.
+TOLERANCE = 1e-14
+MAX_ITERATIONS = 100_000
 
 
 def transitions(rent_orders: DataFrame) -> DataFrame:
@@ -41,10 +52,44 @@ def transitions(rent_orders: DataFrame) -> DataFrame:
     )
 
 
+def _channels(rows: list[tuple[str, str, int]]) -> list[str]:
+    return sorted({a for a, _, _ in rows if a != START} | {b for _, b, _ in rows if b not in (CONVERSION, NULL)})
+
+
+def _sparse_chain(rows: list[tuple[str, str, int]], channels: list[str]):
+    """Edges between transient states (start is 0) with probabilities, and one-step conversion probabilities."""
+    index = {START: 0, **{c: i + 1 for i, c in enumerate(channels)}}
+    n = len(index)
+    out = np.zeros(n)
+    for a, _, k in rows:
+        out[index[a]] += k
+    src, dst, weight = [], [], []
+    r = np.zeros(n)
+    for a, b, k in rows:
+        if b == CONVERSION:
+            r[index[a]] += k / out[index[a]]
+        elif b != NULL:
+            src.append(index[a])
+            dst.append(index[b])
+            weight.append(k / out[index[a]])
+    return np.array(src, dtype=np.int64), np.array(dst, dtype=np.int64), np.array(weight), r
+
+
+def _conversion_probability(src, dst, weight, r, removed: int | None = None) -> float:
+    """Probability of reaching conversion from start, iterating x = r + Q x from zero."""
+    keep = dst != removed if removed is not None else slice(None)
+    s, d, w = src[keep], dst[keep], weight[keep]
+    x = np.zeros_like(r)
+    for _ in range(MAX_ITERATIONS):
+        nxt = r + np.bincount(s, weights=w * x[d], minlength=len(r))
+        if np.max(np.abs(nxt - x)) < TOLERANCE:
+            return float(nxt[0])
+        x = nxt
+    raise RuntimeError("conversion probabilities did not converge")
+
+
 def _removal_effects(rows: list[tuple[str, str, int]]) -> tuple[list[str], np.ndarray, float]:
-    channels = sorted({a for a, _, _ in rows if a != START} | {b for _, b, _ in rows if b not in (CONVERSION, NULL)})
-    if len(channels) + 1 > MAX_STATES:
-        raise ValueError(f"{len(channels)} channel states exceed the dense solver bound of {MAX_STATES}")
+    channels = _channels(rows)
     index = {START: 0, **{c: i + 1 for i, c in enumerate(channels)}}
     n = len(index)
     counts = np.zeros((n, n))
@@ -74,11 +119,38 @@ def _removal_effects(rows: list[tuple[str, str, int]]) -> tuple[list[str], np.nd
     return channels, effects, p
 
 
-def markov_attribution(spark: SparkSession, rent_orders: DataFrame) -> DataFrame:
+def _removal_effects_distributed(spark: SparkSession, rows: list[tuple[str, str, int]]) -> tuple[list[str], np.ndarray, float]:
+    channels = _channels(rows)
+    src, dst, weight, r = _sparse_chain(rows, channels)
+    p = _conversion_probability(src, dst, weight, r)
+    chain = spark.sparkContext.broadcast((src, dst, weight, r))
+
+    def effects(batches):
+        s, d, w, conv = chain.value
+        for batch in batches:
+            removed = [_conversion_probability(s, d, w, conv, int(c)) for c in batch["state"]]
+            yield pd.DataFrame({"state": batch["state"], "p_removed": removed})
+
+    states = spark.createDataFrame([(i + 1,) for i in range(len(channels))], "state long")
+    parts = max(1, min(len(channels), spark.sparkContext.defaultParallelism * 4))
+    removed = states.repartition(parts).mapInPandas(effects, "state long, p_removed double").collect()
+    chain.unpersist()
+    effect = np.zeros(len(channels))
+    for row in removed:
+        effect[row.state - 1] = 1.0 - row.p_removed / p if p > 0 else 0.0
+    return channels, effect, p
+
+
+def markov_attribution(spark: SparkSession, rent_orders: DataFrame, max_dense_states: int = MAX_STATES) -> DataFrame:
     """Removal effect and attributed conversions per channel text."""
     table = transitions(rent_orders)
+    if table.limit(MAX_TRANSITIONS + 1).count() > MAX_TRANSITIONS:
+        raise ValueError(f"more than {MAX_TRANSITIONS} distinct transitions to broadcast")
     rows = [(r.from_state, r.to_state, int(r.n)) for r in table.collect()]
-    channels, effects, _ = _removal_effects(rows)
+    if len(_channels(rows)) + 1 > max_dense_states:
+        channels, effects, _ = _removal_effects_distributed(spark, rows)
+    else:
+        channels, effects, _ = _removal_effects(rows)
     conversions = sum(k for _, b, k in rows if b == CONVERSION)
     total = float(effects.sum())
     result = [

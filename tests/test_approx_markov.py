@@ -104,3 +104,16 @@ def test_markov_matches_brute_force(spark, request, folder):
     conversions = sum(k for _, t, k in rows if t == "conversion")
     total = sum(r.attributed_conversions for r in jobs.markov_channel_attribution(spark, source_dir).collect())
     assert total == pytest.approx(conversions)
+
+
+def test_distributed_removal_effects_match_dense(spark, sf001):
+    orders = jobs.SourceTables(spark, sf001).rent_orders
+    dense = {r.source: (r.removal_effect, r.attributed_conversions) for r in markov.markov_attribution(spark, orders).collect()}
+    spread = {
+        r.source: (r.removal_effect, r.attributed_conversions)
+        for r in markov.markov_attribution(spark, orders, max_dense_states=2).collect()
+    }
+    assert dense.keys() == spread.keys()
+    for c in dense:
+        assert spread[c][0] == pytest.approx(dense[c][0], abs=1e-9)
+        assert spread[c][1] == pytest.approx(dense[c][1], abs=1e-6)
