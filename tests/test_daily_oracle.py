@@ -45,3 +45,11 @@ def test_registered_views_hold_the_marts(spark, sf001):
     assert inventory["cohort"] == jobs.mart_cohort(spark, sf001).count()
     assert inventory["rolling_metrics"] == jobs.mart_rolling_metrics(spark, sf001).count()
     assert_same_rows(spark.table("category_data").collect(), jobs.mart_category_share(spark, sf001).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_daily_increment_equals_reference_sql_with_row_ids(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    cursor = duck(source_dir).execute(load("daily_active_revenue"))
+    names = [d[0] for d in cursor.description]
+    assert_same_rows(jobs.daily_increment(spark, source_dir).select(*names).collect(), cursor.fetchall())
