@@ -12,7 +12,6 @@ A plan that shuffles its inputs by the range column early (see
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +19,11 @@ from rentwise.session import shuffle_partitions
 
 RANGE_COL = "_key_range"
 # Upper bound on the number of ranges: the quantiles brought to the driver and
-# the offsets table broadcast back both have this many entries at most.
-MAX_RANGES = 8192
+# the offsets table broadcast back both have this many entries at most (a
+# few hundred kilobytes).  Shuffles by range use min(ranges, shuffle
+# partitions) partitions, so the partition count follows the cluster's
+# ``spark.sql.shuffle.partitions`` up to this bound.
+MAX_RANGES = 65_536
 _KEY = "_range_key"
 
 
@@ -41,9 +43,7 @@ class KeyRanges:
         values = keys.select(F.col(column).cast("double").alias(_KEY)).where(F.col(_KEY).isNotNull())
         probabilities = [i / ranges for i in range(1, ranges)]
         cuts = values.approxQuantile(_KEY, probabilities, 1.0 / (4 * ranges)) if ranges > 1 else []
-        # At least one inner bound: a bucketizer needs three splits, and an
-        # empty or single-valued key column yields none.
-        inner = sorted({float(c) for c in cuts}) or [0.0]
+        inner = sorted({float(c) for c in cuts})
         return cls([float("-inf"), *inner, float("inf")])
 
     @property
@@ -51,10 +51,27 @@ class KeyRanges:
         return len(self.splits) - 1
 
     def assign(self, df: DataFrame, key: str) -> DataFrame:
-        """Add ``RANGE_COL``, the index of the range holding ``df[key]`` (NULL keys go to range 0)."""
-        keyed = df.withColumn(_KEY, F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))))
-        bucketizer = Bucketizer(splits=self.splits, inputCol=_KEY, outputCol=RANGE_COL, handleInvalid="keep")
-        return bucketizer.transform(keyed).withColumn(RANGE_COL, F.col(RANGE_COL).cast("int")).drop(_KEY)
+        """Add ``RANGE_COL``, the index of the range holding ``df[key]`` (NULL keys go to range 0).
+
+        The index is the number of inner bounds at or below the key, found by
+        a binary search in the JVM over one constant array of the sorted
+        bounds: each key takes log2(bounds) comparisons.
+        """
+        inner = self.splits[1:-1]
+        steps = [1 << i for i in reversed(range(len(inner).bit_length()))]
+        if not steps:
+            return df.withColumn(RANGE_COL, F.lit(0))
+        # One constant array literal: folded once, referenced by every row, never copied.
+        bounds = F.expr("array(" + ", ".join(f"{repr(float(b))}D" for b in inner) + ")")
+        value = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
+        count = len(inner)
+
+        def step(position, size):
+            probe = position + size
+            return F.when((probe <= count) & (F.element_at(bounds, probe) <= value), probe).otherwise(position)
+
+        index = F.aggregate(F.array(*[F.lit(size) for size in steps]), F.lit(0), step)
+        return df.withColumn(RANGE_COL, index.cast("int"))
 
     def partition(self, df: DataFrame, key: str) -> DataFrame:
         """Assign ranges and shuffle by them, so later joins, groupings and numbering on the key reuse it."""
