@@ -22,6 +22,8 @@ from rentwise.streaming.upsert import UpsertTable
 # Orders may arrive up to 60 days after their order date; one more day of
 # margin keeps a row exactly 60 days late inside the watermark.
 ORDER_LATENESS = "61 days"
+# Appended streams fold their per-batch parts into one snapshot past this many.
+COMPACT_AFTER_PARTS = 20
 
 
 def table_stream_path(source_dir: str, name: str) -> str:
@@ -59,10 +61,14 @@ def start_stage_orders(
             held = wh.write_snapshot(staging.held_back(batch), "quarantine_orders")
         finally:
             batch.unpersist()
-        wh.publish(base, {
+        tables = {
             "staged_orders": base["tables"].get("staged_orders", []) + [staged],
             "quarantine_orders": base["tables"].get("quarantine_orders", []) + [held],
-        }, {marker: {}})
+        }
+        for name, parts in tables.items():
+            if len(parts) > COMPACT_AFTER_PARTS:
+                tables[name] = [wh.write_snapshot(wh.read_parts(parts), name, ["id"])]
+        wh.publish(base, tables, {marker: {}})
 
     writer = candidates.writeStream.foreachBatch(commit).option("checkpointLocation", _checkpoint(wh, "stage_orders"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -79,3 +79,14 @@ def test_daily_channel_stream_counts_late_rows(spark, request, folder_name):
     _move_in(landing, files[3:])
     streams.start_daily_channel_orders(spark, landing, wh, max_files=1).awaitTermination()
     _compare(streams.daily_channel_orders(wh), source_dir, "daily_channel_orders")
+
+
+def test_stage_orders_stream_folds_parts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_AFTER_PARTS", 2)
+    landing, files = _land(sf001, "rent_orders", "id", pieces=5)
+    wh = jobs.fresh_warehouse(spark)
+    crm = SourceTables(spark, sf001).crm_rent
+    _move_in(landing, files)
+    streams.start_stage_orders(spark, landing, crm, wh, max_files=1).awaitTermination()
+    assert len(wh.manifest()["tables"]["staged_orders"]) <= 2
+    _compare(streams.staged_orders(wh), sf001, "streamed_staged_orders")
