@@ -12,6 +12,7 @@ A plan that shuffles its inputs by the range column early (see
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ RANGE_COL = "_key_range"
 # partitions) partitions, so the partition count follows the cluster's
 # ``spark.sql.shuffle.partitions`` up to this bound.
 MAX_RANGES = 65_536
+# Up to this many bounds the bucketizer is the faster range lookup.
+BUCKETIZER_BOUNDS = 8_192
 _KEY = "_range_key"
 
 
@@ -53,17 +56,23 @@ class KeyRanges:
     def assign(self, df: DataFrame, key: str) -> DataFrame:
         """Add ``RANGE_COL``, the index of the range holding ``df[key]`` (NULL keys go to range 0).
 
-        The index is the number of inner bounds at or below the key, found by
-        a binary search in the JVM over one constant array of the sorted
-        bounds: each key takes log2(bounds) comparisons.
+        The index is the number of inner bounds at or below the key.  Up to
+        ``BUCKETIZER_BOUNDS`` bounds Spark ML's bucketizer finds it fastest;
+        its per-row cost grows with the bound count, so larger range sets use
+        a binary search in the JVM over one constant array of the bounds
+        (log2(bounds) comparisons per key).
         """
         inner = self.splits[1:-1]
-        steps = [1 << i for i in reversed(range(len(inner).bit_length()))]
-        if not steps:
+        value = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
+        if not inner:
             return df.withColumn(RANGE_COL, F.lit(0))
+        if len(inner) <= BUCKETIZER_BOUNDS:
+            keyed = df.withColumn(_KEY, value)
+            bucketizer = Bucketizer(splits=self.splits, inputCol=_KEY, outputCol=RANGE_COL, handleInvalid="keep")
+            return bucketizer.transform(keyed).withColumn(RANGE_COL, F.col(RANGE_COL).cast("int")).drop(_KEY)
+        steps = [1 << i for i in reversed(range(len(inner).bit_length()))]
         # One constant array literal: folded once, referenced by every row, never copied.
         bounds = F.expr("array(" + ", ".join(f"{repr(float(b))}D" for b in inner) + ")")
-        value = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
         count = len(inner)
 
         def step(position, size):

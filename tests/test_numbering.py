@@ -32,3 +32,15 @@ def test_numbering_continues_after_a_base(spark):
 def test_empty_frame_numbers_nothing(spark):
     df = spark.createDataFrame([], "k long, j long")
     assert number_rows(df, [F.col("k")], "k").count() == 0
+
+
+def test_both_range_lookups_agree(spark, monkeypatch):
+    from rentwise.operators import numbering
+
+    rng = random.Random(5)
+    df = spark.createDataFrame([(rng.randrange(-10**9, 10**9),) for _ in range(2000)] + [(None,)], "k long")
+    ranges = KeyRanges.from_keys(df, "k", ranges=50)
+    bucketized = {(r.k, r._key_range) for r in ranges.assign(df, "k").collect()}
+    monkeypatch.setattr(numbering, "BUCKETIZER_BOUNDS", 0)
+    searched = {(r.k, r._key_range) for r in ranges.assign(df, "k").collect()}
+    assert bucketized == searched
