@@ -44,3 +44,25 @@ def test_fact_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<id:bigint,category_name:string>" in plan
     assert "total_price" not in plan and "item_name" not in plan
     assert "PushedFilters: [Or(And(EqualTo(status,pending)" in plan
+
+
+def _simple_plan(df) -> list[str]:
+    out = io.StringIO()
+    with redirect_stdout(out):
+        df.explain()
+    return out.getvalue().splitlines()
+
+
+@pytest.mark.parametrize(
+    "job", ["revenue_fact", "mart_category_share", "mart_cohort", "mart_rolling_metrics", "repeat_purchase_gap",
+            "number_new_lines", "top_items_by_month", "order_status_history"],
+)
+def test_no_single_partition_window_over_rows(spark, sf001, job):
+    lines = _simple_plan(getattr(jobs, job)(spark, sf001))
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        parents = [p for p in lines[:i] if "Window [" in p]
+        if parents:
+            # The only unpartitioned window allowed runs over the per-range size table.
+            assert "_key_range" in parents[-1], parents[-1]
