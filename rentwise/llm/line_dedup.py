@@ -59,7 +59,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
         .agg(F.collect_set("digest").alias("digests")),
         "line-drops",
     )
-    rows = docs.select(F.struct("*").alias("doc")).join(drops, F.col("doc.doc_id").eqNullSafe(F.col("in_doc")), "left")
+    # Merged at every size: the drop lists grow with the corpus, and a hot document id is split.
+    rows = docs.select(F.struct("*").alias("doc")).join(
+        drops.hint("merge"), F.col("doc.doc_id").eqNullSafe(F.col("in_doc")), "left"
+    )
     split = rows.withColumn("lines", _lines(F.col("doc.text")))
     kept = F.filter("lines", lambda line: ~F.array_contains(F.col("digests"), _digest(_line_key(line))))
     cut = split.withColumn("kept", F.when(F.col("digests").isNull(), F.col("lines")).otherwise(kept))
