@@ -118,7 +118,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack
     )
     places = stored(places, "passage-places")
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("key"), words_of(F.col("text")).alias("doc_words"))
-    joined = rows.join(places, rows.key == places.text_key, "left")
+    joined = rows.join(places.hint("merge"), rows.key == places.text_key, "left")
 
     def matches(place: Column) -> Column:
         length = F.least(F.size(place["words"]), F.lit(window))

@@ -133,6 +133,6 @@ def keep_one_of_each(docs: DataFrame, words: int = 3, max_bits: int = MOST_BITS)
     firsts = stored(firsts.select("first.doc_id", "first.text_hash"), "kept-docs")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("kept_id"), F.xxhash64("text").alias("kept_hash"))
     kept = rows.join(
-        firsts, rows.kept_id.eqNullSafe(firsts.doc_id) & (rows.kept_hash == firsts.text_hash), "left_semi"
+        firsts.hint("merge"), rows.kept_id.eqNullSafe(firsts.doc_id) & (rows.kept_hash == firsts.text_hash), "left_semi"
     )
     return kept.dropDuplicates(["kept_id", "kept_hash"]).select("doc.*")

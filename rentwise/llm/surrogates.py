@@ -207,7 +207,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     replaced = stored(replaced, "replacements")
 
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("row_key"))
-    joined = rows.join(replaced, rows.row_key == replaced.text_key, "left").withColumn(
+    joined = rows.join(replaced.hint("merge"), rows.row_key == replaced.text_key, "left").withColumn(
         "gaps", F.when(F.col("parts").isNotNull(), F.split(F.col("doc.text"), _ANY, -1))
     )
     # Each entity's first part follows the text before it.
