@@ -6,6 +6,7 @@ import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,81 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.numbering import number_within
 
-#: Words whose ids a Python worker remembers before it starts afresh.
-_REMEMBERED = 400_000
+_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+class WordIds:
+    """The ids of words, remembered from one call to the next.
+
+    Words are remembered in two generations: when the younger is full the older is
+    forgotten, so frequent words stay and memory is bounded.
+    """
+
+    #: Words in a generation.
+    MOST = 350_000
+
+    def __init__(self, tokenizer: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_str(tokenizer)
+        self.young: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+        self.mark = self._encode("\0")[0]
+        self.stops = {stop: self._bytes(self._encode(stop.decode())) for stop in (b".", b",")}
+
+    def _encode(self, text: str) -> list[int]:
+        return self.model.encode(text, add_special_tokens=False).ids
+
+    @staticmethod
+    def _bytes(ids: list[int] | np.ndarray) -> bytes:
+        return np.asarray(ids, "<u4").tobytes()
+
+    def ids(self, text: str) -> bytes:
+        """A text's ids as unsigned 32-bit little-endian numbers."""
+        # Texts that spell out a special token keep their case, as case decides if it is one.
+        words = text.encode().split() if "<|" in text else text.encode().translate(_LOWER).split()
+        if fresh := set(words).difference(self.young):
+            if len(self.young) + len(fresh) > self.MOST:
+                self.young, self.old = {}, self.young
+                fresh = set(words)
+            self._learn(fresh)
+        return b"".join([self.young[word] for word in words])
+
+    def _learn(self, words: set[bytes]) -> None:
+        young, old = self.young, self.old
+        unknown, stopped = set(), []
+        for word in words:
+            if word in old:
+                young[word] = old[word]
+            elif word[-1:] in self.stops and word[-2:-1].isalpha():
+                stopped.append(word)
+                if word[:-1] not in young and word[:-1] not in old:
+                    unknown.add(word[:-1])
+            else:
+                unknown.add(word)
+        # Many words are encoded as one text with a mark after each; words that hold the mark go alone.
+        plain = [word for word in unknown if b"\0" not in word]
+        ids = np.array(self._encode(" \0 ".join([*(word.decode() for word in plain), ""])), "<u4")
+        ends = np.flatnonzero(ids == self.mark)
+        flat, start = ids.tobytes(), 0
+        for word, end in zip(plain, ends.tolist(), strict=True):
+            young[word] = flat[4 * start : 4 * end]
+            start = end + 1
+        for word in unknown.difference(plain):
+            young[word] = self._bytes(self._encode(word.decode()))
+        for word in stopped:
+            core = word[:-1]
+            young[word] = (young[core] if core in young else old[core]) + self.stops[word[-1:]]
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> WordIds:
+    """One memory of words for all tasks of a Python worker."""
+    return WordIds(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenise ``docs`` and cut every document into pieces of at most ``capacity`` ids.
 
@@ -28,29 +99,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     it), ``length`` and ``ids`` (unsigned 32-bit little-endian).  Null and empty
     texts are one piece that holds just ``end_id``.
 
-    The ids of a word do not depend on its neighbours, so each worker tokenises a
-    word once and joins remembered ids after that.
+    The ids of a word do not depend on its neighbours, so a worker tokenises frequent
+    words once and joins remembered ids after that.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        known: dict[bytes, bytes] = {}
+        known = _word_ids(tokenizer)
         end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             out: dict[str, list] = {name: [] for name in ("doc_id", "piece", "start", "length", "ids")}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = (text.as_py() or "").encode().split()
-                if fresh := set(words).difference(known):
-                    if len(known) > _REMEMBERED:
-                        known.clear()
-                        fresh = set(words)
-                    fresh = list(fresh)
-                    encoded = model.encode_batch([w.decode() for w in fresh], add_special_tokens=False)
-                    known.update(zip(fresh, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
-                ids = b"".join([known[w] for w in words]) + end
+                ids = known.ids(text.as_py() or "") + end
                 for number, at in enumerate(range(0, len(ids), width)):
                     piece = ids[at : at + width]
                     for name, value in zip(out, (doc_id, number, at // 4, len(piece) // 4, piece), strict=True):
