@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over their UTF-8 bytes.
 
 Words are runs of bytes other than space, tab, line feed, vertical tab, form feed
-and carriage return.  Texts are handled in blocks of about a megabyte, so each
+and carriage return.  Texts are handled in blocks of about half a megabyte, so each
 array stays in a core's cache and memory follows the longest text.
 """
 
@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _IS_BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of an odd base and of its inverse, modulo 2^64."""
     both = []
@@ -60,7 +60,8 @@ class Block:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span of bytes; equal spans have equal hashes."""
-        size = 1 << int(max(BLOCK_BYTES, len(self.data)) - 1).bit_length() + 1
+        size = 1 << max(2 * BLOCK_BYTES, len(self.data)).bit_length() - 1
+        size = size if size >= len(self.data) else 2 * size
         powers, inverses = _powers(size)
         if not hasattr(self, "_sums"):
             self._sums = np.zeros(len(self.data) + 1, np.uint64)

@@ -108,10 +108,10 @@ def find_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def passage_counts(found: DataFrame) -> DataFrame:
-    """Count the words and items of the exact matches of ``find_passages``."""
+    """Count the words and items of the exact matches of ``find_passages``; items without an id hit, but aren't named."""
     exact = F.filter("matches", lambda m: m["exact"])
     spans = F.transform("exact", lambda m: F.sequence(m["doc_at"], m["doc_at"] + m["length"] - 1))
-    items = F.array_distinct(F.transform("exact", lambda m: m["item_id"].cast("string")))
+    items = F.array_compact(F.array_distinct(F.transform("exact", lambda m: m["item_id"].cast("string"))))
     counted = found.withColumn("exact", exact).select(
         "doc.doc_id",
         "n_words",

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.numbering import number_within
 
+#: Documents whose ids are held at once.
+_DOCS_AT_ONCE = 500
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -27,7 +29,7 @@ class WordIds:
     """
 
     #: Words in a generation.
-    MOST = 350_000
+    MOST = 250_000
 
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -107,14 +109,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
         known = _word_ids(tokenizer)
         end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
-            out: dict[str, list] = {name: [] for name in ("doc_id", "piece", "start", "length", "ids")}
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = known.ids(text.as_py() or "") + end
-                for number, at in enumerate(range(0, len(ids), width)):
-                    piece = ids[at : at + width]
-                    for name, value in zip(out, (doc_id, number, at // 4, len(piece) // 4, piece), strict=True):
-                        out[name].append(value)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+            for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
+                rows = []
+                doc_ids, texts = batch.slice(at, _DOCS_AT_ONCE).columns
+                for doc_id, text in zip(doc_ids.to_pylist(), texts, strict=True):
+                    ids = known.ids(text.as_py() or "") + end
+                    for number, start in enumerate(range(0, len(ids), width)):
+                        piece = ids[start : start + width]
+                        rows.append((doc_id, number, start // 4, len(piece) // 4, piece))
+                columns = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     schema = pa.schema(
         {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}

@@ -59,10 +59,10 @@ def _candidates(index: DataFrame, items: DataFrame, slack: int) -> DataFrame:
     place in the item, both name the same shift where the window occurs, give or
     take ``slack`` words; other shifts are dropped.
     """
-    places = items.select(
-        "item_id", "words", F.explode(F.array_distinct(F.flatten(F.transform("leads", lambda p: F.array(p["first"], p["second"]))))).alias("place")
-    )
-    lists = places.select("item_id", "place", F.get("words", F.col("place")).alias("term"))
+    leading = F.array_distinct(F.flatten(F.transform("leads", lambda p: F.array(p["first"], p["second"]))))
+    places = items.select("item_id", "words", F.explode(leading).alias("place"))
+    # Stored, so that the planner sees how little it is beside the postings.
+    lists = stored(places.select("item_id", "place", F.get("words", F.col("place")).alias("term")), "leading-terms")
     found = index.join(lists, "term").select("text_key", "item_id", "place", (F.col("at") - F.col("place")).alias("shift"))
     # Shifts up to ``slack`` apart share a cell of that width or the next one's overlap with it.
     cell = F.floor(F.col("shift") / (slack + 1))
