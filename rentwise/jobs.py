@@ -512,6 +512,16 @@ def resume_daily_run(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     return pipeline.daily_increment(spark, warehouse, pipeline.Sources.from_dir(spark, source_dir), as_of, source_dir)
 
 
+def resume_after_stop(spark: SparkSession, source_dir: str, stop_after: str = "refresh_revenue") -> DataFrame:
+    """Stop a daily run after the named step, then finish it from its stored progress."""
+    wh = fresh_warehouse(spark)
+    try:
+        daily_increment(spark, source_dir, warehouse=wh, stop_after=stop_after)
+    except pipeline.StopAfter:
+        pass
+    return resume_daily_run(spark, source_dir, wh)
+
+
 def replay_daily_runs(
     spark: SparkSession, source_dir: str, first: str = REPLAY_FIRST, last: str = DEFAULT_AS_OF,
     warehouse: Warehouse | None = None,

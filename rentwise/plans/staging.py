@@ -236,6 +236,13 @@ def first_decisions(rent_orders: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def _hours_between(start: Column, end: Column) -> Column:
+    """Hours from one wall-clock time to another, whatever the session's time zone."""
+    wait = end - start
+    seconds = sum(F.extract(F.lit(part), wait) * size for part, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60)))
+    return (seconds + F.extract(F.lit("SECOND"), wait)).cast("double") / 3600
+
+
 def time_to_decision(rent_orders: DataFrame, decisions: DataFrame) -> DataFrame:
     """Hours from entry to first decision, per entry month and deciding desk."""
     firsts = first_decisions(rent_orders, decisions)
@@ -243,10 +250,7 @@ def time_to_decision(rent_orders: DataFrame, decisions: DataFrame) -> DataFrame:
     waits = entered.join(firsts, "order_id").select(
         F.date_format("created_at", "yyyy-MM").alias("month"),
         F.col("decided_by").alias("desk"),
-        (
-            (F.unix_micros(F.col("decided_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp")))
-            / F.lit(3_600_000_000.0)
-        ).alias("hours"),
+        _hours_between(F.col("created_at"), F.col("decided_at")).alias("hours"),
     )
     return waits.groupBy("month", "desk").agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
