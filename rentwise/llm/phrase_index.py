@@ -117,8 +117,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack
         .agg(F.collect_list(F.struct(F.col("name").alias("item_id"), "words", "shift")).alias("places"))
     )
     places = stored(places, "passage-places")
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("key"), words_of(F.col("text")).alias("doc_words"))
-    joined = rows.join(places.hint("merge"), rows.key == places.text_key, "left")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("key"))
+    joined = rows.join(places.hint("merge"), rows.key == places.text_key, "left").withColumn(
+        "doc_words", words_of(F.col("doc.text"))
+    )
 
     def matches(place: Column) -> Column:
         length = F.least(F.size(place["words"]), F.lit(window))
