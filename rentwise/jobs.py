@@ -336,18 +336,15 @@ def dq_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_columns(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Split load candidates into valid and rejected rows; rejected rows go to a quarantine output."""
+    """Split load candidates into valid rows, stored per source table, and rejected ones, stored in quarantine."""
     wh = warehouse or fresh_warehouse(spark)
     src = SourceTables(spark, source_dir)
     base = wh.manifest()
-    checked = quality.column_checks(src.rent_orders, src.crm_rent, src.order_lines, src.rental_items, src.country).cache()
-    try:
-        valid_path = wh.write_snapshot(quality.valid(checked).select("source", "id"), "checked_valid")
-        rejected_path = wh.write_snapshot(quality.rejected(checked), "quarantine_columns")
-    finally:
-        checked.unpersist()
-    wh.publish(base, {"checked_valid": [valid_path], "quarantine_columns": [rejected_path]})
-    return wh.read_parts([rejected_path])
+    checked = quality.column_checks(src.rent_orders, src.crm_rent, src.order_lines, src.rental_items, src.country)
+    tables = {f"checked_{name}": [wh.write_snapshot(quality.valid(rows), f"checked_{name}")] for name, rows in checked.items()}
+    tables["quarantine_columns"] = [wh.write_snapshot(quality.rejected(checked), "quarantine_columns")]
+    wh.publish(base, tables)
+    return wh.read_parts(tables["quarantine_columns"])
 
 
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -580,7 +577,7 @@ def approx_top_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Channel credit by removal effect in a first-order Markov chain over touch paths."""
-    return markov.markov_attribution(spark, SourceTables(spark, source_dir).rent_orders)
+    return markov.markov_attribution(SourceTables(spark, source_dir).rent_orders, fresh_warehouse(spark))
 
 
 # -- models -------------------------------------------------------------------

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.attribution import first_source, last_source, touch_count, touches
 from rentwise.functions.dates import month_label
-from rentwise.operators.joins import bounded_broadcast
 
 # Channels that carry ad spend: the two paid-click and the two organic-search channels.
 SPEND_CHANNELS = ("yandex-cpc", "vk-cpc", "google organic", "yandex organic")
@@ -102,15 +101,19 @@ def channel_roi_monthly(
 
 def cohort_retention_matrix(fact: DataFrame) -> DataFrame:
     accepted = fact.where((F.col("status") == "accepted") & F.col("user_id").isNotNull())
-    cohorts = accepted.groupBy("user_id").agg(F.min("order_date").alias("_first"))
-    rows = accepted.join(cohorts, "user_id").select(
-        "user_id", "order_id", "revenue",
+    # One row per customer and day before the join, so that no task holds all orders of one customer.
+    days = accepted.groupBy("user_id", "order_date").agg(
+        F.countDistinct("order_id").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    cohorts = days.groupBy("user_id").agg(F.min("order_date").alias("_first"))
+    rows = days.join(cohorts, "user_id").select(
+        "user_id", "orders", "revenue",
         month_label(F.col("_first")).alias("cohort_month"),
         (_month_index(F.col("order_date")) - _month_index(F.col("_first"))).cast("int").alias("month_offset"),
     )
     cells = rows.groupBy("cohort_month", "month_offset").agg(
         F.countDistinct("user_id").cast("long").alias("active_users"),
-        F.countDistinct("order_id").cast("long").alias("orders"),
+        F.sum("orders").cast("long").alias("orders"),
         F.sum("revenue").cast("decimal(38,3)").alias("revenue"),
     )
     sizes = cohorts.groupBy(month_label(F.col("_first")).alias("cohort_month")).agg(
@@ -159,8 +162,8 @@ def promo_effectiveness(fact: DataFrame) -> DataFrame:
 
 def category_country_revenue(fact_with_days: DataFrame, category: DataFrame, country: DataFrame) -> DataFrame:
     """Accepted revenue and rented days by category and origin; expects the fact with ``rent_days``."""
-    cats = bounded_broadcast(category.select(F.col("id").alias("category_id"), "category_name"))
-    lands = bounded_broadcast(country.select(F.col("id").alias("country_id"), "country_name", "continent"))
+    cats = category.select(F.col("id").alias("category_id"), "category_name")
+    lands = country.select(F.col("id").alias("country_id"), "country_name", "continent")
     rows = fact_with_days.where((F.col("status") == "accepted") & F.col("item_id").isNotNull())
     joined = rows.join(cats, "category_id", "left").join(lands, "country_id", "left")
     return joined.groupBy(
@@ -252,18 +255,24 @@ def first_orders(rent_orders: DataFrame) -> DataFrame:
 def new_vs_returning_daily(rent_orders: DataFrame) -> DataFrame:
     """Daily orders from first-time and returning customers; guest orders count as new.
 
-    Guest rows skip the customer join: NULL keys would all hash to one task.
+    Each customer has one first order, so the day's counts of orders, guests and
+    first orders give the split without joining orders to customers.
     """
-    firsts = first_orders(rent_orders)
-    known = rent_orders.where(F.col("user_id").isNotNull()).join(firsts, "user_id").select(
-        "order_date", "user_id", (F.struct("order_date", "id") == F.col("_first")).alias("is_new")
+    guest = F.col("user_id").isNull().cast("long")
+    orders = rent_orders.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum(guest).alias("_guests"), F.lit(0).cast("long").alias("_firsts")
+    )
+    firsts = first_orders(rent_orders).groupBy(F.col("_first.order_date").alias("order_date")).agg(
+        F.lit(0).cast("long").alias("_orders"), F.lit(0).cast("long").alias("_guests"), F.count(F.lit(1)).alias("_firsts")
     )
-    guests = rent_orders.where(F.col("user_id").isNull()).select("order_date", "user_id", F.lit(True).alias("is_new"))
-    rows = known.unionByName(guests)
-    return rows.groupBy("order_date").agg(
-        F.sum(F.col("is_new").cast("long")).cast("long").alias("new_orders"),
-        F.sum((~F.col("is_new")).cast("long")).cast("long").alias("returning_orders"),
-        F.countDistinct(F.when(F.col("is_new"), F.col("user_id"))).cast("long").alias("new_customers"),
+    days = orders.unionByName(firsts).groupBy("order_date").agg(
+        *[F.sum(c).alias(c) for c in ("_orders", "_guests", "_firsts")]
+    )
+    return days.select(
+        "order_date",
+        (F.col("_guests") + F.col("_firsts")).alias("new_orders"),
+        (F.col("_orders") - F.col("_guests") - F.col("_firsts")).alias("returning_orders"),
+        F.col("_firsts").alias("new_customers"),
     )
 
 
@@ -326,12 +335,18 @@ def channel_cohort_ltv(fact: DataFrame, days: int = LTV_DAYS) -> DataFrame:
     from that order's date through ``days`` days later.
     """
     accepted = fact.where((F.col("status") == "accepted") & F.col("user_id").isNotNull())
-    firsts = accepted.groupBy("user_id").agg(F.min(F.struct("order_date", "order_id", "last_source")).alias("_f")).select(
-        "user_id", F.col("_f.order_date").alias("_first_date"), F.col("_f.last_source").alias("acquisition_channel")
+    # One row per customer and day before the join, so that no task holds all orders of one customer.
+    spent = accepted.groupBy("user_id", "order_date").agg(
+        F.min(F.struct("order_id", "last_source")).alias("_order"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+    )
+    firsts = spent.groupBy("user_id").agg(F.min(F.struct("order_date", "_order")).alias("_f")).select(
+        "user_id", F.col("_f.order_date").alias("_first_date"), F.col("_f._order.last_source").alias("acquisition_channel")
     )
-    early = accepted.join(firsts, "user_id").where(F.col("order_date") <= F.date_add(F.col("_first_date"), days))
+    early = spent.join(firsts, "user_id").where(F.col("order_date") <= F.date_add(F.col("_first_date"), days))
     return early.groupBy("acquisition_channel", month_label(F.col("_first_date")).alias("cohort_month")).agg(
         F.countDistinct("user_id").cast("long").alias("customers"),
-        F.countDistinct("order_id").cast("long").alias("orders"),
+        F.sum("orders").cast("long").alias("orders"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,3)").alias("revenue"),
     ).withColumn("revenue_per_customer", F.col("revenue").cast("double") / F.col("customers"))

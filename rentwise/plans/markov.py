@@ -1,159 +1,101 @@
 """Markov-chain channel attribution by removal effect.
 
-Every order's touches form a path ``start -> t1 -> ... -> tn -> end`` where
-the end is 'conversion' for accepted orders and 'null' otherwise.  Spark
-counts the transitions (a grouping over all touches); only the transition
-table -- one row per observed (state, next state) pair, bounded by the
-channel vocabulary squared -- reaches the driver, where the absorbing chain
-is solved exactly.
-
-With A = I - Q over the transient states and r the one-step conversion
-probabilities, x = A^-1 r gives each state's conversion probability.
-Removing channel c redirects every transition into c to 'null', which
-zeroes column c of Q: a rank-one change, so all removal effects follow from
-one factorisation by the Sherman-Morrison formula.
-
-Vocabularies too large for a dense solve take the distributed path: the
-observed transitions (a size-checked list) are broadcast, the channels are
-spread over tasks, and each task iterates the chains with its channels
-removed, as sparse products, until they stop changing.
+Each order's touches form a path from a start to an end, which is a conversion
+for accepted orders.  Spark counts the steps between channels; everything after
+that is algebra on tables whose size follows the number of distinct steps.
+
+Removing a channel loses the paths that would have passed through it.  A path
+reaches channel c with probability v_c / N_cc, where v_c is the expected number
+of visits to c and N_cc the expected number of visits once c is reached; from
+there it converts with probability x_c.  So with P the overall conversion
+probability
+
+    removal effect of c = v_c * x_c / (N_cc * P)
+
+Since the step probabilities are the observed ones, v_c and P are plain counts.
+N, the matrix of expected visits, is the sum of all powers of the step matrix.
+It is found by doubling: each pass is one distributed matrix product that
+squares the highest power, so a few passes cover paths of any length.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.attribution import touches
+from rentwise.sources.warehouse import Warehouse
 
-START, CONVERSION, NULL = "start", "conversion", "null"
-# Largest number of chain states solved densely on the driver (memory grows
-# with its square); larger chains take the distributed path.
-MAX_STATES = 4_000
-# Largest number of observed transitions broadcast to the distributed path.
-MAX_TRANSITIONS = 20_000_000
-# The distributed path iterates until no probability moves by more than this.
-TOLERANCE = 1e-14
-MAX_ITERATIONS = 100_000
+# Passes go on until no channel has more than this chance of a still longer path.
+TOLERANCE = 1e-16
 
 
 def transitions(rent_orders: DataFrame) -> DataFrame:
-    """Counts of (from_state, to_state) steps over all order paths."""
-    end = F.when(F.col("status") == "accepted", F.lit(CONVERSION)).otherwise(F.lit(NULL))
-    states = rent_orders.select(
-        F.concat(F.array(F.lit(START)), touches(F.col("source_path")), F.array(end)).alias("s")
+    """Counts of steps over all order paths.
+
+    ``from_channel`` is NULL at the start of a path and ``to_channel`` at its end,
+    so any text can name a channel; ``converted`` marks the ends of accepted orders.
+    """
+    edge = F.array(F.lit(None).cast("string"))
+    path = touches(F.col("source_path"))
+    steps = F.arrays_zip(F.concat(edge, path).alias("a"), F.concat(path, edge).alias("b"))
+    pairs = rent_orders.select((F.col("status") == "accepted").alias("_accepted"), F.explode(steps).alias("p"))
+    return pairs.groupBy(
+        F.col("p.a").alias("from_channel"),
+        F.col("p.b").alias("to_channel"),
+        (F.col("p.b").isNull() & F.col("_accepted")).alias("converted"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def expected_visits(probabilities: DataFrame, wh: Warehouse) -> DataFrame:
+    """Expected visits to ``col`` on a path that is at ``row``, from step probabilities (row, col, value)."""
+    channels = probabilities.select("row").union(probabilities.select("col")).distinct()
+    identity = channels.select(F.lit("sum").alias("part"), "row", F.col("row").alias("col"), F.lit(1.0).alias("value"))
+    power = probabilities.select(F.lit("power").alias("part"), "row", "col", "value")
+    matrices = identity.unionByName(power)
+    while True:
+        matrices = wh.read_parts([wh.write_snapshot(matrices, "visit_matrices")])
+        total = matrices.where("part = 'sum'")
+        power = matrices.where("part = 'power'")
+        longer = power.groupBy("row").agg(F.sum("value").alias("p")).agg(F.max("p")).first()[0]
+        if longer is None or longer < TOLERANCE:
+            return total.select("row", "col", "value")
+        left = power.select("row", F.col("col").alias("via"), F.col("value").alias("_w"))
+        right = matrices.select("part", F.col("row").alias("via"), "col", "value")
+        product = left.join(right, "via").select("part", "row", "col", (F.col("_w") * F.col("value")).alias("value"))
+        matrices = product.unionByName(total).groupBy("part", "row", "col").agg(F.sum("value").alias("value"))
+
+
+def markov_attribution(rent_orders: DataFrame, wh: Warehouse) -> DataFrame:
+    """Removal effect and attributed conversions per channel text; ``wh`` holds the steps between passes."""
+    steps = wh.read_parts([wh.write_snapshot(transitions(rent_orders), "channel_steps")])
+    visits = steps.where(F.col("from_channel").isNotNull()).groupBy(F.col("from_channel").alias("row")).agg(
+        F.sum("n").alias("_visits"),
+        (F.sum(F.when(F.col("converted"), F.col("n")).otherwise(0)) / F.sum("n")).alias("_converts"),
     )
-    steps = F.size("s") - 1
-    pairs = states.select(F.explode(F.arrays_zip(F.slice("s", 1, steps).alias("a"), F.slice("s", 2, steps).alias("b"))).alias("p"))
-    return pairs.groupBy(F.col("p.a").alias("from_state"), F.col("p.b").alias("to_state")).agg(
-        F.count(F.lit(1)).alias("n")
+    inner = steps.where(F.col("from_channel").isNotNull() & F.col("to_channel").isNotNull())
+    probabilities = inner.withColumnRenamed("from_channel", "row").join(visits, "row").select(
+        "row", F.col("to_channel").alias("col"), (F.col("n") / F.col("_visits")).alias("value")
+    )
+    expected = expected_visits(probabilities, wh)
+    # A channel that only ever stands alone in its path takes no part in the matrix: one visit, then the end.
+    through = expected.join(visits.select(F.col("row").alias("col"), "_converts"), "col").groupBy("row").agg(
+        F.sum(F.col("value") * F.col("_converts")).alias("_reaches"),
+        F.sum(F.when(F.col("row") == F.col("col"), F.col("value"))).alias("_returns"),
+    )
+    accepted = steps.agg(F.coalesce(F.sum(F.when(F.col("converted"), F.col("n"))), F.lit(0)).alias("_accepted"))
+    effects = visits.join(through, "row", "left").crossJoin(F.broadcast(accepted)).select(
+        F.col("row").alias("source"),
+        "_accepted",
+        F.when(
+            F.col("_accepted") > 0,
+            F.col("_visits") * F.coalesce("_reaches", "_converts") / F.coalesce("_returns", F.lit(1.0)) / F.col("_accepted"),
+        ).otherwise(F.lit(0.0)).alias("removal_effect"),
+    )
+    total = effects.agg(F.sum("removal_effect").alias("_total"))
+    return effects.crossJoin(F.broadcast(total)).select(
+        "source",
+        "removal_effect",
+        F.when(F.col("_total") > 0, F.col("_accepted") * F.col("removal_effect") / F.col("_total"))
+        .otherwise(F.lit(0.0)).alias("attributed_conversions"),
     )
-
-
-def _channels(rows: list[tuple[str, str, int]]) -> list[str]:
-    return sorted({a for a, _, _ in rows if a != START} | {b for _, b, _ in rows if b not in (CONVERSION, NULL)})
-
-
-def _sparse_chain(rows: list[tuple[str, str, int]], channels: list[str]):
-    """Edges between transient states (start is 0) with probabilities, and one-step conversion probabilities."""
-    index = {START: 0, **{c: i + 1 for i, c in enumerate(channels)}}
-    n = len(index)
-    out = np.zeros(n)
-    for a, _, k in rows:
-        out[index[a]] += k
-    src, dst, weight = [], [], []
-    r = np.zeros(n)
-    for a, b, k in rows:
-        if b == CONVERSION:
-            r[index[a]] += k / out[index[a]]
-        elif b != NULL:
-            src.append(index[a])
-            dst.append(index[b])
-            weight.append(k / out[index[a]])
-    return np.array(src, dtype=np.int64), np.array(dst, dtype=np.int64), np.array(weight), r
-
-
-def _conversion_probability(src, dst, weight, r, removed: int | None = None) -> float:
-    """Probability of reaching conversion from start, iterating x = r + Q x from zero."""
-    keep = dst != removed if removed is not None else slice(None)
-    s, d, w = src[keep], dst[keep], weight[keep]
-    x = np.zeros_like(r)
-    for _ in range(MAX_ITERATIONS):
-        nxt = r + np.bincount(s, weights=w * x[d], minlength=len(r))
-        if np.max(np.abs(nxt - x)) < TOLERANCE:
-            return float(nxt[0])
-        x = nxt
-    raise RuntimeError("conversion probabilities did not converge")
-
-
-def _removal_effects(rows: list[tuple[str, str, int]]) -> tuple[list[str], np.ndarray, float]:
-    channels = _channels(rows)
-    index = {START: 0, **{c: i + 1 for i, c in enumerate(channels)}}
-    n = len(index)
-    counts = np.zeros((n, n))
-    to_conversion = np.zeros(n)
-    out = np.zeros(n)
-    for a, b, k in rows:
-        i = index[a]
-        out[i] += k
-        if b == CONVERSION:
-            to_conversion[i] += k
-        elif b != NULL:
-            counts[i, index[b]] += k
-    scale = np.where(out > 0, out, 1.0)
-    q = counts / scale[:, None]
-    r = to_conversion / scale
-    a = np.eye(n) - q
-    solved = np.linalg.solve(a, np.column_stack([r, q]))
-    x = solved[:, 0]
-    a_inv_q = solved[:, 1:]
-    p = x[0]
-    effects = np.zeros(len(channels))
-    for ci in range(1, n):
-        # Zeroing column ci of Q adds u e_ci^T to A with u = Q[:, ci].
-        denom = 1.0 + a_inv_q[ci, ci]
-        p_removed = x[0] - a_inv_q[0, ci] * x[ci] / denom
-        effects[ci - 1] = 1.0 - p_removed / p if p > 0 else 0.0
-    return channels, effects, p
-
-
-def _removal_effects_distributed(spark: SparkSession, rows: list[tuple[str, str, int]]) -> tuple[list[str], np.ndarray, float]:
-    channels = _channels(rows)
-    src, dst, weight, r = _sparse_chain(rows, channels)
-    p = _conversion_probability(src, dst, weight, r)
-    chain = spark.sparkContext.broadcast((src, dst, weight, r))
-
-    def effects(batches):
-        s, d, w, conv = chain.value
-        for batch in batches:
-            removed = [_conversion_probability(s, d, w, conv, int(c)) for c in batch["state"]]
-            yield pd.DataFrame({"state": batch["state"], "p_removed": removed})
-
-    states = spark.createDataFrame([(i + 1,) for i in range(len(channels))], "state long")
-    parts = max(1, min(len(channels), spark.sparkContext.defaultParallelism * 4))
-    removed = states.repartition(parts).mapInPandas(effects, "state long, p_removed double").collect()
-    chain.unpersist()
-    effect = np.zeros(len(channels))
-    for row in removed:
-        effect[row.state - 1] = 1.0 - row.p_removed / p if p > 0 else 0.0
-    return channels, effect, p
-
-
-def markov_attribution(spark: SparkSession, rent_orders: DataFrame, max_dense_states: int = MAX_STATES) -> DataFrame:
-    """Removal effect and attributed conversions per channel text."""
-    table = transitions(rent_orders)
-    if table.limit(MAX_TRANSITIONS + 1).count() > MAX_TRANSITIONS:
-        raise ValueError(f"more than {MAX_TRANSITIONS} distinct transitions to broadcast")
-    rows = [(r.from_state, r.to_state, int(r.n)) for r in table.collect()]
-    if len(_channels(rows)) + 1 > max_dense_states:
-        channels, effects, _ = _removal_effects_distributed(spark, rows)
-    else:
-        channels, effects, _ = _removal_effects(rows)
-    conversions = sum(k for _, b, k in rows if b == CONVERSION)
-    total = float(effects.sum())
-    result = [
-        (c, float(e), float(conversions * e / total) if total > 0 else 0.0) for c, e in zip(channels, effects)
-    ]
-    return spark.createDataFrame(result, "source string, removal_effect double, attributed_conversions double")

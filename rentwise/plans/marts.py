@@ -15,26 +15,31 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.dates import date_spine
 from rentwise.functions.money import MONEY, round_money, share_rounded, share_truncated
-from rentwise.operators.joins import bounded_broadcast
 
 ROLLING_ROWS = 5
 ROLLING_START = "2024-01-01"
 
 
-def category_share(active: DataFrame, category: DataFrame) -> DataFrame:
-    """Each category's share of a month's distinct orders and revenue; months of all years merge."""
-    names = bounded_broadcast(category.select(F.col("id").alias("category_id"), "category_name"))
+def category_share(active: DataFrame, category: DataFrame, by_year: bool = False) -> DataFrame:
+    """Each category's share of a month's distinct orders and revenue.
+
+    Months of all years merge, unless ``by_year`` keeps the years apart in ``order_year``.
+    """
+    years = [F.year("order_date").alias("order_year")] if by_year else []
+    period = ["order_year", "order_month"] if by_year else ["order_month"]
+    names = category.select(F.col("id").alias("category_id"), "category_name")
     cells = (
         active.join(names, "category_id", "left")
         .groupBy(
+            *years,
             F.month("order_date").alias("order_month"),
             F.coalesce(F.col("category_name"), F.lit("")).alias("category_name"),
         )
         .agg(F.countDistinct("order_id").alias("orders"), round_money(F.sum("revenue")).alias("revenue"))
     )
-    month = Window.partitionBy("order_month")
+    month = Window.partitionBy(*period)
     return cells.select(
-        F.col("order_month").cast("int"),
+        *[F.col(c).cast("int") for c in period],
         "category_name",
         F.col("orders").cast("long"),
         "revenue",
@@ -77,18 +82,24 @@ def user_acquisition(active: DataFrame) -> DataFrame:
 
 def cohort(active: DataFrame, ad_costs: DataFrame) -> DataFrame:
     """Revenue by acquisition date and channel, current channel and age in days, stacked with cost rows."""
-    firsts = user_firsts(active).select(
+    # One row per customer, day and channel before the join, so that no task holds all orders of one customer.
+    days = active.groupBy("user_id", "order_date", "last_source").agg(
+        F.min("order_id").alias("order_id"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum(round_money(F.col("revenue"))).alias("revenue"),
+    )
+    firsts = user_firsts(days).select(
         "user_id", "min_date", F.col("acquisition_channel").alias("first_cohort_source")
     )
     cells = (
-        active.join(firsts, "user_id")
+        days.join(firsts, "user_id")
         .groupBy(
             "min_date", "order_date", "first_cohort_source", "last_source",
             F.datediff("order_date", "min_date").alias("delta"),
         )
         .agg(
-            F.sum(round_money(F.col("revenue"))).cast(MONEY).alias("revenue"),
-            F.countDistinct("order_id").cast("long").alias("orders"),
+            F.sum("revenue").cast(MONEY).alias("revenue"),
+            F.sum("orders").cast("long").alias("orders"),
         )
         .select(
             "min_date", "order_date", "first_cohort_source", "last_source", F.col("delta").cast("int"),

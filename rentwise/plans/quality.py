@@ -8,11 +8,12 @@ counter, not a large join partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.dates import date_lit, date_spine_between
-from rentwise.operators.joins import bounded_broadcast
 from rentwise.plans.staging import STAGED_TEXT_LIMIT, _reasons, normalised_status
 
 # Upper bound of the warehouse's unsigned 32-bit population column.
@@ -39,13 +40,11 @@ def _duplicates(df: DataFrame, check: str, key: Column) -> DataFrame:
     )
 
 
-def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, check: str, broadcast_parent: bool = False) -> DataFrame:
+def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, check: str) -> DataFrame:
     values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     keys = parent.select(F.col(parent_key).alias("_v")).distinct()
-    if broadcast_parent:
-        keys = bounded_broadcast(keys)
     return values.join(keys, "_v", "left_anti").select(
         F.lit(check).alias("check"), F.lit("orphan").alias("kind"), F.col("_v").cast("string").alias("key_value"),
         F.col("rows").cast("long"),
@@ -69,9 +68,9 @@ def key_violations(
         _orphans(order_lines, "order_id", rent_orders, "id", "order_lines.order_id"),
         _orphans(crm_rent, "id", rent_orders, "id", "crm_rent.id"),
         _orphans(status_decisions, "order_id", rent_orders, "id", "status_decisions.order_id"),
-        _orphans(order_lines, "item_id", rental_items, "id", "order_lines.item_id", broadcast_parent=True),
-        _orphans(rental_items, "category_id", category, "id", "rental_items.category_id", broadcast_parent=True),
-        _orphans(rental_items, "country_id", country, "id", "rental_items.country_id", broadcast_parent=True),
+        _orphans(order_lines, "item_id", rental_items, "id", "order_lines.item_id"),
+        _orphans(rental_items, "category_id", category, "id", "rental_items.category_id"),
+        _orphans(rental_items, "country_id", country, "id", "rental_items.country_id"),
     ]
     result = parts[0]
     for part in parts[1:]:
@@ -81,38 +80,44 @@ def key_violations(
 
 def column_checks(
     rent_orders: DataFrame, crm_rent: DataFrame, order_lines: DataFrame, rental_items: DataFrame, country: DataFrame
-) -> DataFrame:
-    """Every checked source row with ``source``, ``id`` and its sorted failed ``reasons`` (empty when valid)."""
+) -> dict[str, DataFrame]:
+    """Per source table, its whole rows with the sorted names of the checks they fail in ``reasons`` (empty when valid)."""
     terms = crm_rent.select("id", "promocode", F.lit(True).alias("_has_terms"))
     orders = rent_orders.join(terms, "id", "left").select(
-        F.lit("rent_orders").alias("source"), "id",
+        *rent_orders.columns,
         _reasons(
             (F.col("_has_terms").isNull(), "no_crm_row"),
             (F.char_length("promocode") > STAGED_TEXT_LIMIT, "promocode_too_long"),
             (F.char_length("status") > STAGED_TEXT_LIMIT, "status_too_long"),
         ).alias("reasons"),
     )
-    catalogue = bounded_broadcast(rental_items.select(F.col("id").alias("item_id"), "item_name", F.lit(True).alias("_known")))
+    catalogue = rental_items.select(F.col("id").alias("item_id"), "item_name", F.lit(True).alias("_known"))
     lines = order_lines.join(catalogue, "item_id", "left").select(
-        F.lit("order_lines").alias("source"), "id",
+        *order_lines.columns,
         _reasons(
             (F.col("_known").isNull(), "unknown_item"),
             (F.char_length("item_name") > STAGED_TEXT_LIMIT, "item_name_too_long"),
         ).alias("reasons"),
     )
     countries = country.select(
-        F.lit("country").alias("source"), "id",
+        *country.columns,
         _reasons((~F.col("population").between(0, UINT32_MAX), "population_out_of_range")).alias("reasons"),
     )
-    return orders.unionByName(lines).unionByName(countries)
+    return {"rent_orders": orders, "order_lines": lines, "country": countries}
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where(F.size("reasons") > 0)
+def rejected(checked: dict[str, DataFrame]) -> DataFrame:
+    """The failing rows of all sources: ``source``, ``id`` and ``reasons``."""
+    parts = [
+        rows.where(F.size("reasons") > 0).select(F.lit(source).alias("source"), "id", "reasons")
+        for source, rows in checked.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def valid(checked: DataFrame) -> DataFrame:
-    return checked.where(F.size("reasons") == 0)
+def valid(rows: DataFrame) -> DataFrame:
+    """The rows that fail no check, with the columns of their source."""
+    return rows.where(F.size("reasons") == 0).drop("reasons")
 
 
 def orders_without_lines(rent_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -153,9 +158,7 @@ def reconcile_stage(rent_orders: DataFrame, order_lines: DataFrame, staged_order
 
 def price_drift(staged_lines: DataFrame, rental_items: DataFrame) -> DataFrame:
     """Staged lines whose load-time daily price differs (NULL-safe) from the current catalogue price."""
-    catalogue = bounded_broadcast(
-        rental_items.select(F.col("id").alias("item_id"), F.col("price_per_day").alias("current_price"))
-    )
+    catalogue = rental_items.select(F.col("id").alias("item_id"), F.col("price_per_day").alias("current_price"))
     return (
         staged_lines.select("id", "item_id", F.col("price_per_day").alias("staged_price"))
         .join(catalogue, "item_id")

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.dates import date_lit
-from rentwise.operators.joins import bounded_broadcast
 from rentwise.operators.numbering import KeyRanges, number_ranged
 
 # Text limits of the staging tables, in Unicode code points.
@@ -64,15 +63,13 @@ def with_terms(orders: DataFrame, crm_rent: DataFrame) -> DataFrame:
 def line_candidates(order_lines: DataFrame, rental_items: DataFrame, staged_lines: DataFrame) -> DataFrame:
     """Unstaged order lines with catalogue values at load time and the reasons to hold them back.
 
-    The catalogue is broadcast after a size check, so the best-selling item
-    never concentrates lines in one join task.
+    The planner broadcasts the catalogue while it is small; beyond that,
+    adaptive execution splits the lines of the best-selling item.
     """
     unstaged = order_lines.join(staged_lines.select("id"), "id", "left_anti")
-    catalogue = bounded_broadcast(
-        rental_items.select(
-            F.col("id").alias("item_id"), "item_name", "country_id", "price_per_day", "total_price", "category_id",
-            F.lit(True).alias("_known"),
-        )
+    catalogue = rental_items.select(
+        F.col("id").alias("item_id"), "item_name", "country_id", "price_per_day", "total_price", "category_id",
+        F.lit(True).alias("_known"),
     )
     joined = unstaged.join(catalogue, "item_id", "left")
     return joined.select(

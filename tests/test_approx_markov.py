@@ -59,61 +59,66 @@ def test_top_paths_cover_heavy_hitters(spark, sf01):
     assert [r.est_count for r in got] == sorted((r.est_count for r in got), reverse=True)
 
 
-def _brute_force(rows):
-    """Conversion probability from start, solving each removed chain on its own."""
-    states = sorted({a for a, _, _ in rows} | {b for _, b, _ in rows})
-    transient = [s for s in states if s not in ("conversion", "null")]
+def _brute_force(orders):
+    """Removal effects from paths counted in Python, solving each removed chain on its own."""
+    counts: dict[tuple, int] = {}
+    for path, status in orders:
+        touches = ["direct"] if path is None else [] if path == "" else path.split("/")
+        end = ("end", "conversion" if status == "accepted" else "none")
+        states = [("start", ""), *[("touch", t) for t in touches], end]
+        for step in zip(states, states[1:]):
+            counts[step] = counts.get(step, 0) + 1
+    out: dict[tuple, int] = {}
+    for (a, _), n in counts.items():
+        out[a] = out.get(a, 0) + n
+    index = {state: i for i, state in enumerate(out)}
 
     def solve(removed):
-        idx = {s: i for i, s in enumerate(transient)}
-        n = len(transient)
-        a = np.eye(n)
-        r = np.zeros(n)
-        out = {}
-        for f, t, k in rows:
-            out[f] = out.get(f, 0) + k
-        for f, t, k in rows:
-            p = k / out[f]
-            if t == "conversion":
-                r[idx[f]] += p
-            elif t != "null" and t != removed:
-                a[idx[f], idx[t]] -= p
-        return np.linalg.solve(a, r)[idx["start"]]
+        a = np.eye(len(index))
+        r = np.zeros(len(index))
+        for (f, t), n in counts.items():
+            if t == ("end", "conversion"):
+                r[index[f]] += n / out[f]
+            elif t[0] == "touch" and t != removed:
+                a[index[f], index[t]] -= n / out[f]
+        return np.linalg.solve(a, r)[index[("start", "")]]
 
     base = solve(None)
-    return {c: 1 - solve(c) / base for c in transient if c != "start"}
+    return {c[1]: 1 - solve(c) / base if base else 0.0 for c in index if c[0] == "touch"}
+
+
+def _attribution(spark, rows):
+    orders = spark.createDataFrame(rows, "source_path string, status string")
+    return markov.markov_attribution(orders, jobs.fresh_warehouse(spark)).collect()
 
 
 def test_markov_hand_case(spark):
     # Made-up orders for the test: one accepted path through 'a', one rejected through 'b'.
-    orders = spark.createDataFrame([(1, "a", "accepted"), (2, "b", "rejected")], "id long, source_path string, status string")
-    got = {r.source: (r.removal_effect, r.attributed_conversions) for r in markov.markov_attribution(spark, orders).collect()}
+    got = {r.source: (r.removal_effect, r.attributed_conversions) for r in _attribution(spark, [("a", "accepted"), ("b", "rejected")])}
     assert got == {"a": (1.0, 1.0), "b": (0.0, 0.0)}
 
 
+def test_channels_may_carry_any_name(spark):
+    # Made-up paths for the test, with touches named like the ends of a path, repeats and loops.
+    rows = [
+        ("null/a", "accepted"), ("start/conversion", "accepted"), ("conversion/null/start", "rejected"), ("a/a/a/null", "pending"),
+        ("", "accepted"), (None, "accepted"), ("a//start/a", "accepted"),
+    ]
+    expected = _brute_force(rows)
+    got = {r.source: r.removal_effect for r in _attribution(spark, rows)}
+    assert got == pytest.approx(expected, abs=1e-9)
+    assert got["null"] > 0
+
+
+def test_no_accepted_order_gives_no_credit(spark):
+    got = _attribution(spark, [("a/b", "rejected"), ("b", "pending")])
+    assert {(r.source, r.removal_effect, r.attributed_conversions) for r in got} == {("a", 0.0, 0.0), ("b", 0.0, 0.0)}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_markov_matches_brute_force(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
-    orders = jobs.SourceTables(spark, source_dir).rent_orders
-    rows = [(r.from_state, r.to_state, int(r.n)) for r in markov.transitions(orders).collect()]
-    expected = _brute_force(rows)
-    got = {r.source: r.removal_effect for r in jobs.markov_channel_attribution(spark, source_dir).collect()}
-    assert got.keys() == expected.keys()
-    for c, e in expected.items():
-        assert got[c] == pytest.approx(e, abs=1e-9)
-    conversions = sum(k for _, t, k in rows if t == "conversion")
-    total = sum(r.attributed_conversions for r in jobs.markov_channel_attribution(spark, source_dir).collect())
-    assert total == pytest.approx(conversions)
-
-
-def test_distributed_removal_effects_match_dense(spark, sf001):
-    orders = jobs.SourceTables(spark, sf001).rent_orders
-    dense = {r.source: (r.removal_effect, r.attributed_conversions) for r in markov.markov_attribution(spark, orders).collect()}
-    spread = {
-        r.source: (r.removal_effect, r.attributed_conversions)
-        for r in markov.markov_attribution(spark, orders, max_dense_states=2).collect()
-    }
-    assert dense.keys() == spread.keys()
-    for c in dense:
-        assert spread[c][0] == pytest.approx(dense[c][0], abs=1e-9)
-        assert spread[c][1] == pytest.approx(dense[c][1], abs=1e-6)
+    orders = [tuple(r) for r in jobs.SourceTables(spark, source_dir).rent_orders.select("source_path", "status").collect()]
+    got = jobs.markov_channel_attribution(spark, source_dir).collect()
+    assert {r.source: r.removal_effect for r in got} == pytest.approx(_brute_force(orders), abs=1e-9)
+    assert sum(r.attributed_conversions for r in got) == pytest.approx(sum(status == "accepted" for _, status in orders))
