@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from rentwise import DEFAULT_AS_OF, pipeline
 from rentwise.functions.dates import date_lit
-from rentwise.plans import analytics, approx, markov, marts, models, quality, revenue, staging, views
+from rentwise.plans import analytics, approx, history, markov, marts, models, quality, revenue, staging, views
 from rentwise.session import warehouse_dir
-from rentwise.sources.tables import REVENUE, SCHEMAS, SourceTables, table_path
+from rentwise.sources.tables import REVENUE, REVENUE_HISTORY, SCHEMAS, SourceTables, table_path
 from rentwise.sources.warehouse import Warehouse
 from rentwise.streaming import jobs as streams
 
@@ -63,6 +63,12 @@ def mart_category_share(spark: SparkSession, source_dir: str, as_of: str = DEFAU
     return marts.category_share(active, src.category)
 
 
+def mart_category_share_by_year(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each category's share of a month's distinct orders and revenue, with the years kept apart."""
+    active = revenue.active_revenue_from_fact(analysis_fact(spark, source_dir), as_of)
+    return marts.category_share(active, SourceTables(spark, source_dir).category, by_year=True)
+
+
 def mart_cohort(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Revenue by acquisition date and channel, current channel and age, stacked with ad spend."""
     src = SourceTables(spark, source_dir)
@@ -278,15 +284,15 @@ def promote_finalised(
     fact = revenue_fact(spark, source_dir).persist()
     try:
         hot = revenue.hot_window(fact, as_of)
-        history = wh.table("revenue_history", REVENUE, base)
+        past = wh.table("revenue_history", REVENUE, base)
         history_parts = base["tables"].get("revenue_history")
-        if history is None:
+        if past is None:
             seed = revenue.finalised_rows(fact).where(
                 F.col("order_date") <= F.date_sub(date_lit(as_of), revenue.HOT_WINDOW_DAYS)
             )
             history_parts = [wh.write_snapshot(seed, "revenue_history", ["order_id", "item_id"])]
-            history = wh.read_parts(history_parts, REVENUE)
-        path = wh.write_snapshot(revenue.new_finalised(hot, history), "revenue_history", ["order_id", "item_id"])
+            past = wh.read_parts(history_parts, REVENUE)
+        path = wh.write_snapshot(revenue.new_finalised(hot, past), "revenue_history", ["order_id", "item_id"])
     finally:
         fact.unpersist()
     wh.publish(base, {"revenue_history": history_parts + [path]})
@@ -486,6 +492,38 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.revenue_rollup(analysis_fact(spark, source_dir))
 
 
+# -- promoted history against its orders -------------------------------------
+
+def dq_history_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promoted history rows whose order's status or revenue has changed since."""
+    src = SourceTables(spark, source_dir)
+    return history.history_drift(src.revenue_history, src.rent_orders, analysis_fact(spark, source_dir))
+
+
+def restate_history(
+    spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Correct the promoted history and store it: update changed rows, add missing ones, merge repeats."""
+    wh = warehouse or fresh_warehouse(spark)
+    src = SourceTables(spark, source_dir)
+    base = wh.manifest()
+    promoted = wh.table("promoted_history", REVENUE_HISTORY, base)
+    if promoted is None:
+        promoted = src.revenue_history
+    found = history.history_changes(promoted, src.rent_orders, analysis_fact(spark, source_dir))
+    changes = wh.read_parts([wh.write_snapshot(found, "history_changes")])
+    path = wh.write_snapshot(history.corrected_history(promoted, changes, as_of), "promoted_history", ["order_id", "item_id"])
+    wh.publish(base, {"promoted_history": [path]})
+    return changes.drop("id", "promoted_on")
+
+
+def trace_orders(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Whether each source order reaches the marts, or the first step that lost it."""
+    src = SourceTables(spark, source_dir)
+    fact = analysis_fact(spark, source_dir)
+    return history.trace_orders(src.rent_orders, src.crm_rent, fact, revenue.active_revenue_from_fact(fact, as_of))
+
+
 # -- the daily update ---------------------------------------------------------
 
 REPLAY_FIRST = "2025-06-24"
@@ -539,8 +577,12 @@ def replay_daily_runs(
 def stream_stage_orders(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the orders table through staging until no data is left; return the staged rows."""
     wh = warehouse or fresh_warehouse(spark)
-    crm = SourceTables(spark, source_dir).crm_rent
-    streams.start_stage_orders(spark, streams.table_stream_path(source_dir, "rent_orders"), crm, wh).awaitTermination()
+
+    def terms() -> DataFrame:
+        return SourceTables(spark, source_dir).crm_rent
+
+    streams.start_stage_orders(spark, streams.table_stream_path(source_dir, "rent_orders"), terms, wh).awaitTermination()
+    streams.retry_held_orders(terms(), wh)
     return streams.staged_orders(wh)
 
 

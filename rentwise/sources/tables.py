@@ -53,6 +53,11 @@ STAGED_LINES = _schema(
     ("country_id", _L, False), ("price_per_day", T.DecimalType(9, 2), True),
     ("total_price", T.DecimalType(9, 2), True), ("category_id", _L, False),
 )
+# Revenue rows as the daily runs promoted them; ``revenue`` and ``status`` are those of that day.
+REVENUE_HISTORY = _schema(
+    ("id", _L, False), ("order_id", _L, False), ("item_id", _L, False), ("order_date", _D, False),
+    ("status", _S, False), ("revenue", T.DecimalType(19, 3), False), ("promoted_on", _D, False),
+)
 # The revenue fact and the hot and history tables built from it.
 REVENUE = _schema(
     ("row_id", _L, False), ("order_id", _L, False), ("order_date", _D, False), ("status", _S, False),
@@ -72,6 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "status_decisions": STATUS_DECISIONS,
     "staged_orders": STAGED_ORDERS,
     "staged_lines": STAGED_LINES,
+    "revenue_history": REVENUE_HISTORY,
 }
 
 

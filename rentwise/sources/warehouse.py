@@ -14,18 +14,31 @@ finished outputs under ``progress/`` so a restarted job reuses them instead
 of loading twice.
 
 File-system calls go through Hadoop's FileSystem API, so the root may be
-any storage the cluster can reach (HDFS, object stores, shared mounts).
+any storage the cluster can reach (HDFS, object stores, shared mounts).  One
+job at a time may publish to a warehouse: a second writer is noticed when its
+manifest already exists, but two that publish in the same instant are not.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Subfolders of a table's snapshots, by level, for parts folded from smaller ones.
+FOLDED = "folded-"
+
+
+def _level(part: str) -> int:
+    folder = part.rstrip("/").split("/")[-2]
+    return int(folder.removeprefix(FOLDED)) if folder.startswith(FOLDED) else 0
+
+
 class _FileSystem:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
@@ -127,6 +140,22 @@ class Warehouse:
         out.write.mode("errorifexists").parquet(path)
         return path
 
+    def fold_parts(
+        self, parts: list[str], table: str, fan_in: int, sort_by: list[str] | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, schema: T.StructType | None = None,
+    ) -> list[str]:
+        """Fold ``fan_in`` parts of one level into one of the next, level by level.
+
+        A row is rewritten once a level, so appending stays cheap however large
+        the table grows, and reads open few parts.  ``merge`` reduces the rows.
+        """
+        for level in itertools.count():
+            same = [p for p in parts if _level(p) == level]
+            if len(same) < fan_in:
+                return parts
+            folded = self.write_snapshot(merge(self.read_parts(same, schema)), f"{table}/{FOLDED}{level + 1}", sort_by)
+            parts = [p for p in parts if p not in same] + [folded]
+
     def read_parts(self, parts: list[str], schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

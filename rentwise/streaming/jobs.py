@@ -9,6 +9,9 @@ makes replayed batches no-ops (exactly-once).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,12 +20,12 @@ from rentwise.functions.attribution import last_source
 from rentwise.plans import staging
 from rentwise.sources.tables import RENT_ORDERS, SCHEMAS, STATUS_DECISIONS
 from rentwise.sources.warehouse import Warehouse
-from rentwise.streaming.upsert import UpsertTable
+from rentwise.streaming.upsert import UpsertTable, batch_done, last_batch
 
 # Orders may arrive up to 60 days after their order date; one more day of
 # margin keeps a row exactly 60 days late inside the watermark.
 ORDER_LATENESS = "61 days"
-# Appended streams fold their per-batch parts into one snapshot past this many.
+# Appended streams fold this many parts into one.
 COMPACT_AFTER_PARTS = 20
 
 
@@ -42,38 +45,45 @@ def _checkpoint(wh: Warehouse, name: str) -> str:
     return f"{wh.root}/streams/{name}/checkpoint"
 
 
+def _stage(orders: DataFrame | None, crm_rent: DataFrame, wh: Warehouse, base: dict, run: dict | None = None) -> None:
+    """Stage ``orders`` and all orders held back so far, as far as their rental terms allow now."""
+    columns = ["id", "order_date", "status", "user_id", "source_path"]
+    waiting = wh.table("quarantine_orders", manifest=base)
+    inputs = [df.select(*columns) for df in (orders, waiting) if df is not None]
+    if not inputs:
+        return
+    found = staging.with_terms(reduce(DataFrame.unionByName, inputs), crm_rent)
+    candidates = wh.read_parts([wh.write_snapshot(found, "order_candidates")])
+    staged = wh.write_snapshot(staging.accepted_candidates(candidates, staging.STAGED_ORDER_COLUMNS), "staged_orders")
+    held = wh.write_snapshot(candidates.where(F.size("reasons") > 0).select(*columns, "reasons"), "quarantine_orders")
+    parts = wh.fold_parts(base["tables"].get("staged_orders", []) + [staged], "staged_orders", COMPACT_AFTER_PARTS, ["id"])
+    wh.publish(base, {"staged_orders": parts, "quarantine_orders": [held]}, run)
+
+
 def start_stage_orders(
-    spark: SparkSession, orders_path: str, crm_rent: DataFrame, wh: Warehouse, available_now: bool = True,
+    spark: SparkSession, orders_path: str, read_terms: Callable[[], DataFrame], wh: Warehouse, available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Stage orders as they arrive: join CRM terms, append staged rows, quarantine the rest."""
-    orders = _read(spark, orders_path, RENT_ORDERS, max_files)
-    candidates = staging.with_terms(orders, crm_rent)
+    """Stage orders as they arrive: join CRM terms, append staged rows, quarantine the rest.
 
+    ``read_terms`` reads the CRM table anew for every batch, and each batch tries
+    the quarantined orders again, so an order whose terms come late is staged then.
+    """
     def commit(batch: DataFrame, batch_id: int) -> None:
         base = wh.manifest()
-        marker = f"stage_orders:batch:{batch_id}"
-        if marker in base.get("runs", {}):
-            return
-        batch.persist()
-        try:
-            staged = wh.write_snapshot(staging.accepted_candidates(batch, staging.STAGED_ORDER_COLUMNS), "staged_orders")
-            held = wh.write_snapshot(staging.held_back(batch), "quarantine_orders")
-        finally:
-            batch.unpersist()
-        tables = {
-            "staged_orders": base["tables"].get("staged_orders", []) + [staged],
-            "quarantine_orders": base["tables"].get("quarantine_orders", []) + [held],
-        }
-        for name, parts in tables.items():
-            if len(parts) > COMPACT_AFTER_PARTS:
-                tables[name] = [wh.write_snapshot(wh.read_parts(parts), name, ["id"])]
-        wh.publish(base, tables, {marker: {}})
-
-    writer = candidates.writeStream.foreachBatch(commit).option("checkpointLocation", _checkpoint(wh, "stage_orders"))
+        if not batch_done(base, "stage_orders", batch_id):
+            _stage(batch, read_terms(), wh, base, last_batch("stage_orders", batch_id))
+
+    orders = _read(spark, orders_path, RENT_ORDERS, max_files)
+    writer = orders.writeStream.foreachBatch(commit).option("checkpointLocation", _checkpoint(wh, "stage_orders"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def retry_held_orders(crm_rent: DataFrame, wh: Warehouse) -> None:
+    """Stage quarantined orders whose terms have come since, when no new orders arrive to trigger it."""
+    _stage(None, crm_rent, wh, wh.manifest())
+
+
 def staged_orders(wh: Warehouse) -> DataFrame:
     return wh.table("staged_orders", SCHEMAS["staged_orders"])
 

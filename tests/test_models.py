@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from rentwise import jobs
 from rentwise.plans import models
-from rentwise.sources.tables import SourceTables
+from rentwise.sources.tables import CRM_RENT, RENT_ORDERS, REVENUE, SourceTables
 
 
 def _split(df, key):
@@ -36,6 +38,22 @@ def test_acceptance_is_calibrated_on_held_out_orders(spark, sf01, fact01):
     assert BinaryClassificationEvaluator().evaluate(scored) > 0.45
 
 
+def test_customer_history_holds_only_earlier_decisions(spark):
+    # Made-up orders of one customer for the test: each is decided two days after its entry.
+    def order(i, day, status):
+        entered = dt.datetime(2025, 1, day, 9)
+        return (i, entered.date(), status, 7, "a", entered, entered + dt.timedelta(days=2))
+
+    orders = spark.createDataFrame(
+        [order(1, 1, "accepted"), order(2, 2, "rejected"), order(3, 3, "accepted"), order(4, 4, "accepted"), order(5, 9, "pending")],
+        RENT_ORDERS,
+    )
+    crm, fact = spark.createDataFrame([], CRM_RENT), spark.createDataFrame([], REVENUE)
+    got = {r.id: (r.prior_decided, r.prior_accept_rate) for r in models.acceptance_features(orders, crm, fact).collect()}
+    # Order 4 is entered on the day order 2 is decided, which does not count yet.
+    assert got == {1: (0, 0), 2: (0, 0), 3: (0, 0), 4: (1, 1), 5: (4, 0.75)}
+
+
 def test_pending_orders_are_scored(spark, sf01):
     result = jobs.predict_order_acceptance(spark, sf01)
     pending = SourceTables(spark, sf01).rent_orders.where("status = 'pending'").count()
@@ -43,12 +61,20 @@ def test_pending_orders_are_scored(spark, sf01):
     assert result.where("p_accept < 0 OR p_accept > 1").count() == 0
 
 
-def test_repeat_model_ranks_held_out_customers(spark, sf01, fact01):
-    src = SourceTables(spark, sf01)
-    data = models.repeat_training_set(src.rent_orders, fact01, "2025-06-30").cache()
-    train, test = _split(data, "user_id")
-    scored = models.repeat_model().fit(train).transform(test)
-    assert BinaryClassificationEvaluator().evaluate(scored) > 0.75
+def test_repeat_model_beats_order_counts_on_later_customers(spark, sf01, fact01):
+    orders = SourceTables(spark, sf01).rent_orders
+    train = models.repeat_training_set(orders, fact01, "2025-04-30")
+    later = models.repeat_training_set(orders, fact01, "2025-06-30").cache()
+    assert later.where("recency_days >= 60").count() == 0
+    scored = models.repeat_model().fit(train).transform(later)
+    by_count = BinaryClassificationEvaluator(rawPredictionCol="orders").evaluate(later)
+    assert BinaryClassificationEvaluator().evaluate(scored) > max(by_count, 0.65)
+
+
+def test_closed_customers_cannot_repeat(spark, sf01):
+    result = jobs.predict_repeat_customer(spark, sf01)
+    assert result.where("recency_days >= 60 AND p_repeat <> 0").count() == 0
+    assert result.where("recency_days < 60 AND p_repeat > 0").count() > 0
 
 
 def test_segments_cover_every_customer(spark, sf01):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ import pytest
 
 from rentwise import jobs
 from rentwise.plans.sql import load
-from rentwise.sources.tables import SourceTables
+from rentwise.sources.tables import CRM_RENT, RENT_ORDERS, SourceTables
 from rentwise.streaming import jobs as streams
 
 from .compare import assert_same_rows
@@ -49,7 +50,10 @@ def test_stage_orders_stream_restarts(spark, request, folder_name):
     source_dir = request.getfixturevalue(folder_name)
     landing, files = _land(source_dir, "rent_orders", "id")
     wh = jobs.fresh_warehouse(spark)
-    crm = SourceTables(spark, source_dir).crm_rent
+
+    def crm():
+        return SourceTables(spark, source_dir).crm_rent
+
     _move_in(landing, files[:2])
     streams.start_stage_orders(spark, landing, crm, wh, max_files=1).awaitTermination()
     _move_in(landing, files[2:])
@@ -85,8 +89,41 @@ def test_stage_orders_stream_folds_parts(spark, sf001, monkeypatch):
     monkeypatch.setattr(streams, "COMPACT_AFTER_PARTS", 2)
     landing, files = _land(sf001, "rent_orders", "id", pieces=5)
     wh = jobs.fresh_warehouse(spark)
-    crm = SourceTables(spark, sf001).crm_rent
+
+    def crm():
+        return SourceTables(spark, sf001).crm_rent
+
     _move_in(landing, files)
     streams.start_stage_orders(spark, landing, crm, wh, max_files=1).awaitTermination()
     assert len(wh.manifest()["tables"]["staged_orders"]) <= 2
     _compare(streams.staged_orders(wh), sf001, "streamed_staged_orders")
+
+
+def test_orders_whose_terms_come_late_are_staged(spark):
+    # Made-up orders and terms for the test.
+    day = dt.date(2025, 1, 1)
+    landing, known = tempfile.mkdtemp(prefix="run-land-"), [1]
+
+    def land(*ids):
+        rows = [(i, day, "pending", None, "a", None, None) for i in ids]
+        spark.createDataFrame(rows, RENT_ORDERS).coalesce(1).write.mode("append").parquet(landing)
+
+    def terms():
+        return spark.createDataFrame([(i, day, day, day + dt.timedelta(days=2), None) for i in known], CRM_RENT)
+
+    wh = jobs.fresh_warehouse(spark)
+
+    def state():
+        held = {r.id: r.reasons for r in wh.table("quarantine_orders").collect()}
+        return sorted(r.id for r in streams.staged_orders(wh).collect()), held
+
+    land(1, 2, 3, 4)
+    streams.start_stage_orders(spark, landing, terms, wh).awaitTermination()
+    assert state() == ([1], {2: ["no_crm_row"], 3: ["no_crm_row"], 4: ["no_crm_row"]})
+    known += [2, 5]
+    land(5)
+    streams.start_stage_orders(spark, landing, terms, wh).awaitTermination()
+    assert state() == ([1, 2, 5], {3: ["no_crm_row"], 4: ["no_crm_row"]})
+    known.append(3)
+    streams.retry_held_orders(terms(), wh)
+    assert state() == ([1, 2, 3, 5], {4: ["no_crm_row"]})
