@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rentwise import DEFAULT_AS_OF, pipeline
 from rentwise.functions.dates import date_lit
-from rentwise.plans import analytics, approx, history, markov, marts, models, quality, revenue, staging, views
+from rentwise.plans import analytics, approx, history, markov, marts, models, monitoring, quality, revenue, staging, views
 from rentwise.session import warehouse_dir
 from rentwise.sources.tables import REVENUE, REVENUE_HISTORY, SCHEMAS, SourceTables, table_path
 from rentwise.sources.warehouse import Warehouse
@@ -500,6 +500,12 @@ def dq_history_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.history_drift(src.revenue_history, src.rent_orders, analysis_fact(spark, source_dir))
 
 
+def dq_unusual_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a channel's orders, revenue, visits or ad costs break from their usual course."""
+    src = SourceTables(spark, source_dir)
+    return monitoring.unusual_days(monitoring.daily_series(src.rent_orders, analysis_fact(spark, source_dir), src.ad_costs))
+
+
 def restate_history(
     spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:
