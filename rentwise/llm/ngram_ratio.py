@@ -17,8 +17,6 @@ GRAM_BYTES = 4
 BUCKETS = 1 << 16
 #: Texts below this mean log-likelihood ratio for each n-gram are rejected.
 LEAST_RATIO = -0.5
-#: Trusted documents that the target model is fitted on at most.
-MOST_TRUSTED = 50_000
 
 
 def _grams(block: Block) -> np.ndarray:
@@ -30,18 +28,16 @@ def _grams(block: Block) -> np.ndarray:
     return (grams * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def fit_ratios(docs: DataFrame, trusted: DataFrame, most_trusted: int = MOST_TRUSTED) -> np.ndarray:
+def fit_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log-ratio of each n-gram bucket between trusted documents and all ``docs``.
 
-    ``trusted`` has the ``doc_id`` of trusted documents; of more than
-    ``most_trusted`` those with the least hashes are taken, so that the broadcast
-    list of ids stays small at any size of corpus.  The raw counts cover all
-    documents.  Both multinomials are smoothed by one count for each bucket; without
-    trusted documents every ratio is 0.
+    ``trusted`` has the ``doc_id`` of trusted documents, which all count.  Their ids
+    are stored first, so the planner picks the join by their true size.  Both
+    multinomials are smoothed by one count for each bucket; without trusted
+    documents every ratio is 0.
     """
-    ids = trusted.select(F.col("doc_id").alias("trusted_id")).dropna().distinct()
-    ids = stored(ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(most_trusted), "trusted-ids")
-    rows = docs.join(F.broadcast(ids), docs.doc_id == ids.trusted_id, "left")
+    ids = stored(trusted.select(F.col("doc_id").alias("trusted_id")).dropna().distinct(), "trusted-ids")
+    rows = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
