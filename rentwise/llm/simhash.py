@@ -56,19 +56,33 @@ def add_fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
 def _keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and keys such that prints within three bits share a key.
 
-    The 64 bits are cut into segments of 23, 23 and 18.  Of three wrong bits,
-    either at most two fall into each of the first two segments, which then share
-    Golay keys, or all three fall into one of them and the rest is equal.
+    The 64 bits are cut into segments of 23, 23, 9 and 9.  Golay keys stand for a
+    long segment with up to two wrong bits.  Each way to spread three wrong bits
+    leaves one of these combinations equal, all of 32 bits or more:
+
+    - both long segments by Golay keys, and one short segment as it is
+    - one long segment as it is, and the other by Golay keys
+    - one long segment and both short ones as they are
     """
     bits = prints.view(np.uint64)
-    first, second, third = bits >> np.uint64(41), bits >> np.uint64(18) & np.uint64(0x7FFFFF), bits & np.uint64(0x3FFFF)
+    first, second, rest = ((bits >> np.uint64(at) & np.uint64((1 << size) - 1)).astype(np.int64) for at, size in ((41, 23), (18, 23), (0, 18)))
     left, right = golay.keys(first), golay.keys(second)
-    both = (left[:, :, None] << 12 | right[:, None, :]).reshape(len(prints), -1)
-    valid = ((left >= 0)[:, :, None] & (right >= 0)[:, None, :]).reshape(len(prints), -1)
-    rows = np.arange(len(prints))
-    exact = [(1 << 60) + (part << np.uint64(18) | third).astype(np.int64) for part in (first, second)]
-    exact[1] += 1 << 61
-    return np.concatenate([np.nonzero(valid)[0], rows, rows]), np.concatenate([both[valid], *exact])
+    both = np.where((left >= 0)[:, :, None] & (right >= 0)[:, None, :], left[:, :, None] << 12 | right[:, None, :], -1)
+    both = both.reshape(len(prints), golay.MOST_KEYS**2)
+    combinations = [
+        (both, rest >> 9),
+        (both, rest & 0x1FF),
+        (right, first),
+        (left, second),
+        (first[:, None], rest),
+        (second[:, None], rest),
+    ]
+    rows, keys = [], []
+    for kind, (codes, exact) in enumerate(combinations):
+        row, column = np.nonzero(codes >= 0)
+        rows.append(row)
+        keys.append(kind << 50 | codes[row, column] << 23 | exact[row])
+    return np.concatenate(rows), np.concatenate(keys)
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame:
