@@ -22,9 +22,6 @@ from rentwise.sources.tables import RENT_ORDERS, SCHEMAS, STATUS_DECISIONS
 from rentwise.sources.warehouse import Warehouse
 from rentwise.streaming.upsert import UpsertTable, batch_done, last_batch
 
-# Orders may arrive up to 60 days after their order date; one more day of
-# margin keeps a row exactly 60 days late inside the watermark.
-ORDER_LATENESS = "61 days"
 # Appended streams fold this many parts into one.
 COMPACT_AFTER_PARTS = 20
 
@@ -88,8 +85,13 @@ def staged_orders(wh: Warehouse) -> DataFrame:
     return wh.table("staged_orders", SCHEMAS["staged_orders"])
 
 
+def _latest_decisions(rows: DataFrame) -> DataFrame:
+    ids = F.array_distinct(F.flatten(F.collect_list("decision_ids"))).alias("decision_ids")
+    return rows.groupBy("order_id").agg(F.max("latest").alias("latest"), ids)
+
+
 def current_status_table(wh: Warehouse) -> UpsertTable:
-    return UpsertTable(wh, "order_status", ["order_id"])
+    return UpsertTable(wh, "order_status", _latest_decisions)
 
 
 def start_status_updates(
@@ -97,60 +99,53 @@ def start_status_updates(
 ) -> StreamingQuery:
     """Keep each order's current status: the latest decision by (decided_at, decision_id).
 
-    The per-order state holds the latest decision and the set of decision
-    ids seen, so repeated deliveries count once and late, older rows change
-    nothing.
+    The table holds each order's latest decision and the ids of its decisions, so
+    repeated deliveries count once and late, older rows change nothing.
     """
-    decisions = _read(spark, decisions_path, STATUS_DECISIONS, max_files)
-    latest = F.max(F.struct("decided_at", "decision_id", staging.normalised_status(F.col("status")).alias("status")))
-    current = decisions.groupBy("order_id").agg(
-        latest.alias("_latest"), F.collect_set("decision_id").alias("_ids")
-    ).select(
+    decisions = _read(spark, decisions_path, STATUS_DECISIONS, max_files).select(
         "order_id",
-        F.col("_latest.status").alias("status"),
-        F.col("_latest.decided_at").alias("decided_at"),
-        F.col("_latest.decision_id").alias("decision_id"),
-        F.size("_ids").cast("long").alias("decisions"),
+        F.struct("decided_at", "decision_id", staging.normalised_status(F.col("status")).alias("status")).alias("latest"),
+        F.array("decision_id").alias("decision_ids"),
     )
-    table = current_status_table(wh)
-    writer = (
-        current.writeStream.outputMode("update").foreachBatch(table.write_batch)
-        .option("checkpointLocation", _checkpoint(wh, "order_status"))
+    return _start(decisions, current_status_table(wh), available_now)
+
+
+def current_status(wh: Warehouse) -> DataFrame:
+    """Each order's status, when and by which decision it was set, and how many decisions it had."""
+    return current_status_table(wh).current().select(
+        "order_id", "latest.status", "latest.decided_at", "latest.decision_id", F.size("decision_ids").cast("long").alias("decisions")
     )
+
+
+def _start(rows: DataFrame, table: UpsertTable, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(table.write_batch).option("checkpointLocation", _checkpoint(table.wh, table.table))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _summed_orders(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_date", "last_source", "user_id").agg(F.sum("orders").alias("orders"))
+
+
 def daily_channel_table(wh: Warehouse) -> UpsertTable:
-    return UpsertTable(wh, "daily_channel_users", ["order_day", "last_source", "user_id"])
+    return UpsertTable(wh, "daily_channel_users", _summed_orders)
 
 
 def start_daily_channel_orders(
-    spark: SparkSession, orders_path: str, wh: Warehouse, available_now: bool = True, max_files: int | None = None,
-    lateness: str = ORDER_LATENESS,
+    spark: SparkSession, orders_path: str, wh: Warehouse, available_now: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    """Running order counts per (order day, last-touch channel, customer) from the order stream.
+    """Running order counts per (order date, last-touch channel, customer) from the order stream.
 
-    State is keyed finely (per customer) so the distinct-customer count is
-    exact; the watermark on the order day drops state for days older than
-    the allowed lateness, bounding it by recent activity.
+    Customers are kept apart so that their distinct count is exact.  Orders count
+    however late they come.
     """
-    orders = _read(spark, orders_path, RENT_ORDERS, max_files).withColumn(
-        "order_day", F.to_timestamp(F.col("order_date"))
-    ).withWatermark("order_day", lateness)
-    counts = orders.groupBy("order_day", last_source(F.col("source_path")).alias("last_source"), "user_id").agg(
-        F.count(F.lit(1)).alias("orders")
+    orders = _read(spark, orders_path, RENT_ORDERS, max_files).select(
+        "order_date", last_source(F.col("source_path")).alias("last_source"), "user_id", F.lit(1).cast("long").alias("orders")
     )
-    table = daily_channel_table(wh)
-    writer = (
-        counts.writeStream.outputMode("update").foreachBatch(table.write_batch)
-        .option("checkpointLocation", _checkpoint(wh, "daily_channel"))
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(orders, daily_channel_table(wh), available_now)
 
 
 def daily_channel_orders(wh: Warehouse) -> DataFrame:
     """The daily result table: orders and distinct customers per (order_date, last_source)."""
-    per_user = daily_channel_table(wh).current()
-    return per_user.groupBy(F.to_date("order_day").alias("order_date"), "last_source").agg(
+    return daily_channel_table(wh).current().groupBy("order_date", "last_source").agg(
         F.sum("orders").cast("long").alias("orders"), F.count("user_id").cast("long").alias("users")
     )

@@ -70,7 +70,7 @@ def test_status_stream_restarts(spark, request, folder_name):
     streams.start_status_updates(spark, landing, wh, max_files=1).awaitTermination()
     _move_in(landing, files[2:])
     streams.start_status_updates(spark, landing, wh, max_files=1).awaitTermination()
-    _compare(streams.current_status_table(wh).current(), source_dir, "current_status")
+    _compare(streams.current_status(wh), source_dir, "current_status")
 
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
