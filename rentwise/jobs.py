@@ -256,12 +256,9 @@ def load_hot_window(
     """Replace the hot table with valid fact rows of the last ``days`` days; quarantine held-back rows."""
     wh = warehouse or fresh_warehouse(spark)
     base = wh.manifest()
-    recent = revenue_fact(spark, source_dir).where(F.col("order_date") > F.date_sub(date_lit(as_of), days)).cache()
-    try:
-        hot = wh.write_snapshot(revenue.valid_rows(recent), "revenue_hot")
-        held = wh.write_snapshot(revenue.held_back_rows(recent), "quarantine_revenue")
-    finally:
-        recent.unpersist()
+    recent = revenue_fact(spark, source_dir).where(F.col("order_date") > F.date_sub(date_lit(as_of), days))
+    hot = wh.write_snapshot(revenue.valid_rows(recent), "revenue_hot")
+    held = wh.write_snapshot(revenue.held_back_rows(recent), "quarantine_revenue")
     wh.publish(base, {"revenue_hot": [hot], "quarantine_revenue": [held]})
     return wh.read_parts([hot], REVENUE)
 
@@ -281,20 +278,17 @@ def promote_finalised(
     """Append non-pending hot rows whose (order_id, item_id) is not yet in history."""
     wh = warehouse or fresh_warehouse(spark)
     base = wh.manifest()
-    fact = revenue_fact(spark, source_dir).persist()
-    try:
-        hot = revenue.hot_window(fact, as_of)
-        past = wh.table("revenue_history", REVENUE, base)
-        history_parts = base["tables"].get("revenue_history")
-        if past is None:
-            seed = revenue.finalised_rows(fact).where(
-                F.col("order_date") <= F.date_sub(date_lit(as_of), revenue.HOT_WINDOW_DAYS)
-            )
-            history_parts = [wh.write_snapshot(seed, "revenue_history", ["order_id", "item_id"])]
-            past = wh.read_parts(history_parts, REVENUE)
-        path = wh.write_snapshot(revenue.new_finalised(hot, past), "revenue_history", ["order_id", "item_id"])
-    finally:
-        fact.unpersist()
+    fact = revenue_fact(spark, source_dir)
+    hot = revenue.hot_window(fact, as_of)
+    past = wh.table("revenue_history", REVENUE, base)
+    history_parts = base["tables"].get("revenue_history")
+    if past is None:
+        seed = revenue.finalised_rows(fact).where(
+            F.col("order_date") <= F.date_sub(date_lit(as_of), revenue.HOT_WINDOW_DAYS)
+        )
+        history_parts = [wh.write_snapshot(seed, "revenue_history", ["order_id", "item_id"])]
+        past = wh.read_parts(history_parts, REVENUE)
+    path = wh.write_snapshot(revenue.new_finalised(hot, past, as_of), "revenue_history", ["order_id", "item_id"])
     wh.publish(base, {"revenue_history": history_parts + [path]})
     return wh.read_parts([path], REVENUE)
 
@@ -596,7 +590,7 @@ def stream_status_updates(spark: SparkSession, source_dir: str, warehouse: Wareh
     """Stream the decision feed into the current-status table; return that table."""
     wh = warehouse or fresh_warehouse(spark)
     streams.start_status_updates(spark, streams.table_stream_path(source_dir, "status_decisions"), wh).awaitTermination()
-    return streams.current_status_table(wh).current()
+    return streams.current_status(wh)
 
 
 def stream_daily_channel_orders(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -609,7 +603,7 @@ def stream_daily_channel_orders(spark: SparkSession, source_dir: str, warehouse:
 # -- approximate summaries and chain attribution -----------------------------
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct customers per day (exact on small days), with exact order counts."""
+    """Approximate distinct customers per day, with exact order counts."""
     return approx.daily_buyers(SourceTables(spark, source_dir).rent_orders)
 
 

@@ -1,127 +1,34 @@
 """Gap-free row numbering that scales past one partition.
 
-``row_number()`` over an unpartitioned window sorts every row in a single
-task.  Instead the rows are cut into ordered ranges of their leading sort key
-(range bounds come from approximate quantiles of a cheap key column), each
-range is numbered by its own window, and a running sum of range sizes -- one
-row per range, a bounded table -- is broadcast back as the offset.
-
-A plan that shuffles its inputs by the range column early (see
-``KeyRanges.partition``) gets the numbering without another exchange.
+``row_number()`` over an unpartitioned window sorts every row in a single task.
+Here Spark sorts the rows across partitions of nearly equal size, whatever their
+keys, and each row is stored with its place in its partition.  The row's number is
+that place plus the rows of all earlier partitions, a sum over one row for each
+partition.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentwise.session import shuffle_partitions
-
-RANGE_COL = "_key_range"
-# Upper bound on the number of ranges: the quantiles brought to the driver and
-# the offsets table broadcast back both have this many entries at most (a
-# few hundred kilobytes).  Shuffles by range use min(ranges, shuffle
-# partitions) partitions, so the partition count follows the cluster's
-# ``spark.sql.shuffle.partitions`` up to this bound.
-MAX_RANGES = 65_536
-# Up to this many bounds the bucketizer is the faster range lookup.
-BUCKETIZER_BOUNDS = 8_192
-_KEY = "_range_key"
-
-
-class KeyRanges:
-    """Ordered ranges of a numeric key, bounded by approximate quantiles."""
-
-    def __init__(self, splits: list[float]):
-        self.splits = splits
-
-    @classmethod
-    def from_keys(cls, keys: DataFrame, column: str, ranges: int | None = None) -> KeyRanges:
-        """Cut the values of ``keys[column]`` into about ``ranges`` equal ranges.
-
-        Only ``ranges - 1`` quantiles reach the driver.
-        """
-        ranges = ranges or min(MAX_RANGES, max(1, 4 * shuffle_partitions(keys.sparkSession)))
-        values = keys.select(F.col(column).cast("double").alias(_KEY)).where(F.col(_KEY).isNotNull())
-        probabilities = [i / ranges for i in range(1, ranges)]
-        cuts = values.approxQuantile(_KEY, probabilities, 1.0 / (4 * ranges)) if ranges > 1 else []
-        inner = sorted({float(c) for c in cuts})
-        return cls([float("-inf"), *inner, float("inf")])
-
-    @property
-    def count(self) -> int:
-        return len(self.splits) - 1
+from rentwise.sources.intermediate import stored
 
-    def assign(self, df: DataFrame, key: str) -> DataFrame:
-        """Add ``RANGE_COL``, the index of the range holding ``df[key]`` (NULL keys go to range 0).
+# monotonically_increasing_id() holds the partition above this many bits, and the place in it below.
+_PLACE_BITS = 33
 
-        The index is the number of inner bounds at or below the key.  Up to
-        ``BUCKETIZER_BOUNDS`` bounds Spark ML's bucketizer finds it fastest;
-        its per-row cost grows with the bound count, so larger range sets use
-        a binary search in the JVM over one constant array of the bounds
-        (log2(bounds) comparisons per key).
-        """
-        inner = self.splits[1:-1]
-        value = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
-        if not inner:
-            return df.withColumn(RANGE_COL, F.lit(0))
-        if len(inner) <= BUCKETIZER_BOUNDS:
-            keyed = df.withColumn(_KEY, value)
-            bucketizer = Bucketizer(splits=self.splits, inputCol=_KEY, outputCol=RANGE_COL, handleInvalid="keep")
-            return bucketizer.transform(keyed).withColumn(RANGE_COL, F.col(RANGE_COL).cast("int")).drop(_KEY)
-        steps = [1 << i for i in reversed(range(len(inner).bit_length()))]
-        # One constant array literal: folded once, referenced by every row, never copied.
-        bounds = F.expr("array(" + ", ".join(f"{repr(float(b))}D" for b in inner) + ")")
-        count = len(inner)
 
-        def step(position, size):
-            probe = position + size
-            return F.when((probe <= count) & (F.element_at(bounds, probe) <= value), probe).otherwise(position)
-
-        index = F.aggregate(F.array(*[F.lit(size) for size in steps]), F.lit(0), step)
-        return df.withColumn(RANGE_COL, index.cast("int"))
-
-    def partition(self, df: DataFrame, key: str) -> DataFrame:
-        """Assign ranges and shuffle by them, so later joins, groupings and numbering on the key reuse it."""
-        parts = max(1, min(self.count, shuffle_partitions(df.sparkSession)))
-        return self.assign(df, key).repartition(parts, RANGE_COL)
-
-
-def number_ranged(df: DataFrame, order_by: list[Column], id_col: str = "row_id", start: int | Column = 1) -> DataFrame:
-    """Number rows that carry ``RANGE_COL`` as start, start+1, ... in ``order_by`` order, with no gap.
-
-    ``order_by`` must be a unique ordering that agrees with the range order
-    (its first column is the ranged key).  ``start`` may be a Column over a
-    one-row frame joined in by the caller, for numbering that continues after
-    existing ids.  The range sizes need only the range column, so after
-    column pruning their pass re-reads just the key columns of the inputs.
-    """
-    numbered = df.withColumn("_pos", F.row_number().over(Window.partitionBy(RANGE_COL).orderBy(*order_by)))
-    sizes = numbered.groupBy(RANGE_COL).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        RANGE_COL,
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    base = start if isinstance(start, Column) else F.lit(start)
+def number_rows(df: DataFrame, order_by: list[Column], id_col: str = "row_id") -> DataFrame:
+    """Add ``id_col`` = 1, 2, 3, ... in ``order_by`` order, with no gap; tied rows are numbered in any order."""
+    placed = stored(df.sort(*order_by).withColumn("_place", F.monotonically_increasing_id()), "numbered-rows")
+    part = F.shiftright("_place", _PLACE_BITS).alias("_part")
+    sizes = placed.groupBy(part).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
     return (
-        numbered.join(F.broadcast(offsets), RANGE_COL)
-        .withColumn(id_col, (F.col("_offset") + F.col("_pos") - 1 + base).cast("long"))
-        .drop(RANGE_COL, "_pos", "_offset")
+        placed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(id_col, F.col("_offset") + place + 1)
+        .drop("_part", "_place", "_offset")
     )
-
-
-def number_rows(
-    df: DataFrame,
-    order_by: list[Column],
-    lead_key: str,
-    id_col: str = "row_id",
-    start: int | Column = 1,
-    key_sample: DataFrame | None = None,
-) -> DataFrame:
-    """Gap-free numbering of any frame; ``key_sample`` is a cheap frame holding the lead key's values."""
-    ranges = KeyRanges.from_keys(key_sample if key_sample is not None else df, lead_key)
-    return number_ranged(ranges.partition(df, lead_key), order_by, id_col, start)

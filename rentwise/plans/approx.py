@@ -1,6 +1,6 @@
 """Approximate summaries: distinct buyers, order-value quantiles and top paths.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for
+Sketches (theta for distinct counts, Greenwald-Khanna for
 quantiles) are merged map-side, so their cost does not grow with a busy day
 or month.  The top-paths report counts exactly with a map-side combined
 grouping and keeps the top rows per task, which is both exact and as cheap
@@ -14,45 +14,24 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.dates import month_label
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps daily
-# estimates well inside a 5% error band.
-DISTINCT_RSD = 0.01
+# Entries of the distinct-count sketch, as a power of two: a standard error of
+# 0.8% keeps daily estimates well inside a 5% error band.
+DISTINCT_LOG_ENTRIES = 14
 # Quantile sketch accuracy: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 TOP_PATHS = 20
 
 
-# Below this estimate a day is counted exactly: a sketch's hash collisions
-# cost a whole buyer on a day with a handful, more than a 5% error.
-EXACT_BELOW = 10_000
+def daily_buyers(rent_orders: DataFrame, log_entries: int = DISTINCT_LOG_ENTRIES) -> DataFrame:
+    """Distinct customers per day by a theta sketch, with exact order counts.
 
-
-def daily_buyers(rent_orders: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct customers per day: a HyperLogLog++ estimate, made exact on days it puts below ``exact_below``.
-
-    The exact pass reads only the rows of those small days (at most
-    ``exact_below`` buyers each); the day list is bounded by the calendar and
-    broadcast.
+    A sketch keeps ``2 ** log_entries`` customers of a day: up to that many it counts
+    exactly, and beyond them it estimates.
     """
-    estimate = rent_orders.groupBy("order_date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("_estimate"),
-        F.count(F.lit(1)).cast("long").alias("orders"),
-    )
-    small_days = estimate.where(F.col("_estimate") < exact_below).select("order_date")
-    exact = (
-        rent_orders.join(F.broadcast(small_days), "order_date")
-        .where(F.col("user_id").isNotNull())
-        .select("order_date", "user_id")
-        .distinct()
-        .groupBy("order_date")
-        .agg(F.count(F.lit(1)).cast("long").alias("_exact"))
-    )
-    return estimate.join(exact, "order_date", "left").select(
-        "order_date",
-        F.when(F.col("_estimate") < exact_below, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_estimate"))
-        .cast("long").alias("buyers"),
-        "orders",
+    buyers = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries))
+    return rent_orders.groupBy("order_date").agg(
+        F.coalesce(buyers, F.lit(0)).cast("long").alias("buyers"), F.count(F.lit(1)).cast("long").alias("orders")
     )
 
 

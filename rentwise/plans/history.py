@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.dates import date_lit
-from rentwise.operators.numbering import KeyRanges, number_ranged
+from rentwise.operators.numbering import number_rows
 from rentwise.plans.revenue import valid_rows
 
 PAIR = ["order_id", "item_id"]
@@ -66,8 +66,9 @@ def corrected_history(history: DataFrame, changes: DataFrame, as_of: str) -> Dat
     updates = changes.where("action = 'update'").select(*HISTORY_COLUMNS)
     inserts = changes.where("action = 'insert'").drop("id").withColumn("promoted_on", date_lit(as_of))
     highest = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    ranged = KeyRanges.from_keys(inserts, "order_id").partition(inserts, "order_id").crossJoin(F.broadcast(highest))
-    numbered = number_ranged(ranged, [F.col(c) for c in PAIR], "id", start=F.col("_base") + 1)
+    numbered = number_rows(inserts, [F.col(c) for c in PAIR], "_number").crossJoin(F.broadcast(highest)).withColumn(
+        "id", F.col("_base") + F.col("_number")
+    )
     return untouched.unionByName(updates).unionByName(numbered.select(*HISTORY_COLUMNS))
 
 

@@ -4,11 +4,10 @@ The fact has one row per staged order and distinct item of its staged lines:
 gross rental revenue (rental days times the summed daily prices), net revenue
 after the promo discount, and priority-tier first/last-touch attribution.
 
-Plan shape: order lines and orders are both shuffled once, by ordered ranges
-of the order id.  The per-(order, item) price sum, the order join and the
-gap-free ``row_id`` numbering all run on that one partitioning, so the fact
-costs two exchanges of its inputs and no exchange of its own rows.  The item
-key never drives a shuffle, so a best-selling item cannot skew it.
+Plan shape: order lines and orders are each shuffled once, by order id; the
+per-(order, item) price sum and the order join run on that partitioning.  The item
+key never drives a shuffle, so a best-selling item cannot skew it.  Only a fact
+with ``row_id`` is sorted and stored besides.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from rentwise.functions.attribution import first_source, last_source
 from rentwise.functions.dates import date_lit
 from rentwise.functions.money import MONEY, promo_discount
-from rentwise.operators.numbering import RANGE_COL, KeyRanges, number_ranged
+from rentwise.operators.numbering import number_rows
 
 FACT_COLUMNS = [
     "row_id", "order_id", "order_date", "status", "source_path", "user_id", "promocode", "item_id",
@@ -34,7 +33,6 @@ HOT_WINDOW_DAYS = 21
 def revenue_fact(
     staged_orders: DataFrame,
     staged_lines: DataFrame,
-    ranges: KeyRanges | None = None,
     keep: tuple[str, ...] = (),
     row_ids: bool = True,
 ) -> DataFrame:
@@ -42,38 +40,18 @@ def revenue_fact(
 
     ``keep`` names extra staged order columns (such as ``rent_days``) to carry
     after the fact columns, for analyses that need them without a second join.
-    With ``row_ids=False`` the numbering pass is skipped (no ``row_id``
-    column) and both inputs are simply hash-partitioned by order id.
+    With ``row_ids=False`` there is no ``row_id`` column, and nothing is stored.
     """
-    if row_ids:
-        ranges = ranges or KeyRanges.from_keys(staged_orders, "id")
-        group = [RANGE_COL]
-
-        def place(df: DataFrame, key: str) -> DataFrame:
-            return ranges.partition(df, key)
-    else:
-        group = []
-
-        def place(df: DataFrame, key: str) -> DataFrame:
-            return df.repartition(key)
-
-    lines = place(staged_lines.select("order_id", "item_id", "price_per_day", "country_id", "category_id"), "order_id")
-    items = lines.groupBy(*group, "order_id", "item_id").agg(
+    lines = staged_lines.select("order_id", "item_id", "price_per_day", "country_id", "category_id").repartition("order_id")
+    items = lines.groupBy("order_id", "item_id").agg(
         F.sum("price_per_day").alias("price_sum"),
         F.min("country_id").alias("country_id"),
         F.min("category_id").alias("category_id"),
     )
-    orders = place(
-        staged_orders.select(
-            *dict.fromkeys(["id", "order_date", "status", "source_path", "user_id", "promocode", "rent_days", *keep])
-        ),
-        "id",
-    )
-    condition = orders["id"] == items["order_id"]
-    for c in group:
-        condition = condition & (orders[c] == items[c])
-    joined = orders.join(items, condition, "left").select(
-        *[orders[c] for c in group],
+    orders = staged_orders.select(
+        *dict.fromkeys(["id", "order_date", "status", "source_path", "user_id", "promocode", "rent_days", *keep])
+    ).repartition("id")
+    joined = orders.join(items, orders["id"] == items["order_id"], "left").select(
         orders["id"].alias("order_id"),
         "order_date", "status", "source_path", "user_id", "promocode", "item_id", "country_id", "category_id",
         (F.col("rent_days").cast("decimal(10,0)") * F.col("price_sum")).cast(MONEY).alias("revenue_raw"),
@@ -87,7 +65,7 @@ def revenue_fact(
     )
     if not row_ids:
         return fact.select(*FACT_COLUMNS[1:], *keep)
-    numbered = number_ranged(fact, [F.col("order_id").asc(), F.col("item_id").asc_nulls_last()])
+    numbered = number_rows(fact, [F.col("order_id").asc(), F.col("item_id").asc_nulls_last()])
     return numbered.select(*FACT_COLUMNS, *keep)
 
 
@@ -141,8 +119,13 @@ def active_revenue_from_fact(fact: DataFrame, as_of: str, days: int = HOT_WINDOW
     return valid_rows(fact.where(pending_recent | (F.col("status") == F.lit("accepted"))))
 
 
-def new_finalised(hot: DataFrame, history: DataFrame) -> DataFrame:
-    """Non-pending hot rows whose (order_id, item_id) history lacks; history rows never change."""
+def new_finalised(hot: DataFrame, history: DataFrame, as_of: str, days: int = HOT_WINDOW_DAYS) -> DataFrame:
+    """Non-pending hot rows whose (order_id, item_id) history lacks; history rows never change.
+
+    An order keeps its date once it is staged, so only history inside the hot window
+    can hold the same rows, and only that is read.
+    """
+    recent = history.where(F.col("order_date") > F.date_sub(date_lit(as_of), days))
     return hot.where(F.col("status") != F.lit("pending")).join(
-        history.select("order_id", "item_id"), ["order_id", "item_id"], "left_anti"
+        recent.select("order_id", "item_id"), ["order_id", "item_id"], "left_anti"
     )

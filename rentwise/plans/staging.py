@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.dates import date_lit
-from rentwise.operators.numbering import KeyRanges, number_ranged
+from rentwise.operators.numbering import number_rows
 
 # Text limits of the staging tables, in Unicode code points.
 STAGED_TEXT_LIMIT = 30
@@ -260,12 +260,10 @@ def number_new_lines(order_lines: DataFrame, staged_lines: DataFrame) -> DataFra
     """Unstaged lines numbered after the highest staged line id, in (order_id, item_id, id) order."""
     new = order_lines.join(staged_lines.select("id"), "id", "left_anti")
     highest = staged_lines.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
-    ranges = KeyRanges.from_keys(order_lines, "order_id")
-    ranged = ranges.partition(new, "order_id").crossJoin(F.broadcast(highest))
-    numbered = number_ranged(
-        ranged, [F.col("order_id"), F.col("item_id"), F.col("id")], "new_id", start=F.col("_base") + 1
+    numbered = number_rows(new.select("id", "order_id", "item_id"), [F.col("order_id"), F.col("item_id"), F.col("id")], "_number")
+    return numbered.crossJoin(F.broadcast(highest)).select(
+        (F.col("_base") + F.col("_number")).alias("new_id"), "id", "order_id", "item_id"
     )
-    return numbered.select("new_id", "id", "order_id", "item_id")
 
 
 def dedupe_order_lines(order_lines: DataFrame) -> DataFrame:

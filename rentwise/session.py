@@ -10,9 +10,8 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "rentwise.warehouse.dir"
 
-# Settings the jobs are planned for: ANSI arithmetic, UTC wall clock,
-# adaptive execution with skew-join splitting and partition coalescing, and
-# co-partitioned joins on a subset of their keys.
+# Settings the jobs are planned for: ANSI arithmetic, UTC wall clock, and
+# adaptive execution with skew-join splitting and partition coalescing.
 DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -21,9 +20,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-    # Joins keyed on (balanced key range, id) may reuse a partitioning on the
-    # range alone; without this Spark reshuffles both sides by every key.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -48,7 +44,3 @@ def warehouse_dir(spark: SparkSession) -> str:
     if not directory:
         directory = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rentwise"
     return directory.rstrip("/")
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

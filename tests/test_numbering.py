@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rentwise.operators.numbering import KeyRanges, number_ranged, number_rows
+from rentwise.operators.numbering import number_rows
 
 
 def test_number_rows_equals_row_number(spark):
@@ -16,31 +16,11 @@ def test_number_rows_equals_row_number(spark):
     rows = [(rng.choice([7] * 5 + [rng.randrange(1, 10**12) for _ in range(10)]), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, j long")
     order = [F.col("k"), F.col("j")]
-    got = {(r.k, r.j): r.row_id for r in number_rows(df, order, "k").collect()}
+    got = {(r.k, r.j): r.row_id for r in number_rows(df, order).collect()}
     expected = {(r.k, r.j): r.rid for r in df.select("k", "j", F.row_number().over(Window.orderBy(*order)).alias("rid")).collect()}
     assert got == expected
 
 
-def test_numbering_continues_after_a_base(spark):
-    df = spark.createDataFrame([(i * 10, i) for i in range(50)], "k long, j long")
-    ranges = KeyRanges.from_keys(df, "k", ranges=7)
-    base = spark.createDataFrame([(100,)], "_base long")
-    numbered = number_ranged(ranges.partition(df, "k").crossJoin(F.broadcast(base)), [F.col("k")], "n", F.col("_base") + 1)
-    assert sorted(r.n for r in numbered.collect()) == list(range(101, 151))
-
-
 def test_empty_frame_numbers_nothing(spark):
     df = spark.createDataFrame([], "k long, j long")
-    assert number_rows(df, [F.col("k")], "k").count() == 0
-
-
-def test_both_range_lookups_agree(spark, monkeypatch):
-    from rentwise.operators import numbering
-
-    rng = random.Random(5)
-    df = spark.createDataFrame([(rng.randrange(-10**9, 10**9),) for _ in range(2000)] + [(None,)], "k long")
-    ranges = KeyRanges.from_keys(df, "k", ranges=50)
-    bucketized = {(r.k, r._key_range) for r in ranges.assign(df, "k").collect()}
-    monkeypatch.setattr(numbering, "BUCKETIZER_BOUNDS", 0)
-    searched = {(r.k, r._key_range) for r in ranges.assign(df, "k").collect()}
-    assert bucketized == searched
+    assert number_rows(df, [F.col("k")]).count() == 0

@@ -64,5 +64,5 @@ def test_no_single_partition_window_over_rows(spark, sf001, job):
             continue
         parents = [p for p in lines[:i] if "Window [" in p]
         if parents:
-            # The only unpartitioned window allowed runs over the per-range size table.
-            assert "_key_range" in parents[-1], parents[-1]
+            # The only unpartitioned window allowed runs over the per-partition size table.
+            assert "_part" in parents[-1], parents[-1]

@@ -115,7 +115,7 @@ def test_history_rows_never_change_and_match_on_order_and_item(spark):
     history = spark.createDataFrame([fact_row(1, "2024-06-20", "accepted", row_id=1)], REVENUE)
     # Later the order was rejected and renumbered; history keeps its row, nothing new is promoted.
     hot = spark.createDataFrame([fact_row(1, "2024-06-20", "rejected", row_id=5), fact_row(2, "2024-06-21", "rejected", row_id=1)], REVENUE)
-    promoted = [(r.order_id, r.status) for r in revenue.new_finalised(hot, history).collect()]
+    promoted = [(r.order_id, r.status) for r in revenue.new_finalised(hot, history, "2024-06-21").collect()]
     assert promoted == [(2, "rejected")]
 
 
