@@ -58,7 +58,7 @@ def _keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     The 64 bits are cut into segments of 23, 23, 9 and 9.  Golay keys stand for a
     long segment with up to two wrong bits.  Each way to spread three wrong bits
-    leaves one of these combinations equal, all of 32 bits or more:
+    leaves one of these combinations equal, all of 33 bits or more:
 
     - both long segments by Golay keys, and one short segment as it is
     - one long segment as it is, and the other by Golay keys
