@@ -74,16 +74,21 @@ def judge_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's token pieces and their places in sequences of 4,096 tokens."""
-    return packed(read(spark, source_dir, "documents"))
+    """Every document's token pieces, by their digests, and their places in sequences of 4,096 tokens."""
+    pieces = _tokenised(read(spark, source_dir, "documents"))
+    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(narrow, CAPACITY, ["doc_id", "piece"])
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` with the vocabulary ``word_bpe_49k.json`` of the folder ``TOKENIZER_DIR``."""
+    """The token pieces of ``docs`` with their ``ids`` and their places in sequences of 4,096 tokens."""
+    return pack(_tokenised(docs), CAPACITY, ["doc_id", "piece"])
+
+
+def _tokenised(docs: DataFrame) -> DataFrame:
+    """Token pieces by the vocabulary ``word_bpe_49k.json`` of the folder ``TOKENIZER_DIR``."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        pieces = token_pieces(docs, file.read(), END_ID, CAPACITY)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(narrow, CAPACITY, ["doc_id", "piece"])
+        return token_pieces(docs, file.read(), END_ID, CAPACITY)
 
 
 def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
