@@ -11,6 +11,11 @@ _MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа"
 _TITLE = rf"(?:{_FEMALE}|{_MALE}|Dr|Prof)\.? "
 
+#: A part of a name, without a possessive ending.
+_NAME = r"\p{Lu}(?:\p{L}|-(?=\p{L})|'(?![sS]?(?!\p{L})))+"
+#: A word that may repeat a name; a lower-case word tied to it by a hyphen isn't part of it.
+_MENTION = r"(?<!\p{L})\p{Lu}(?:\p{L}|-(?=\p{Lu})|'(?![sS]?(?!\p{L})))+"
+
 #: What is detected, the first matching kind first.  Each pattern matches a whole entity with its lead-in.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -21,7 +26,7 @@ KINDS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
     "tax_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "name": rf"\b{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
+    "name": rf"\b{_TITLE}{_NAME}(?: {_NAME}){{0,2}}",
 }
 _ANY = "|".join(KINDS.values())
 
@@ -178,13 +183,42 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = checked.select("kind", "canonical", (attempt + F.col("again").cast("int")).alias("attempt"))
 
 
+def _replace_mentions(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace untitled mentions of a text's own ``names`` (``text_key``, ``kind``, ``value``, ``surrogate``).
+
+    Returns ``text_key``, ``between`` (the text around the entities, piece by piece)
+    and ``n_mentions`` for each distinct text with a titled name.  A word that is
+    both a given name and a surname in a text counts as the surname.
+    """
+    known = names.groupBy("text_key", F.lower("value").alias("name")).agg(F.max(F.struct("kind", "surrogate"))["surrogate"].alias("surrogate"))
+    texts = docs.where(F.col("text").rlike(KINDS["name"])).select(F.xxhash64("text").alias("text_key"), "text").dropDuplicates(["text_key"])
+    gaps = texts.select("text_key", F.posexplode(F.split("text", _ANY, -1)).alias("gap", "between"))
+    split = gaps.select(
+        "text_key", "gap", F.split("between", _MENTION, -1).alias("lead"), F.regexp_extract_all("between", F.lit(_MENTION), F.lit(0)).alias("word")
+    )
+    words = split.select("text_key", "gap", F.posexplode(F.arrays_zip("lead", "word")).alias("place", "pair")).select(
+        "text_key", "gap", "place", "pair.*", F.lower("pair.word").alias("name")
+    )
+    written = F.coalesce(_in_format(F.lit("surname"), F.col("word"), F.col("surrogate")), "word", F.lit(""))
+    pieces = F.array_sort(F.collect_list(F.struct("place", F.concat("lead", written).alias("written"))))
+    filled = (
+        words.join(known, ["text_key", "name"], "left")
+        .groupBy("text_key", "gap")
+        .agg(F.array_join(pieces["written"], "").alias("between"), F.count("surrogate").alias("mentions"))
+    )
+    return filled.groupBy("text_key").agg(
+        F.array_sort(F.collect_list(F.struct("gap", "between")))["between"].alias("between"), F.sum("mentions").alias("n_mentions")
+    )
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace the entities of ``KINDS`` in all texts by surrogates.
 
     The same entity gets the same surrogate wherever and however it is written, and
     different ones get different ones; another ``key`` gives other surrogates.
     Separators, capitals, the script and, after a title, the gender of a name are
-    kept; card numbers stay valid; e-mail addresses go to a reserved domain.
+    kept; card numbers stay valid; e-mail addresses go to a reserved domain.  A name is
+    found after a title, and then wherever the same text repeats a part of it.
     Returns ``doc`` (the input row with its new ``text``) and ``n_replaced``.  Null
     texts stay null, texts without entities as they are.
 
@@ -199,21 +233,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     values = stored(values, "entity-values")
     written = F.concat("lead", _in_format(F.col("kind"), F.col("value"), F.col("surrogate")))
     forms = stored(values.join(assign_surrogates(values, key), ["kind", "canonical"]).drop("canonical"), "surrogate-forms")
+    named = entities.where(F.col("kind").isin("given", "given_male", "given_female", "surname")).join(forms, ["kind", "value"])
     replaced = (
         entities.join(forms, ["kind", "value"])
         .groupBy("text_key")
         .agg(F.array_sort(F.collect_list(F.struct("at", "part", written.alias("written")))).alias("parts"))
     )
-    replaced = stored(replaced, "replacements")
+    replaced = stored(replaced.join(_replace_mentions(docs, named), "text_key", "left"), "replacements")
 
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("row_key"))
     joined = rows.join(replaced.hint("merge"), rows.row_key == replaced.text_key, "left").withColumn(
-        "gaps", F.when(F.col("parts").isNotNull(), F.split(F.col("doc.text"), _ANY, -1))
+        "gaps", F.when(F.col("parts").isNotNull(), F.coalesce("between", F.split(F.col("doc.text"), _ANY, -1)))
     )
     # Each entity's first part follows the text before it.
     filled = F.transform("parts", lambda p: F.concat(F.when(p["part"] == 0, F.get("gaps", p["at"])).otherwise(""), p["written"]))
     text = F.when(F.col("parts").isNull(), F.col("doc.text")).otherwise(
         F.concat(F.array_join(filled, ""), F.element_at("gaps", -1))
     )
-    count = F.size(F.filter(F.coalesce("parts", F.array()), lambda p: p["part"] == 0))
+    count = F.size(F.filter(F.coalesce("parts", F.array()), lambda p: p["part"] == 0)) + F.coalesce("n_mentions", F.lit(0))
     return joined.select(F.col("doc").withField("text", text).alias("doc"), count.cast("long").alias("n_replaced"))
