@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentwise.llm.alignment import align_tokens, with_link_counts
 from rentwise.llm.line_dedup import drop_repeated_lines
 from rentwise.llm.lm_scoring import fit_language_model, score_texts
 from rentwise.llm.ngram_ratio import fit_ratios, judge_quality
@@ -22,11 +23,14 @@ from rentwise.llm.simhash import near_duplicates
 from rentwise.llm.storage import new_path
 from rentwise.llm.surrogates import replace_personal_data
 from rentwise.llm.textstats import COUNTS
+from rentwise.llm.url_rules import judge_urls
 from rentwise.llm.warc import read_archives, with_originals, write_archives
 
 SHARDS = 8
 CAPACITY = 4096
 END_ID = 1
+#: Hosts and paths of pages to take or to leave.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 #: Secret of the surrogates; set ``rentwise.surrogates.key`` to a key of your own.
 SURROGATE_KEY_CONF = "rentwise.surrogates.key"
 
@@ -153,3 +157,20 @@ def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("unigram_score").alias("base_score"),
         "score",
     )
+
+
+def judge_page_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which of ``URL_RULES``; others are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(read(spark, source_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def align_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies of ``TOKENIZER_DIR`` line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as tokenizer, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        aligned = align_tokens(read(spark, source_dir, "documents"), tokenizer.read(), model.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counted = with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "pairs", "uses"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -4,6 +4,7 @@ Each takes (doc_id, text) pairs and returns a list of result rows.
 """
 
 import hashlib
+import itertools
 import re
 from collections import Counter, defaultdict
 
@@ -123,3 +124,73 @@ def unigram_scores(docs, is_training):
         )
         for doc_id, text in docs
     ]
+
+
+def judge_urls(urls, rules, default="allow"):
+    out = []
+    for url in urls:
+        rest = (url or "").partition("://")[2]
+        address = re.split("[?#]", rest, maxsplit=1)[0]
+        host, slash, path = address.partition("/")
+        host, path = host.translate(LOWER), slash + path
+        fits = [
+            (len(h) + len(p), len(h), verdict, h + p)
+            for h, p, verdict in rules
+            if h and None not in (h, p, verdict) and f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
+        _, _, verdict, rule = max(fits, default=(0, 0, default, None))
+        out.append((url, host, path, rule, verdict))
+    return out
+
+
+def is_near(a, b):
+    """One inserted, deleted or replaced character apart."""
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+
+def group_variants(counts):
+    near = {w: [v for v in counts if is_near(w, v)] for w in counts}
+    form = {}
+    for word, others in near.items():
+        best = min(others, key=lambda v: (-counts[v], v), default=None)
+        form[word] = best if best and counts[best] >= 2 * counts[word] else None
+    out = []
+    for word in counts:
+        root = word
+        while form[root]:
+            root = form[root]
+        out.append((word, form[word], root, counts[word], len(near[word]), counts.get(form[word])))
+    return out
+
+
+def align_tokens(texts, a, b, a_bytes, b_bytes):
+    """Per text: numbers of tokens, groups and links, best links, summed counts and the groups as text."""
+    found = []
+    for text in texts:
+        whole = f" {text}".encode()
+        a_ids = a.encode(f" {text}", add_special_tokens=False).ids if text else []
+        b_ids = b.encode(text) if text else []
+        parts = [[a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]]
+        if not text or any(b"".join(p) != whole for p in parts):
+            found.append((0, 0, [], []))
+            continue
+        ends = [list(itertools.accumulate(map(len, p))) for p in parts]
+        links = [(i, j) for i, j in zip(a_ids, ends[0])]
+        links = [(i, b_ids[ends[1].index(end)]) for i, end in links if end in ends[1]]
+        common = [0, *sorted(set(ends[0]) & set(ends[1]))]
+        groups = [
+            "|".join(",".join(str(i) for i, e in zip(ids, es) if low < e <= high) for ids, es in zip((a_ids, b_ids), ends))
+            for low, high in zip(common, common[1:])
+        ]
+        found.append((len(a_ids), len(b_ids), groups, links))
+    counts = Counter(link for *_, links in found for link in links)
+    highest = defaultdict(int)
+    for (_, b_id), n in counts.items():
+        highest[b_id] = max(highest[b_id], n)
+    return [
+        (n_a, n_b, len(groups), len(links), sum(counts[x] == highest[x[1]] for x in links), sum(counts[x] for x in links), ";".join(groups))
+        for n_a, n_b, groups, links in found
+    ]
