@@ -56,16 +56,19 @@ def _candidates(index: DataFrame, items: DataFrame, slack: int) -> DataFrame:
     """Where items may lie in texts: ``text_key``, ``item_id`` and ``shift`` (the place of the item's word 0).
 
     Only the lists of each window's two rarest words are read.  Offset by the word's
-    place in the item, both name the same shift where the window occurs, give or
-    take ``slack`` words; other shifts are dropped.
+    place in the item, both name the same shift where the window occurs exactly; other
+    shifts are dropped.  With ``slack``, each word may be that far from its place, so
+    the two shifts differ by up to twice as much, and the window may begin up to
+    ``slack`` words before or after either.
     """
+    reach = 2 * slack
     leading = F.array_distinct(F.flatten(F.transform("leads", lambda p: F.array(p["first"], p["second"]))))
     places = items.select("item_id", "words", F.explode(leading).alias("place"))
     # Stored, so that the planner sees how little it is beside the postings.
     lists = stored(places.select("item_id", "place", F.get("words", F.col("place")).alias("term")), "leading-terms")
     found = index.join(lists, "term").select("text_key", "item_id", "place", (F.col("at") - F.col("place")).alias("shift"))
-    # Shifts up to ``slack`` apart share a cell of that width or the next one's overlap with it.
-    cell = F.floor(F.col("shift") / (slack + 1))
+    # Shifts up to ``reach`` apart share a cell of that width or the next one's overlap with it.
+    cell = F.floor(F.col("shift") / (reach + 1))
     cells = F.explode(F.array(cell, cell + 1)) if slack else cell
     grouped = (
         found.withColumn("cell", cells)
@@ -77,13 +80,15 @@ def _candidates(index: DataFrame, items: DataFrame, slack: int) -> DataFrame:
     def is_led(hit: Column) -> Column:
         def has_second(lead: Column) -> Column:
             return (lead["first"] == hit["place"]) & F.exists(
-                "hits", lambda h: (h["place"] == lead["second"]) & (F.abs(h["shift"] - hit["shift"]) <= slack)
+                "hits", lambda h: (h["place"] == lead["second"]) & (F.abs(h["shift"] - hit["shift"]) <= reach)
             )
 
         return F.exists("leads", has_second)
 
-    shifts = F.explode(F.array_distinct(F.transform(F.filter("hits", is_led), lambda h: h["shift"])))
-    return grouped.select("text_key", "item_id", shifts.alias("shift")).distinct()
+    shifts = F.transform(F.filter("hits", is_led), lambda h: h["shift"])
+    if slack:
+        shifts = F.flatten(F.transform(shifts, lambda shift: F.sequence(shift - slack, shift + slack)))
+    return grouped.select("text_key", "item_id", F.explode(F.array_distinct(shifts)).alias("shift")).distinct()
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
@@ -94,7 +99,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack
     ``n_words`` and ``matches``, an array of (``item_id``, ``item_at``, ``doc_at``,
     ``length``, ``exact``).  An exact match has the same words in the same order.
     With ``slack``, windows also match in proximity: each word lies within ``slack``
-    words of its place, ``doc_at`` being where the window would begin.  Null texts
+    words of its place, ``doc_at`` being where the window would begin; a window may so
+    match from several neighbouring places.  Null texts
     have no words and no matches; items with a null id are searched like others.
 
     The index gives the places that hold a window's two rarest words; these few are

@@ -29,6 +29,9 @@ KINDS = {
     "name": rf"\b{_TITLE}{_NAME}(?: {_NAME}){{0,2}}",
 }
 _ANY = "|".join(KINDS.values())
+NAME_KINDS = ("given", "given_male", "given_female", "surname")
+#: Draws after which a surrogate of fixed length may grow, as its kind is running out of free ones.
+FIXED_ATTEMPTS = 20
 
 #: Syllables of made-up names, and their endings by part and gender.
 _SYLLABLES = {
@@ -41,6 +44,11 @@ _ENDINGS = {
 }
 
 
+def _text_key() -> Column:
+    """128 bits, so that no two texts of a corpus share them."""
+    return F.unhex(F.md5("text"))
+
+
 def _pieces(match: Column) -> Column:
     """The entities in a match: the text before each (``lead``), its ``kind`` and ``value``."""
 
@@ -105,8 +113,22 @@ def _luhn_digit(body: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def _iban_digits(country: Column, account: Column) -> Column:
+    """The two check digits that make an account number valid."""
+
+    def add(rest: Column, char: Column) -> Column:
+        return F.when(char.rlike("[0-9]"), rest * 10 + F.ascii(char) - 48).otherwise(rest * 100 + F.ascii(char) - 55) % 97
+
+    rest = F.aggregate(_chars(F.concat(account, country, F.lit("00"))), F.lit(0), add)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
 def _draw(key: str, kind: Column, canonical: Column, attempt: Column) -> Column:
-    """The surrogate of a canonical entity; another one for each attempt."""
+    """The surrogate of a canonical entity; another one for each attempt.
+
+    Names and addresses grow with each attempt.  Other kinds keep their length as long
+    as it leaves room: from attempt ``FIXED_ATTEMPTS`` on they grow too.
+    """
 
     def stream(of: Column, draw: Column) -> Column:
         return F.concat(*[F.sha2(F.concat_ws("|", F.lit(key), kind, of, draw, F.lit(i)), 256) for i in range(4)])
@@ -115,9 +137,9 @@ def _draw(key: str, kind: Column, canonical: Column, attempt: Column) -> Column:
     numbers = [F.conv(F.substring(own, 4 * i + 1, 4), 16, 10).cast("int") for i in range(4)]
     swapped = _swap(canonical, own)
     domain = F.regexp_extract(canonical, r"@([^.]+)", 1)
-    email = F.concat(
-        _swap(F.regexp_extract(canonical, "^([^@]+)@", 1), own), F.lit("@"), _swap(domain, stream(F.regexp_extract(canonical, "@(.+)$", 1), F.lit("domain"))), F.lit(".example")
-    )
+    host = _swap(domain, stream(F.regexp_extract(canonical, "@(.+)$", 1), F.lit("domain")))
+    email = F.concat(_swap(F.regexp_extract(canonical, "^([^@]+)@", 1), own), F.substring(own, F.lit(1), attempt), F.lit("@"), host, F.lit(".example"))
+    account = F.substring(swapped, F.lit(5), F.char_length(canonical))
     card = F.concat(F.substring(canonical, 1, 1), F.substring(swapped, F.lit(2), F.char_length(canonical) - 2))
     script = F.when(canonical.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
@@ -130,17 +152,19 @@ def _draw(key: str, kind: Column, canonical: Column, attempt: Column) -> Column:
         )
         return F.concat(F.array_join(drawn, ""), ending)
 
-    return (
+    drawn = (
         F.when(kind == "email", email)
         .when(kind == "ip", F.concat_ws(".", numbers[0] % 223 + 1, *(n % 256 for n in numbers[1:])))
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
         .when(kind == "phone", F.concat(F.substring(canonical, 1, 1), F.substring(swapped, F.lit(2), F.char_length(canonical))))
         .when(kind == "access_key", F.concat(F.lit("AKIA"), F.substring(swapped, 5, 16)))
-        .when(kind == "iban", F.concat(F.substring(canonical, 1, 2), F.substring(swapped, F.lit(3), F.char_length(canonical))))
+        .when(kind == "iban", F.concat(F.substring(canonical, 1, 2), _iban_digits(F.substring(canonical, 1, 2), account), account))
         .when(kind.isin("secret", "tax_id"), swapped)
         .when(script == "cyrillic", name("cyrillic"))
         .otherwise(name("latin"))
     )
+    more = F.substring(own, F.lit(1), F.greatest(attempt - FIXED_ATTEMPTS + 1, F.lit(0)))
+    return F.when(kind.isin("email", *NAME_KINDS), drawn).otherwise(F.concat(drawn, more))
 
 
 def _in_format(kind: Column, value: Column, surrogate: Column) -> Column:
@@ -153,9 +177,14 @@ def _in_format(kind: Column, value: Column, surrogate: Column) -> Column:
             F.concat(state["out"], F.when(taken, F.substring(surrogate, used, F.lit(1))).otherwise(char)).alias("out"), used.alias("used")
         )
 
-    woven = F.aggregate(_chars(value), F.struct(F.lit("").alias("out"), F.lit(0).alias("used")), place, lambda s: s["out"])
+    woven = F.aggregate(
+        _chars(value),
+        F.struct(F.lit("").alias("out"), F.lit(0).alias("used")),
+        place,
+        lambda s: F.concat(s["out"], F.substring(surrogate, s["used"] + 1, F.char_length(surrogate))),
+    )
     written = F.when(kind.isin("card", "phone", "tax_id", "iban"), woven).otherwise(surrogate)
-    free_case = kind.isin("email", "given", "given_male", "given_female", "surname")
+    free_case = kind.isin("email", *NAME_KINDS)
     shouted = (value == F.upper(value)) & (F.char_length(value) > 1)
     return (
         F.when(free_case & shouted, F.upper(written)).when(free_case & (kind != "email"), F.initcap(written)).otherwise(written)
@@ -167,7 +196,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     A surrogate that two entities drew, or that is itself an entity of the corpus,
     is a collision: the entity that sorts first keeps a shared one, all others draw
-    again, until no collision is left.  Only distinct entities are compared.
+    again, until no collision is left.  Only distinct entities are compared.  Each draw
+    of names and addresses is longer than the last, and so are those of the other
+    kinds once they run out of free ones, so the draws end.
     """
     kind, canonical, attempt = F.col("kind"), F.col("canonical"), F.col("attempt")
     drawn = entities.select("kind", "canonical").distinct().withColumn("attempt", F.lit(0))
@@ -183,6 +214,25 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = checked.select("kind", "canonical", (attempt + F.col("again").cast("int")).alias("attempt"))
 
 
+def _with_gender(entities: DataFrame) -> DataFrame:
+    """Give names after a title without gender the gender that they have elsewhere.
+
+    It is that of a gendered title of the same name in the same text, or else in most
+    of the corpus, so that a person keeps one surrogate under all titles.
+    """
+    name = F.lower("value")
+    gendered = entities.where(F.col("kind").isin("given_male", "given_female"))
+    in_text = gendered.groupBy(F.col("text_key").alias("by_text"), name.alias("text_name")).agg(F.max("kind").alias("text_kind"))
+    uses = gendered.groupBy(name.alias("corpus_name"), "kind").agg(F.count("*").alias("uses"))
+    in_corpus = uses.groupBy("corpus_name").agg(F.max(F.struct("uses", "kind"))["kind"].alias("corpus_kind"))
+    neutral = entities.where("kind = 'given'")
+    found = neutral.join(in_text, (F.col("text_key") == F.col("by_text")) & (name == F.col("text_name")), "left").join(
+        in_corpus, name == F.col("corpus_name"), "left"
+    )
+    resolved = found.withColumn("kind", F.coalesce("text_kind", "corpus_kind", "kind")).select(entities.columns)
+    return entities.where("kind <> 'given'").unionByName(resolved)
+
+
 def _replace_mentions(docs: DataFrame, names: DataFrame) -> DataFrame:
     """Replace untitled mentions of a text's own ``names`` (``text_key``, ``kind``, ``value``, ``surrogate``).
 
@@ -191,7 +241,7 @@ def _replace_mentions(docs: DataFrame, names: DataFrame) -> DataFrame:
     both a given name and a surname in a text counts as the surname.
     """
     known = names.groupBy("text_key", F.lower("value").alias("name")).agg(F.max(F.struct("kind", "surrogate"))["surrogate"].alias("surrogate"))
-    texts = docs.where(F.col("text").rlike(KINDS["name"])).select(F.xxhash64("text").alias("text_key"), "text").dropDuplicates(["text_key"])
+    texts = docs.where(F.col("text").rlike(KINDS["name"])).select(_text_key().alias("text_key"), "text").dropDuplicates(["text_key"])
     gaps = texts.select("text_key", F.posexplode(F.split("text", _ANY, -1)).alias("gap", "between"))
     split = gaps.select(
         "text_key", "gap", F.split("between", _MENTION, -1).alias("lead"), F.regexp_extract_all("between", F.lit(_MENTION), F.lit(0)).alias("word")
@@ -218,22 +268,25 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     different ones get different ones; another ``key`` gives other surrogates.
     Separators, capitals, the script and, after a title, the gender of a name are
     kept; card numbers stay valid; e-mail addresses go to a reserved domain.  A name is
-    found after a title, and then wherever the same text repeats a part of it.
+    found after a title, and then wherever the same text repeats a part of it.  All
+    titles of a name lead to the same surrogate, unless they differ in gender.
     Returns ``doc`` (the input row with its new ``text``) and ``n_replaced``.  Null
-    texts stay null, texts without entities as they are.
+    texts stay null, texts without entities as they are.  Repeated rows each get the
+    same text, and very long texts are replaced as a whole.
 
     Entities are found once for each text and brought back by the text's hash, in
     one row for each distinct text.
     """
-    text_key = F.xxhash64("text").alias("text_key")
+    text_key = _text_key().alias("text_key")
     found = docs.select(text_key, F.posexplode(F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))).alias("at", "match"))
     parts = found.distinct().select("text_key", "at", F.posexplode(_pieces(F.col("match"))).alias("part", "piece"))
-    entities = stored(parts.select("text_key", "at", "part", "piece.*"), "entities")
+    entities = stored(parts.select("text_key", "at", "part", "piece.*"), "titled-entities")
+    entities = stored(_with_gender(entities), "entities")
     values = entities.select("kind", "value").distinct().withColumn("canonical", _canonical(F.col("kind"), F.col("value")))
     values = stored(values, "entity-values")
     written = F.concat("lead", _in_format(F.col("kind"), F.col("value"), F.col("surrogate")))
     forms = stored(values.join(assign_surrogates(values, key), ["kind", "canonical"]).drop("canonical"), "surrogate-forms")
-    named = entities.where(F.col("kind").isin("given", "given_male", "given_female", "surname")).join(forms, ["kind", "value"])
+    named = entities.where(F.col("kind").isin(*NAME_KINDS)).join(forms, ["kind", "value"])
     replaced = (
         entities.join(forms, ["kind", "value"])
         .groupBy("text_key")
@@ -241,7 +294,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
     replaced = stored(replaced.join(_replace_mentions(docs, named), "text_key", "left"), "replacements")
 
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("row_key"))
+    rows = docs.select(F.struct("*").alias("doc"), _text_key().alias("row_key"))
     joined = rows.join(replaced.hint("merge"), rows.row_key == replaced.text_key, "left").withColumn(
         "gaps", F.when(F.col("parts").isNotNull(), F.coalesce("between", F.split(F.col("doc.text"), _ANY, -1)))
     )

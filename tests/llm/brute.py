@@ -5,6 +5,7 @@ Each takes (doc_id, text) pairs and returns a list of result rows.
 
 import hashlib
 import itertools
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -33,6 +34,28 @@ def text_counts(text):
     return len(words), sum(map(len, words)), symbols, dup_lines, len(repeated)
 
 
+def quality_verdicts(docs, trusted):
+    """Whether the counts fail each text, and its mean ratio of hashed four-byte windows; a text ends with a line feed."""
+
+    def windows(text):
+        data = (text or "").encode() + b"\n"
+        return [int.from_bytes(data[i : i + 4], "little") * 2654435761 % 2**32 >> 16 for i in range(len(data) - 3)]
+
+    raw, target = Counter(range(1 << 16)), Counter(range(1 << 16))
+    for doc_id, text in docs:
+        raw.update(windows(text))
+        target.update(windows(text) if doc_id in trusted else [])
+    sizes = math.log(target.total() / raw.total())
+    out = []
+    for doc_id, text in docs:
+        n_words, *_, repeated = text_counts(text)
+        ratios = [math.log(target[w] / raw[w]) - sizes for w in windows(text)]
+        ratio = sum(ratios) / max(1, len(ratios))
+        failed = n_words < 50 or 100 * repeated > 50 * n_words
+        out.append((doc_id, failed, ratio))
+    return out
+
+
 def drop_lines(docs, min_chars=40, min_docs=5):
     def key(line):
         return line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
