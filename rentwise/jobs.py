@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise import DEFAULT_AS_OF, pipeline
@@ -20,7 +20,9 @@ from rentwise.plans import analytics, approx, history, markov, marts, models, mo
 from rentwise.session import warehouse_dir
 from rentwise.sources.tables import REVENUE, REVENUE_HISTORY, SCHEMAS, SourceTables, table_path
 from rentwise.sources.warehouse import Warehouse
+from rentwise.streaming import bursts
 from rentwise.streaming import jobs as streams
+from rentwise.streaming import revenue as revenue_stream
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
@@ -28,10 +30,10 @@ def fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, f"{warehouse_dir(spark)}/wh-{uuid.uuid4().hex}")
 
 
-def revenue_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The revenue fact computed from the staged tables (not stored)."""
+def revenue_fact(spark: SparkSession, source_dir: str, where: Column | None = None) -> DataFrame:
+    """The revenue fact computed from the staged tables (not stored), or its rows of some orders."""
     src = SourceTables(spark, source_dir)
-    return revenue.revenue_fact(src.staged_orders, src.staged_lines)
+    return revenue.revenue_fact(src.staged_orders, src.staged_lines, where=where)
 
 
 def analysis_fact(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,7 +55,7 @@ def refresh_revenue(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
 def active_revenue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Pending rows of the 21-day hot window plus accepted rows of history (all finalised rows)."""
-    return revenue.active_revenue_from_fact(revenue_fact(spark, source_dir), as_of)
+    return revenue.valid_rows(revenue_fact(spark, source_dir, where=revenue.is_active(as_of)))
 
 
 def mart_category_share(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -174,9 +176,11 @@ def sync_status(
     staged = _state(wh, base, "staged_orders", source_dir)
     checked = staged.where(F.col("order_date") >= F.date_sub(date_lit(as_of), days))
     _report("status sync", staging.date_range_report(checked))
-    path = wh.write_snapshot(staging.sync_status(staged, src.rent_orders, as_of, days), "staged_orders")
-    wh.publish(base, {"staged_orders": [path]})
-    return wh.read_parts([path], SCHEMAS["staged_orders"])
+    parts = pipeline.update_staged_orders(
+        wh, _parts(wh, base, "staged_orders", source_dir), checked, lambda old: staging.sync_status(old, src.rent_orders, as_of, days)
+    )
+    wh.publish(base, {"staged_orders": parts})
+    return wh.read_parts(parts, SCHEMAS["staged_orders"])
 
 
 def resolve_pending(
@@ -223,6 +227,12 @@ def time_to_decision(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.time_to_decision(src.rent_orders, src.status_decisions)
 
 
+def decision_wait_survival(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each month's orders still undecided after so many hours, undecided orders included."""
+    src = SourceTables(spark, source_dir)
+    return staging.decision_survival(src.rent_orders, src.status_decisions, as_of)
+
+
 def number_new_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unstaged order lines numbered gap-free after the highest staged line id."""
     src = SourceTables(spark, source_dir)
@@ -256,7 +266,7 @@ def load_hot_window(
     """Replace the hot table with valid fact rows of the last ``days`` days; quarantine held-back rows."""
     wh = warehouse or fresh_warehouse(spark)
     base = wh.manifest()
-    recent = revenue_fact(spark, source_dir).where(F.col("order_date") > F.date_sub(date_lit(as_of), days))
+    recent = revenue_fact(spark, source_dir, where=F.col("order_date") > F.date_sub(date_lit(as_of), days))
     hot = wh.write_snapshot(revenue.valid_rows(recent), "revenue_hot")
     held = wh.write_snapshot(revenue.held_back_rows(recent), "quarantine_revenue")
     wh.publish(base, {"revenue_hot": [hot], "quarantine_revenue": [held]})
@@ -278,19 +288,16 @@ def promote_finalised(
     """Append non-pending hot rows whose (order_id, item_id) is not yet in history."""
     wh = warehouse or fresh_warehouse(spark)
     base = wh.manifest()
-    fact = revenue_fact(spark, source_dir)
-    hot = revenue.hot_window(fact, as_of)
-    past = wh.table("revenue_history", REVENUE, base)
-    history_parts = base["tables"].get("revenue_history")
-    if past is None:
-        seed = revenue.finalised_rows(fact).where(
-            F.col("order_date") <= F.date_sub(date_lit(as_of), revenue.HOT_WINDOW_DAYS)
-        )
-        history_parts = [wh.write_snapshot(seed, "revenue_history", ["order_id", "item_id"])]
-        past = wh.read_parts(history_parts, REVENUE)
-    path = wh.write_snapshot(revenue.new_finalised(hot, past, as_of), "revenue_history", ["order_id", "item_id"])
-    wh.publish(base, {"revenue_history": history_parts + [path]})
-    return wh.read_parts([path], REVENUE)
+    is_old = F.col("order_date") <= F.date_sub(date_lit(as_of), revenue.HOT_WINDOW_DAYS)
+    parts = base["tables"].get("revenue_history")
+    if parts is None:
+        seed = revenue.finalised_rows(revenue_fact(spark, source_dir, where=is_old & (F.col("status") != "pending")))
+        parts = pipeline.write_history(wh, seed)
+    hot = revenue.valid_rows(revenue_fact(spark, source_dir, where=~is_old))
+    found = revenue.new_finalised(hot, wh.read_parts(parts, REVENUE), as_of)
+    new = wh.read_parts([wh.write_snapshot(found, "promoted_rows")], REVENUE)
+    wh.publish(base, {"revenue_history": pipeline.add_to_history(wh, parts, new)})
+    return new
 
 
 def load_costs(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -600,6 +607,25 @@ def stream_daily_channel_orders(spark: SparkSession, source_dir: str, warehouse:
     return streams.daily_channel_orders(wh)
 
 
+def stream_revenue_fact(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream orders, rental terms, lines and decisions into the revenue fact; return the fact."""
+    wh = warehouse or fresh_warehouse(spark)
+    paths = {name: streams.table_stream_path(source_dir, name) for name in revenue_stream.ORDER_KEYS}
+
+    def items() -> DataFrame:
+        return SourceTables(spark, source_dir).rental_items
+
+    revenue_stream.start_revenue_fact(spark, paths, items, wh).awaitTermination()
+    return revenue_stream.current_fact(wh)
+
+
+def order_bursts(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the orders table into the customers' bursts of orders less than an hour apart; return them."""
+    wh = warehouse or fresh_warehouse(spark)
+    bursts.start_order_bursts(spark, streams.table_stream_path(source_dir, "rent_orders"), wh).awaitTermination()
+    return bursts.order_bursts(wh)
+
+
 # -- approximate summaries and chain attribution -----------------------------
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,3 +32,15 @@ def number_rows(df: DataFrame, order_by: list[Column], id_col: str = "row_id") -
         .withColumn(id_col, F.col("_offset") + place + 1)
         .drop("_part", "_place", "_offset")
     )
+
+
+def running_totals(df: DataFrame, key: str, size: str) -> DataFrame:
+    """For each ``key`` (unique), the sum of ``size`` over all smaller keys, as ``before``."""
+    placed = stored(df.select(key, size).sort(key).withColumn("_place", F.monotonically_increasing_id()), "running-totals")
+    placed = placed.withColumn("_part", F.shiftright("_place", _PLACE_BITS))
+    in_part = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part").agg(F.sum(size).alias("_size"))
+    offsets = parts.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    before = F.col("_offset") + F.coalesce(F.sum(size).over(in_part), F.lit(0))
+    return placed.join(F.broadcast(offsets), "_part").select(key, before.alias("before"))

@@ -6,19 +6,20 @@ after the promo discount, and priority-tier first/last-touch attribution.
 
 Plan shape: order lines and orders are each shuffled once, by order id; the
 per-(order, item) price sum and the order join run on that partitioning.  The item
-key never drives a shuffle, so a best-selling item cannot skew it.  Only a fact
-with ``row_id`` is sorted and stored besides.
+key never drives a shuffle, so a best-selling item cannot skew it.  A ``row_id`` is
+the number of fact rows of all earlier orders plus the row's place in its order, so
+that only one number for each order is sorted and stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.attribution import first_source, last_source
 from rentwise.functions.dates import date_lit
 from rentwise.functions.money import MONEY, promo_discount
-from rentwise.operators.numbering import number_rows
+from rentwise.operators.numbering import running_totals
 
 FACT_COLUMNS = [
     "row_id", "order_id", "order_date", "status", "source_path", "user_id", "promocode", "item_id",
@@ -35,12 +36,15 @@ def revenue_fact(
     staged_lines: DataFrame,
     keep: tuple[str, ...] = (),
     row_ids: bool = True,
+    where: Column | None = None,
 ) -> DataFrame:
     """Revenue per staged order and item, with attribution and a gap-free row_id.
 
     ``keep`` names extra staged order columns (such as ``rent_days``) to carry
     after the fact columns, for analyses that need them without a second join.
     With ``row_ids=False`` there is no ``row_id`` column, and nothing is stored.
+    ``where``, a condition on staged orders, keeps only their rows; these have the
+    same ``row_id`` as in the whole fact.
     """
     lines = staged_lines.select("order_id", "item_id", "price_per_day", "country_id", "category_id").repartition("order_id")
     items = lines.groupBy("order_id", "item_id").agg(
@@ -48,7 +52,8 @@ def revenue_fact(
         F.min("country_id").alias("country_id"),
         F.min("category_id").alias("category_id"),
     )
-    orders = staged_orders.select(
+    wanted = staged_orders if where is None else staged_orders.where(where)
+    orders = wanted.select(
         *dict.fromkeys(["id", "order_date", "status", "source_path", "user_id", "promocode", "rent_days", *keep])
     ).repartition("id")
     joined = orders.join(items, orders["id"] == items["order_id"], "left").select(
@@ -65,8 +70,17 @@ def revenue_fact(
     )
     if not row_ids:
         return fact.select(*FACT_COLUMNS[1:], *keep)
-    numbered = number_rows(fact, [F.col("order_id").asc(), F.col("item_id").asc_nulls_last()])
-    return numbered.select(*FACT_COLUMNS, *keep)
+    before = running_totals(_order_sizes(staged_orders, staged_lines), "id", "rows")
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy(F.col("item_id").asc_nulls_last()))
+    numbered = fact.withColumn("_place", place).join(before, F.col("order_id") == F.col("id"))
+    return numbered.withColumn("row_id", F.col("before") + F.col("_place")).select(*FACT_COLUMNS, *keep)
+
+
+def _order_sizes(staged_orders: DataFrame, staged_lines: DataFrame) -> DataFrame:
+    """How many fact ``rows`` each staged order has: its distinct items, or one without any."""
+    items = staged_lines.groupBy("order_id").agg(F.countDistinct("item_id").alias("items"))
+    joined = staged_orders.select("id").join(items, F.col("id") == F.col("order_id"), "left")
+    return joined.select("id", F.coalesce("items", F.lit(1)).alias("rows"))
 
 
 def missing_required(fact: DataFrame) -> F.Column:
@@ -107,16 +121,19 @@ def active_revenue(hot: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def is_active(as_of: str, days: int = HOT_WINDOW_DAYS) -> Column:
+    """Whether an order's rows count as active: accepted, or pending inside the hot window."""
+    recent = F.col("order_date") > F.date_sub(date_lit(as_of), days)
+    return (F.col("status") == F.lit("accepted")) | ((F.col("status") == F.lit("pending")) & recent)
+
+
 def active_revenue_from_fact(fact: DataFrame, as_of: str, days: int = HOT_WINDOW_DAYS) -> DataFrame:
     """Active revenue when history holds every finalised row: one filter over the fact.
 
     Equivalent to ``active_revenue(hot_window(fact), finalised_rows(fact))``
     but reads the fact once.
     """
-    pending_recent = (F.col("status") == F.lit("pending")) & (
-        F.col("order_date") > F.date_sub(date_lit(as_of), days)
-    )
-    return valid_rows(fact.where(pending_recent | (F.col("status") == F.lit("accepted"))))
+    return valid_rows(fact.where(is_active(as_of, days)))
 
 
 def new_finalised(hot: DataFrame, history: DataFrame, as_of: str, days: int = HOT_WINDOW_DAYS) -> DataFrame:

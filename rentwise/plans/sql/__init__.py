@@ -16,7 +16,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 _SHARED = (
     "revenue_fact", "active_revenue", "finalised_revenue", "order_touches", "order_attribution", "hot_window",
-    "stage_orders_appended", "stage_lines_appended",
+    "stage_orders_appended", "stage_lines_appended", "merged_orders",
 )
 _RENAMED = re.compile(r"\{(\w+)\|([\w:,]+)\}")
 

@@ -61,17 +61,21 @@ def with_terms(orders: DataFrame, crm_rent: DataFrame) -> DataFrame:
 
 
 def line_candidates(order_lines: DataFrame, rental_items: DataFrame, staged_lines: DataFrame) -> DataFrame:
-    """Unstaged order lines with catalogue values at load time and the reasons to hold them back.
+    """Unstaged order lines with catalogue values at load time and the reasons to hold them back."""
+    return with_catalogue(order_lines.join(staged_lines.select("id"), "id", "left_anti"), rental_items)
+
+
+def with_catalogue(order_lines: DataFrame, rental_items: DataFrame) -> DataFrame:
+    """Order lines joined to their items, with the reasons to hold each back.
 
     The planner broadcasts the catalogue while it is small; beyond that,
     adaptive execution splits the lines of the best-selling item.
     """
-    unstaged = order_lines.join(staged_lines.select("id"), "id", "left_anti")
     catalogue = rental_items.select(
         F.col("id").alias("item_id"), "item_name", "country_id", "price_per_day", "total_price", "category_id",
         F.lit(True).alias("_known"),
     )
-    joined = unstaged.join(catalogue, "item_id", "left")
+    joined = order_lines.join(catalogue, "item_id", "left")
     return joined.select(
         *STAGED_LINE_COLUMNS,
         _reasons(
@@ -256,6 +260,30 @@ def time_to_decision(rent_orders: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def decision_survival(rent_orders: DataFrame, decisions: DataFrame, as_of: str) -> DataFrame:
+    """Per entry month, the share of orders that still wait for a decision after so many whole hours.
+
+    Orders undecided by the end of ``as_of`` count as waiting for as long as they have
+    been seen to, and then leave the count without a decision (Kaplan-Meier), so recent
+    months aren't biased towards quick decisions.  Orders decided before their entry are
+    left out.  Only counts for each month and hour are put in order, not the orders.
+    """
+    end = F.to_timestamp_ntz(F.date_add(date_lit(as_of), 1))
+    entered = rent_orders.where(F.col("created_at") < end).select(F.col("id").alias("order_id"), "created_at")
+    firsts = first_decisions(rent_orders, decisions).select("order_id", "decided_at")
+    seen = entered.join(firsts, "order_id", "left").where(F.col("decided_at").isNull() | (F.col("decided_at") >= F.col("created_at")))
+    is_decided = F.coalesce(F.col("decided_at") < end, F.lit(False))
+    hours = F.floor(_hours_between(F.col("created_at"), F.when(is_decided, F.col("decided_at")).otherwise(end)))
+    counts = seen.groupBy(F.date_format("created_at", "yyyy-MM").alias("month"), hours.alias("hours")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(is_decided).alias("decided")
+    )
+    by_hours = Window.partitionBy("month").orderBy("hours")
+    at_risk = F.sum("orders").over(by_hours.rowsBetween(0, Window.unboundedFollowing))
+    steps = counts.withColumn("at_risk", at_risk).where(F.col("decided") > 0)
+    share = F.product(1 - F.col("decided") / F.col("at_risk")).over(by_hours.rowsBetween(Window.unboundedPreceding, 0))
+    return steps.select("month", "hours", "at_risk", "decided", share.alias("waiting_share"))
+
+
 def number_new_lines(order_lines: DataFrame, staged_lines: DataFrame) -> DataFrame:
     """Unstaged lines numbered after the highest staged line id, in (order_id, item_id, id) order."""
     new = order_lines.join(staged_lines.select("id"), "id", "left_anti")

@@ -4,7 +4,9 @@ Parquet has no UPDATE or MERGE, and overwriting a path that the same plan
 reads destroys the input.  So every write goes to a fresh, uniquely named
 snapshot folder that is never rewritten, and a table is the list of snapshot
 folders named by the current *manifest*.  An append adds a folder to the
-list; a replace swaps the list for one folder.
+list; a replace swaps the list for one folder.  Tables that change in places are
+written by Spark in one folder for each month or block of ids, and an update
+replaces only the folders that its rows fall into.
 
 A manifest is one small JSON file written by the driver under
 ``manifests/``; the highest sequence number is current.  It is written to a
@@ -21,22 +23,15 @@ manifest already exists, but two that publish in the same instant are not.
 
 from __future__ import annotations
 
-import itertools
 import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-# Subfolders of a table's snapshots, by level, for parts folded from smaller ones.
-FOLDED = "folded-"
-
-
-def _level(part: str) -> int:
-    folder = part.rstrip("/").split("/")[-2]
-    return int(folder.removeprefix(FOLDED)) if folder.startswith(FOLDED) else 0
+# The column that names a table's partitions in their folders; it isn't part of the rows.
+PARTITION = "partition"
 
 
 class _FileSystem:
@@ -140,23 +135,35 @@ class Warehouse:
         out.write.mode("errorifexists").parquet(path)
         return path
 
-    def fold_parts(
-        self, parts: list[str], table: str, fan_in: int, sort_by: list[str] | None = None,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, schema: T.StructType | None = None,
+    def write_partitions(self, rows: DataFrame, table: str, by: Column, sort_by: list[str]) -> list[str]:
+        """Write ``rows`` to one new folder for each value of ``by``, sorted, and return the folders."""
+        path = self.new_snapshot_path(table)
+        ranged = rows.withColumn(PARTITION, by).repartitionByRange(PARTITION, *sort_by).sortWithinPartitions(PARTITION, *sort_by)
+        ranged.write.partitionBy(PARTITION).parquet(path)
+        return [f"{path}/{name}" for name in sorted(self.fs.list_names(path)) if name.startswith(f"{PARTITION}=")]
+
+    def update_partitions(
+        self, parts: list[str], touching: DataFrame, table: str, by: Column, sort_by: list[str],
+        update: Callable[[DataFrame], DataFrame], schema: T.StructType,
     ) -> list[str]:
-        """Fold ``fan_in`` parts of one level into one of the next, level by level.
+        """Rewrite the partitions that the rows ``touching`` fall into; all others keep their files.
 
-        A row is rewritten once a level, so appending stays cheap however large
-        the table grows, and reads open few parts.  ``merge`` reduces the rows.
+        ``by`` gives a row's partition, a month or a block of ids, and ``update`` makes
+        those partitions' new rows from their old ones.  A part that isn't partitioned
+        yet, such as a source table, is partitioned on the way.  Returns the table's new parts.
         """
-        for level in itertools.count():
-            same = [p for p in parts if _level(p) == level]
-            if len(same) < fan_in:
-                return parts
-            folded = self.write_snapshot(merge(self.read_parts(same, schema)), f"{table}/{FOLDED}{level + 1}", sort_by)
-            parts = [p for p in parts if p not in same] + [folded]
+        values = {f"{PARTITION}={row[0]}" for row in touching.select(by).distinct().collect()}
+        if not values:
+            return parts
+        names = {part: part.rstrip("/").rsplit("/", 1)[-1] for part in parts}
+        old = [part for part, name in names.items() if name in values or not name.startswith(f"{PARTITION}=")]
+        rows = update(self.read_parts(old, schema)).select(*schema.names)
+        written = self.write_partitions(rows, table, by, sort_by)
+        return [part for part in parts if part not in old] + written
 
     def read_parts(self, parts: list[str], schema: T.StructType | None = None) -> DataFrame:
+        if not parts and schema is not None:
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -166,10 +173,8 @@ class Warehouse:
         parts = (manifest or self.manifest())["tables"].get(name)
         if parts is None:
             return None
-        if not parts:
-            if schema is None:
-                raise ValueError(f"table {name} is empty and has no schema")
-            return self.spark.createDataFrame([], schema)
+        if not parts and schema is None:
+            raise ValueError(f"table {name} is empty and has no schema")
         return self.read_parts(parts, schema)
 
     # -- progress of multi-step jobs ------------------------------------

@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentwise.functions.attribution import last_source
+from rentwise.functions.dates import month_label
 from rentwise.plans import staging
 from rentwise.sources.tables import RENT_ORDERS, SCHEMAS, STATUS_DECISIONS
 from rentwise.sources.warehouse import Warehouse
-from rentwise.streaming.upsert import UpsertTable, batch_done, last_batch
-
-# Appended streams fold this many parts into one.
-COMPACT_AFTER_PARTS = 20
+from rentwise.streaming.upsert import UpsertTable, batch_done, id_block, last_batch
 
 
 def table_stream_path(source_dir: str, name: str) -> str:
@@ -51,9 +49,12 @@ def _stage(orders: DataFrame | None, crm_rent: DataFrame, wh: Warehouse, base: d
         return
     found = staging.with_terms(reduce(DataFrame.unionByName, inputs), crm_rent)
     candidates = wh.read_parts([wh.write_snapshot(found, "order_candidates")])
-    staged = wh.write_snapshot(staging.accepted_candidates(candidates, staging.STAGED_ORDER_COLUMNS), "staged_orders")
+    accepted = staging.accepted_candidates(candidates, staging.STAGED_ORDER_COLUMNS)
     held = wh.write_snapshot(candidates.where(F.size("reasons") > 0).select(*columns, "reasons"), "quarantine_orders")
-    parts = wh.fold_parts(base["tables"].get("staged_orders", []) + [staged], "staged_orders", COMPACT_AFTER_PARTS, ["id"])
+    parts = wh.update_partitions(
+        base["tables"].get("staged_orders", []), accepted, "staged_orders", month_label(F.col("order_date")), ["id"],
+        accepted.unionByName, SCHEMAS["staged_orders"],
+    )
     wh.publish(base, {"staged_orders": parts, "quarantine_orders": [held]}, run)
 
 
@@ -91,7 +92,7 @@ def _latest_decisions(rows: DataFrame) -> DataFrame:
 
 
 def current_status_table(wh: Warehouse) -> UpsertTable:
-    return UpsertTable(wh, "order_status", _latest_decisions)
+    return UpsertTable(wh, "order_status", _latest_decisions, id_block("order_id"), ["order_id"])
 
 
 def start_status_updates(
@@ -127,7 +128,7 @@ def _summed_orders(rows: DataFrame) -> DataFrame:
 
 
 def daily_channel_table(wh: Warehouse) -> UpsertTable:
-    return UpsertTable(wh, "daily_channel_users", _summed_orders)
+    return UpsertTable(wh, "daily_channel_users", _summed_orders, month_label(F.col("order_date")), ["order_date", "last_source", "user_id"])
 
 
 def start_daily_channel_orders(

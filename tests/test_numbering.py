@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rentwise.operators.numbering import number_rows
+from rentwise.operators.numbering import number_rows, running_totals
 
 
 def test_number_rows_equals_row_number(spark):
@@ -24,3 +24,15 @@ def test_number_rows_equals_row_number(spark):
 def test_empty_frame_numbers_nothing(spark):
     df = spark.createDataFrame([], "k long, j long")
     assert number_rows(df, [F.col("k")]).count() == 0
+
+
+def test_running_totals_equal_a_plain_sum(spark):
+    rng = random.Random(4)
+    # Made-up sizes, one of them far above the rest.
+    sizes = {rng.randrange(10**12): rng.randrange(5) for _ in range(2000)} | {5: 10**9}
+    expected, total = {}, 0
+    for key in sorted(sizes):
+        expected[key] = total
+        total += sizes[key]
+    got = running_totals(spark.createDataFrame(list(sizes.items()), "k long, size long").repartition(7), "k", "size")
+    assert {r.k: r.before for r in got.collect()} == expected

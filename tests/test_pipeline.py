@@ -60,10 +60,7 @@ def test_resume_equals_uninterrupted(spark, sf001, stop_after):
     resumed = _rows(jobs.resume_daily_run(spark, sf001, wh))
     assert_same_rows(resumed, expected)
     a, b = _state(whole), _state(wh)
-    for name in a:
-        if name == "revenue_fact" or name.startswith("revenue"):
-            continue
-        assert a[name] == b[name], name
+    assert a == b
 
 
 def test_replay_accumulates_history(spark, sf001):
@@ -75,16 +72,28 @@ def test_replay_accumulates_history(spark, sf001):
     assert history.where("status = 'pending'").count() == 0
 
 
-def test_compaction_keeps_rows(spark, sf001):
+def test_later_runs_keep_the_files_of_older_months(spark, sf001):
     wh = jobs.fresh_warehouse(spark)
     sources = pipeline.Sources.from_dir(spark, sf001)
     decisions = jobs.SourceTables(spark, sf001).status_decisions
-    for day in ("2025-06-28", "2025-06-29", "2025-06-30"):
-        pipeline.DailyRun(
-            spark, wh, pipeline.sources_as_of(sources, decisions, day), day, compact_after=2
-        ).run()
-    manifest = wh.manifest()
-    assert len(manifest["tables"]["revenue_history"]) <= 2
-    history = wh.read_parts(manifest["tables"]["revenue_history"])
-    keys = history.select("order_id", "item_id").collect()
+    parts = []
+    for day in ("2025-06-29", "2025-06-30"):
+        pipeline.DailyRun(spark, wh, pipeline.sources_as_of(sources, decisions, day), day).run()
+        parts.append({name: set(wh.manifest()["tables"][name]) for name in ("staged_orders", "revenue_history")})
+    for name in parts[0]:
+        rewritten = {part.rsplit("=")[-1] for part in parts[0][name] ^ parts[1][name]}
+        assert len(parts[1][name]) > 20 and rewritten <= {"2025-05", "2025-06"}, name
+        # One folder for each month.
+        assert len({part.rsplit("=")[-1] for part in parts[1][name]}) == len(parts[1][name])
+    keys = wh.table("revenue_history").select("order_id", "item_id").collect()
     assert len(keys) == len(set(keys))
+
+
+def test_status_sync_rewrites_recent_months_only(spark, sf001):
+    wh = jobs.fresh_warehouse(spark)
+    jobs.sync_status(spark, sf001, warehouse=wh)
+    before = set(wh.manifest()["tables"]["staged_orders"])
+    again = jobs.sync_status(spark, sf001, warehouse=wh)
+    after = set(wh.manifest()["tables"]["staged_orders"])
+    assert {part.rsplit("=")[-1] for part in after - before} == {"2025-06"}
+    assert_same_rows(again.collect(), duck(sf001).execute(load("synced_staged_orders")).fetchall())

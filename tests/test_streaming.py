@@ -12,7 +12,9 @@ import pytest
 from rentwise import jobs
 from rentwise.plans.sql import load
 from rentwise.sources.tables import CRM_RENT, RENT_ORDERS, SourceTables
+from rentwise.streaming import bursts
 from rentwise.streaming import jobs as streams
+from rentwise.streaming import revenue as revenue_stream
 
 from .compare import assert_same_rows
 from .conftest import duck
@@ -85,8 +87,7 @@ def test_daily_channel_stream_counts_late_rows(spark, request, folder_name):
     _compare(streams.daily_channel_orders(wh), source_dir, "daily_channel_orders")
 
 
-def test_stage_orders_stream_folds_parts(spark, sf001, monkeypatch):
-    monkeypatch.setattr(streams, "COMPACT_AFTER_PARTS", 2)
+def test_stage_orders_stream_keeps_one_folder_for_each_month(spark, sf001):
     landing, files = _land(sf001, "rent_orders", "id", pieces=5)
     wh = jobs.fresh_warehouse(spark)
 
@@ -95,7 +96,8 @@ def test_stage_orders_stream_folds_parts(spark, sf001, monkeypatch):
 
     _move_in(landing, files)
     streams.start_stage_orders(spark, landing, crm, wh, max_files=1).awaitTermination()
-    assert len(wh.manifest()["tables"]["staged_orders"]) <= 2
+    months = [part.rsplit("=")[-1] for part in wh.manifest()["tables"]["staged_orders"]]
+    assert len(months) == len(set(months)) > 12
     _compare(streams.staged_orders(wh), sf001, "streamed_staged_orders")
 
 
@@ -127,3 +129,44 @@ def test_orders_whose_terms_come_late_are_staged(spark):
     known.append(3)
     streams.retry_held_orders(terms(), wh)
     assert state() == ([1, 2, 3, 5], {4: ["no_crm_row"]})
+
+
+def test_revenue_stream_in_any_order_and_over_restarts(spark, sf001):
+    # Decisions and lines land first, orders last and newest first; blocks are small so that some stay untouched.
+    order = {"status_decisions": "decision_id", "order_lines": "id DESC", "crm_rent": "id", "rent_orders": "id DESC"}
+    landings = {table: _land(sf001, table, by, pieces=3) for table, by in order.items()}
+    paths = {table: folder for table, (folder, _) in landings.items()}
+    wh = jobs.fresh_warehouse(spark)
+
+    def items():
+        return SourceTables(spark, sf001).rental_items
+
+    def run():
+        revenue_stream.start_revenue_fact(spark, paths, items, wh, max_files=2, block_orders=300).awaitTermination()
+
+    for table in ("status_decisions", "order_lines"):
+        _move_in(*landings[table])
+    run()
+    assert revenue_stream.current_fact(wh).count() == 0
+    assert {tuple(r.reasons)[-1:] for r in wh.table("quarantine_revenue").collect()} <= {("no_order",), ("unknown_item",)}
+    _move_in(*landings["crm_rent"])
+    _move_in(paths["rent_orders"], landings["rent_orders"][1][:2])
+    run()
+    _move_in(paths["rent_orders"], landings["rent_orders"][1][2:])
+    run()
+    _compare(revenue_stream.current_fact(wh), sf001, "streamed_revenue_fact")
+
+
+def test_late_orders_join_bursts(spark):
+    # Made-up orders of two customers.
+    landing, wh = tempfile.mkdtemp(prefix="run-land-"), jobs.fresh_warehouse(spark)
+    day = dt.datetime(2025, 1, 31, 22)
+
+    def land(*orders):
+        rows = [(i, day.date(), "pending", user, None, minutes if minutes is None else day + dt.timedelta(minutes=minutes), None) for i, (user, minutes) in enumerate(orders)]
+        spark.createDataFrame(rows, RENT_ORDERS).coalesce(1).write.mode("append").parquet(landing)
+        bursts.start_order_bursts(spark, landing, wh).awaitTermination()
+        return sorted((r.user_id, (r.started_at - day).seconds // 60, (r.ended_at - day).seconds // 60, r.orders) for r in bursts.order_bursts(wh).collect())
+
+    assert land((1, 0), (1, 110), (1, 169), (2, 0), (2, 60), (None, 0), (None, 1), (3, None)) == [(1, 110, 169, 2)]
+    assert land((1, 55), (2, 60)) == [(1, 0, 169, 4), (2, 60, 60, 2)]
