@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from rentwise import DEFAULT_AS_OF, pipeline
 from rentwise.functions.dates import date_lit
-from rentwise.plans import analytics, approx, history, markov, marts, models, monitoring, quality, revenue, staging, views
+from rentwise.plans import (
+    analytics, approx, budget, history, markov, marts, models, monitoring, patterns, quality, revenue, staging, uplift, views,
+)
 from rentwise.session import warehouse_dir
 from rentwise.sources.tables import REVENUE, REVENUE_HISTORY, SCHEMAS, SourceTables, table_path
 from rentwise.sources.warehouse import Warehouse
@@ -697,3 +699,36 @@ def dq_status_drift(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
 def dq_entry_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per day of delay between order date and entry, with cumulative shares."""
     return quality.entry_lag(SourceTables(spark, source_dir).rent_orders)
+
+
+# -- budget, promotions and patterns -------------------------------------------
+
+def plan_ad_budget(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What each channel's ad spend earns over the following days, and next month's split of the budget."""
+    days = budget.daily_spend_and_revenue(analysis_fact(spark, source_dir), SourceTables(spark, source_dir).ad_costs, as_of)
+    return budget.plan_budget(days)
+
+
+def promo_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each promo code changes in acceptance and revenue against like orders without one, with intervals."""
+    return uplift.promo_uplift(uplift.order_outcomes(analysis_fact(spark, source_dir, keep=("rent_days",))))
+
+
+def _rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return patterns.rentals(src.staged_orders, src.staged_lines)
+
+
+def items_rented_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of items that the same customers rent, with how many do and how far that exceeds chance."""
+    return patterns.items_rented_together(_rentals(spark, source_dir))
+
+
+def frequent_touch_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sequences of touches that at least one order in a hundred contains, and how many of those were accepted."""
+    return patterns.frequent_touch_sequences(SourceTables(spark, source_dir).rent_orders)
+
+
+def recommend_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five items for each customer that are new to them."""
+    return patterns.recommend_items(_rentals(spark, source_dir))
