@@ -31,51 +31,58 @@ def missing_dates(rent_orders: DataFrame, after: str = MISSING_DATES_AFTER) -> D
     return calendar.join(present, "missing_date", "left_anti")
 
 
-def _duplicates(df: DataFrame, check: str, key: Column) -> DataFrame:
-    return (
-        df.groupBy(key.alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1)
-        .select(F.lit(check).alias("check"), F.lit("duplicate").alias("kind"), "key_value", F.col("rows").cast("long"))
-    )
-
-
-def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, check: str) -> DataFrame:
-    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    keys = parent.select(F.col(parent_key).alias("_v")).distinct()
-    return values.join(keys, "_v", "left_anti").select(
-        F.lit(check).alias("check"), F.lit("orphan").alias("kind"), F.col("_v").cast("string").alias("key_value"),
-        F.col("rows").cast("long"),
-    )
+#: For each kind of key the columns that hold it; the first is the parent's own key.
+KEY_COLUMNS = {
+    "order": ("rent_orders.id", "crm_rent.id", "order_lines.order_id", "status_decisions.order_id"),
+    "item": ("rental_items.id", "order_lines.item_id"),
+    "category": ("category.id", "rental_items.category_id"),
+    "country": ("country.id", "rental_items.country_id"),
+    "line": ("order_lines.id",),
+    "cost": ("ad_costs.cost_date,cost_source",),
+}
+#: Keys that may stand in one row of their table only.
+PRIMARY_KEYS = {columns[0] for columns in KEY_COLUMNS.values()} | {"crm_rent.id"}
+
+
+def _key_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """``key``, ``value`` and ``place`` (the column's place in ``KEY_COLUMNS``) of every key in every row; each table is read once."""
+    parts = []
+    for name, table in tables.items():
+        held = []
+        for key, columns in KEY_COLUMNS.items():
+            for place, column in enumerate(columns):
+                if column.startswith(f"{name}."):
+                    fields = [F.col(field).cast("string") for field in column.removeprefix(f"{name}.").split(",")]
+                    value = fields[0] if len(fields) == 1 else F.concat_ws("|", *fields)
+                    held.append(F.struct(F.lit(key).alias("key"), value.alias("value"), F.lit(place).alias("place")))
+        parts.append(table.select(F.inline(F.array(*held))))
+    return reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull())
 
 
 def key_violations(
     rent_orders: DataFrame, crm_rent: DataFrame, order_lines: DataFrame, rental_items: DataFrame,
     category: DataFrame, country: DataFrame, ad_costs: DataFrame, status_decisions: DataFrame,
 ) -> DataFrame:
-    """Duplicate primary keys and orphan foreign keys across the source tables."""
-    cost_key = F.concat_ws("|", F.date_format("cost_date", "yyyy-MM-dd"), F.col("cost_source"))
-    parts = [
-        _duplicates(rent_orders, "rent_orders.id", F.col("id").cast("string")),
-        _duplicates(crm_rent, "crm_rent.id", F.col("id").cast("string")),
-        _duplicates(order_lines, "order_lines.id", F.col("id").cast("string")),
-        _duplicates(rental_items, "rental_items.id", F.col("id").cast("string")),
-        _duplicates(category, "category.id", F.col("id").cast("string")),
-        _duplicates(country, "country.id", F.col("id").cast("string")),
-        _duplicates(ad_costs, "ad_costs.cost_date,cost_source", cost_key),
-        _orphans(order_lines, "order_id", rent_orders, "id", "order_lines.order_id"),
-        _orphans(crm_rent, "id", rent_orders, "id", "crm_rent.id"),
-        _orphans(status_decisions, "order_id", rent_orders, "id", "status_decisions.order_id"),
-        _orphans(order_lines, "item_id", rental_items, "id", "order_lines.item_id"),
-        _orphans(rental_items, "category_id", category, "id", "rental_items.category_id"),
-        _orphans(rental_items, "country_id", country, "id", "rental_items.country_id"),
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    """Duplicate primary keys and orphan foreign keys across the source tables.
+
+    All keys are counted in one grouping: for each value, how many rows of each column
+    hold it.  A value is an orphan where its parent's column has none.
+    """
+    tables = {
+        "rent_orders": rent_orders, "crm_rent": crm_rent, "order_lines": order_lines, "rental_items": rental_items,
+        "category": category, "country": country, "ad_costs": ad_costs, "status_decisions": status_decisions,
+    }
+    places = range(max(map(len, KEY_COLUMNS.values())))
+    counts = _key_values(tables).groupBy("key", "value").agg(*(F.count_if(F.col("place") == i).alias(f"rows_{i}") for i in places))
+    found = []
+    for key, columns in KEY_COLUMNS.items():
+        for place, column in enumerate(columns):
+            rows, is_key = F.col(f"rows_{place}"), F.col("key") == key
+            faults = {"duplicate": (rows > 1) & F.lit(column in PRIMARY_KEYS), "orphan": (rows > 0) & (F.col("rows_0") == 0)}
+            for kind, fault in faults.items():
+                found.append(F.when(is_key & fault, F.struct(F.lit(column).alias("check"), F.lit(kind).alias("kind"), rows.alias("rows"))))
+    faulty = counts.select("value", F.explode(F.array_compact(F.array(*found))).alias("fault"))
+    return faulty.select("fault.check", "fault.kind", F.col("value").alias("key_value"), "fault.rows")
 
 
 def column_checks(

@@ -124,7 +124,7 @@ def active_revenue(hot: DataFrame, history: DataFrame) -> DataFrame:
 def is_active(as_of: str, days: int = HOT_WINDOW_DAYS) -> Column:
     """Whether an order's rows count as active: accepted, or pending inside the hot window."""
     recent = F.col("order_date") > F.date_sub(date_lit(as_of), days)
-    return (F.col("status") == F.lit("accepted")) | ((F.col("status") == F.lit("pending")) & recent)
+    return ((F.col("status") == F.lit("pending")) & recent) | (F.col("status") == F.lit("accepted"))
 
 
 def active_revenue_from_fact(fact: DataFrame, as_of: str, days: int = HOT_WINDOW_DAYS) -> DataFrame:
