@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from rentwise.llm.storage import stored
 #: Id pairs whose corpus-wide counts every task holds in memory; the counts of rarer ones are joined.
 MOST_FREQUENT = 200_000
 #: Documents whose alignments are held at once.
-_DOCS_AT_ONCE = 500
+_DOCS_AT_ONCE = 200
 #: Neither tokenizer joins a space to what stands before it, unless that is white space too.  A text's last space isn't cut off.
 _CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, uses array<long>"
@@ -36,23 +36,13 @@ def byte_level_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-def align(a_ids: list[int], b_ids: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """Cut both id lists where their tokens end at the same byte.
-
-    ``a_bytes`` and ``b_bytes`` give each id's bytes; no token is empty.
-    """
-    a_ends, b_ends = (
-        {end: at for at, end in enumerate(accumulate(len(sizes[i]) for i in ids), 1)} for ids, sizes in ((a_ids, a_bytes), (b_ids, b_bytes))
-    )
-    groups, a_from, b_from = [], 0, 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        groups.append((a_ids[a_from : a_ends[end]], b_ids[b_from : b_ends[end]]))
-        a_from, b_from = a_ends[end], b_ends[end]
-    return groups
+#: How the byte-level tokenizer splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_Alignment = tuple[int, int, int, str, bytes]
 
 
 class Aligner:
-    """Aligns texts piece by piece and remembers frequent pieces.
+    """Aligns texts piece by piece and remembers the pieces.
 
     A text is cut before spaces that follow a word, where both tokenizers always
     begin a token, so each distinct piece is tokenised and aligned once.
@@ -63,53 +53,79 @@ class Aligner:
     LONGEST = 100
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(byte_tokenizer)
-        self.a.encode_special_tokens = True
-        letters = byte_level_letters()
-        added = self.a.get_added_tokens_decoder()
-        tokens = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_bytes = [t.encode() if i in added else bytes(map(letters.__getitem__, t)) for i, t in enumerate(tokens)]
+        from tiktoken import Encoding
+
+        letters, content = byte_level_letters(), json.loads(byte_tokenizer)
+        special = {token["id"] for token in content["added_tokens"]}
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if i not in special}
+        self.a = Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = {i: token for token, i in ranks.items()}
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
+        names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        self.b_bytes = {
+            i: bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
+        }
+        self.known: dict[str, _Alignment | None] = {}
+
+    def _align(self, pieces: list[str]) -> list[_Alignment | None]:
+        """For each piece its numbers of tokens and groups, the groups as text, and their links.
+
+        The pieces are aligned as one text; all but the last must end with a word.
+        None stands for a piece that a tokenizer changes.
+        """
+        whole = "".join(pieces)
+        a_ids = self.a.encode_ordinary(whole)
+        b_ids = [i for ids in self.b.encode([piece[1:] for piece in pieces], num_threads=1) for i in ids]
+        a_parts, b_parts = list(map(self.a_bytes.__getitem__, a_ids)), list(map(self.b_bytes.__getitem__, b_ids))
+        if not whole.encode() == b"".join(a_parts) == b"".join(b_parts):
+            half = len(pieces) // 2
+            return self._align(pieces[:half]) + self._align(pieces[half:]) if half else [None]
+        # From the byte where a token ends to the number of tokens up to there.
+        a_ends = dict(zip(accumulate(map(len, a_parts)), count(1)))
+        b_ends = dict(zip(accumulate(map(len, b_parts)), count(1)))
+        common = sorted(a_ends.keys() & b_ends.keys())
+        a_cuts, b_cuts = [0, *map(a_ends.__getitem__, common)], [0, *map(b_ends.__getitem__, common)]
+        a_names, b_names = list(map(str, a_ids)), list(map(str, b_ids))
+        groups = [
+            f"{','.join(a_names[a_from:a_to])}|{','.join(b_names[b_from:b_to])}"
+            for a_from, a_to, b_from, b_to in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
         ]
-        self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
-
-    def _aligned(self, piece: str) -> tuple[int, int, int, str, bytes] | None:
-        """Numbers of tokens and groups, the groups as text and their links; None if a tokenizer changes the text."""
-        a_ids, b_ids = self.a.encode(piece, add_special_tokens=False).ids, self.b.encode(piece[1:], num_threads=1)
-        content = piece.encode()
-        if content != b"".join(map(self.a_bytes.__getitem__, a_ids)) or content != b"".join(map(self.b_bytes.__getitem__, b_ids)):
-            return None
-        groups = align(a_ids, b_ids, self.a_bytes, self.b_bytes)
-        text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
         # In each group just the last tokens end together.
-        links = np.array([a[-1] << 32 | b[-1] for a, b in groups], np.int64)
-        return len(a_ids), len(b_ids), len(groups), text, links.tobytes()
-
-    def text(self, text: str | None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """``n_a``, ``n_b``, ``n_groups``, ``groups``, and the distinct links with their uses."""
+        links = (np.array(a_ids)[np.array(a_cuts[1:]) - 1] << 32 | np.array(b_ids)[np.array(b_cuts[1:]) - 1]).tobytes()
+        found, group_at = [], dict(zip(common, count(1)))
+        first = 0
+        for end in accumulate(len(piece.encode()) for piece in pieces):
+            last = group_at[end]
+            counts = a_cuts[last] - a_cuts[first], b_cuts[last] - b_cuts[first], last - first
+            found.append((*counts, ";".join(groups[first:last]), links[8 * first : 8 * last]))
+            first = last
+        return found
+
+    def texts(self, texts: list[str | None]) -> list[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
+        """For each text ``n_a``, ``n_b``, ``n_groups``, ``groups``, and the distinct links with their uses."""
+        cut = [_CUT.split(" " + text) if text else [] for text in texts]
+        fresh = set().union(*cut).difference(self.known)
+        if len(self.known) + len(fresh) > self.MOST:
+            self.known, fresh = {}, set().union(*cut)
+        odd = [piece for piece in fresh if piece[-1].isspace()]
+        plain = list(fresh.difference(odd))
+        self.known.update(zip(plain, self._align(plain) if plain else []))
+        self.known.update((piece, self._align([piece])[0]) for piece in odd)
         none = (0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64))
-        if not text:
-            return none
-        pieces = _CUT.split(" " + text)
-        if fresh := set(pieces).difference(self.known):
-            if len(self.known) + len(fresh) > self.MOST:
-                self.known, fresh = {}, set(pieces)
-            self.known.update((piece, self._aligned(piece)) for piece in fresh)
-        found = [self.known[piece] for piece in pieces]
+        rows = []
+        for pieces in cut:
+            found = [self.known[piece] for piece in pieces]
+            if not found or None in found:
+                rows.append(none)
+                continue
+            n_a, n_b, n_groups, groups, links = zip(*found)
+            pairs, uses = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+            rows.append((sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), pairs, uses))
         for piece in fresh:
             if len(piece) > self.LONGEST:
                 del self.known[piece]
-        if None in found:
-            return none
-        n_a, n_b, n_groups, groups, links = zip(*found, strict=True)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), *np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+        return rows
 
 
 @lru_cache(maxsize=1)
@@ -138,7 +154,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) -> Da
         for batch in batches:
             for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
                 doc_ids, texts = batch.slice(at, _DOCS_AT_ONCE).columns
-                *counts, pairs, uses = zip(*(aligner.text(text.as_py()) for text in texts), strict=True)
+                *counts, pairs, uses = zip(*aligner.texts(texts.to_pylist()), strict=True)
                 ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values))) for values in (pairs, uses)]
                 yield pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, counts), *lists], names)
