@@ -535,7 +535,8 @@ def trace_orders(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_O
 
 # -- the daily update ---------------------------------------------------------
 
-REPLAY_FIRST = "2025-06-24"
+# The default replay covers one whole hot window.
+REPLAY_FIRST = "2025-06-10"
 
 
 def daily_increment(
@@ -573,7 +574,9 @@ def replay_daily_runs(
     """Replay the daily update for each run date from ``first`` to ``last`` from an empty warehouse.
 
     Each run sees the orders entered by its date with the status the decision
-    feed gave them by then, so history accumulates orders as they finalise.
+    feed gave them by then, so history accumulates orders as they finalise.  An
+    order that is entered or decided only after it has left the hot window is never
+    promoted, so a longer replay can keep a few orders less than a later start does.
     Returns the revenue history after the last run.
     """
     wh = warehouse or fresh_warehouse(spark)
