@@ -222,24 +222,23 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
     ``pieces`` has a ``length`` of 1 to ``capacity``; all its columns are kept, and
     stored and shuffled once.  Only the number of pieces of each length (at most
     ``capacity`` rows) goes to the driver, where ``plan_bins`` matches lengths; the
-    plan, bounded in the same way, goes to the tasks.  Pieces are numbered within
+    plan, bounded in the same way, is broadcast.  Pieces are numbered within
     their length across partitions, so one plan covers the corpus whatever its
     size, and a common length is no burden to one task.
     """
     numbered = number_within(pieces, ["length"], order, "item")
     counts = {r["length"]: r["items"] for r in numbered.groupBy("length").agg(F.max("item") + 1).toDF("length", "items").collect()}
-    plan = np.array(sorted(plan_bins(counts, capacity)), np.int64).reshape(-1, 5)
-    begins = plan[:, 0] << 48 | plan[:, 1]
-    kept_names = pieces.columns
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, item = (batch.column(batch.schema.get_field_index(n)).to_numpy() for n in ("length", "item"))
-            row = plan[np.searchsorted(begins, length << 48 | item, side="right") - 1]
-            bins, place = np.divmod(item - row[:, 1], row[:, 3])
-            added = [pa.array(row[:, 2] + bins), pa.array(row[:, 4] + place * length)]
-            kept = [batch.column(batch.schema.get_field_index(n)) for n in kept_names]
-            yield pa.RecordBatch.from_arrays([*kept, *added], [*kept_names, "sequence_id", "offset"])
-
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(placed, schema)
+    fields = "length long, first_item long, first_bin long, per_bin long, start long"
+    rows = pieces.sparkSession.createDataFrame(plan_bins(counts, capacity), fields)
+    plan = rows.groupBy(F.col("length").alias("_length")).agg(
+        F.array_sort(F.collect_list(F.struct("first_item", "first_bin", "per_bin", "start"))).alias("_plan")
+    )
+    # The plan's last row that begins at or before the item holds for it.
+    row = F.element_at(F.filter("_plan", lambda r: r["first_item"] <= F.col("item")), -1)
+    placed = numbered.join(F.broadcast(plan), F.col("length") == F.col("_length")).withColumn("_row", row)
+    past = F.col("item") - F.col("_row.first_item")
+    return placed.select(
+        *pieces.columns,
+        (F.col("_row.first_bin") + F.floor(past / F.col("_row.per_bin"))).alias("sequence_id"),
+        (F.col("_row.start") + past % F.col("_row.per_bin") * F.col("length")).alias("offset"),
+    )
