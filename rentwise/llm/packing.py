@@ -239,6 +239,6 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
     past = F.col("item") - F.col("_row.first_item")
     return placed.select(
         *pieces.columns,
-        (F.col("_row.first_bin") + F.floor(past / F.col("_row.per_bin"))).alias("sequence_id"),
+        (F.col("_row.first_bin") + F.call_function("div", past, F.col("_row.per_bin"))).alias("sequence_id"),
         (F.col("_row.start") + past % F.col("_row.per_bin") * F.col("length")).alias("offset"),
     )
