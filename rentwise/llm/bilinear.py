@@ -1,4 +1,8 @@
-"""A log-bilinear neural language model, trained by noise-contrastive estimation."""
+"""A log-bilinear neural language model in two steps, trained by noise-contrastive estimation.
+
+The model first predicts a token's class and then the token within its class, so that
+normalised probabilities cost two short sums however many tokens it knows.
+"""
 
 from __future__ import annotations
 
@@ -9,130 +13,156 @@ import numpy as np
 #: Earlier tokens that predict the next one.
 CONTEXT = 4
 WIDTH = 16
-#: Noise tokens that every training batch is told apart from.
+#: Noise classes that every training batch is told apart from, and noise tokens for each token.
 NOISE = 32
-BATCH = 4096
+NOISE_TOKENS = 2
+BATCH = 1024
 #: Tokens scored at once, few enough for the scores to stay in a core's cache.
 SCORED = 512
 
 
-def contexts(classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The classes (16-bit) of the ``CONTEXT`` tokens before each token; class 0 stands before a text.
+def contexts(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The ``CONTEXT`` tokens before each token; token 0 stands before a text.
 
     ``begins`` has, for each token, the position of its text's first token.
     """
-    at = np.arange(len(classes))[:, None] - np.arange(1, CONTEXT + 1)
-    return np.where(at >= begins[:, None], classes[np.maximum(at, 0)], np.int16(0))
+    at = np.arange(len(tokens))[:, None] - np.arange(1, CONTEXT + 1)
+    return np.where(at >= begins[:, None], tokens[np.maximum(at, 0)], 0)
 
 
 @dataclass
 class LogBilinearModel:
-    """Scores for the next class: a weighted sum of context vectors times the class's own vector.
+    """Scores for the next class and token: a weighted sum of context vectors times a vector of their own.
 
-    ``before`` and ``after`` hold a vector for each class as context and as target,
-    ``gates`` the weights of each context position, ``bias`` a number for each class.
+    Tokens are numbered by class: class ``c`` holds those from ``first[c]`` to ``first[c + 1]``.
+    ``values`` has a row for each token as context, each token as target, each class
+    as target and each context position; a target's last number is its bias.
+    ``spread`` sums up each row's squared slopes, by which training slows down.
     """
 
-    before: np.ndarray
-    after: np.ndarray
-    gates: np.ndarray
-    bias: np.ndarray
+    first: np.ndarray
+    values: np.ndarray
+    spread: np.ndarray
 
     @classmethod
-    def start(cls, shares: np.ndarray) -> LogBilinearModel:
-        """Small random vectors; the biases alone give the classes' ``shares``."""
+    def start(cls, counts: np.ndarray, first: np.ndarray) -> LogBilinearModel:
+        """Small random vectors; the biases alone give the tokens' shares of ``counts``, all above 0."""
         random = np.random.default_rng(11)
-        vectors = random.normal(0, 0.1, (2, len(shares), WIDTH)).astype(np.float32)
-        gates = np.full((CONTEXT, WIDTH), 1 / CONTEXT, np.float32)
-        return cls(vectors[0], vectors[1], gates, np.log(shares).astype(np.float32))
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([part.ravel() for part in (self.before, self.after, self.gates, self.bias)])
-
-    def with_values(self, flat: np.ndarray) -> LogBilinearModel:
-        """A model of the same shape with the given parameters."""
-        parts, at = [], 0
-        for part in (self.before, self.after, self.gates, self.bias):
-            parts.append(flat[at : at + part.size].reshape(part.shape).astype(np.float32))
-            at += part.size
-        return LogBilinearModel(*parts)
-
-    def log_probabilities(self, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Natural log of each class's chance after its context, normalised over all classes."""
-        predicted = np.column_stack([self.predict(before), np.ones(len(classes), np.float32)])
-        after = np.column_stack([self.after, self.bias])
-        own = (predicted * after.take(classes, axis=0)).sum(axis=1, dtype=np.float64)
-        total = np.empty(len(classes), np.float32)
-        binary, ones = np.ascontiguousarray(after.T) / np.float32(np.log(2)), np.ones(len(after), np.float32)
-        for at in range(0, len(classes), SCORED):
-            scores = predicted[at : at + SCORED] @ binary
-            total[at : at + SCORED] = np.exp2(scores, out=scores) @ ones
-        return own - np.log(total, dtype=np.float64)
+        tokens, totals = len(counts), np.add.reduceat(counts, first[:-1])
+        values = random.normal(0, 0.1, (2 * tokens + len(totals) + CONTEXT, WIDTH + 1)).astype(np.float32)
+        values[tokens : 2 * tokens, WIDTH] = np.log(counts / np.repeat(totals, np.diff(first)))
+        values[2 * tokens : -CONTEXT, WIDTH] = np.log(totals / totals.sum())
+        values[-CONTEXT:] = 1 / CONTEXT
+        return cls(first, values, np.zeros(len(values), np.float32))
+
+    @property
+    def tokens(self) -> int:
+        return int(self.first[-1])
+
+    def classes(self) -> np.ndarray:
+        """Every token's class."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
     def predict(self, before: np.ndarray) -> np.ndarray:
-        """The predicted vector for each row of context classes."""
-        gated = self.gates[:, None] * self.before
-        predicted = gated[0].take(before[:, 0], axis=0)
+        """The predicted vector for each row of context tokens, with a 1 for the bias."""
+        predicted = self.values.take(before[:, 0], axis=0) * self.values[-CONTEXT]
         for position in range(1, CONTEXT):
-            predicted += gated[position].take(before[:, position], axis=0)
+            predicted += self.values.take(before[:, position], axis=0) * self.values[position - CONTEXT]
+        predicted[:, WIDTH] = 1
         return predicted
 
+    def log_probabilities(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Natural log of each token's chance after its context, normalised over all tokens."""
+        predicted, classes = self.predict(before), self.classes()[tokens]
+        total = _log_chances(predicted, self.values[2 * self.tokens : -CONTEXT], classes)
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(len(self.first)))
+        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.first) > 1)):
+            at = order[ends[c] : ends[c + 1]]
+            members = self.values[self.tokens + self.first[c] : self.tokens + self.first[c + 1]]
+            total[at] += _log_chances(predicted[at], members, tokens[at] - self.first[c])
+        return total
+
+
+def _log_chances(predicted: np.ndarray, targets: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Natural log of the chance of each row's ``own`` target among all ``targets``."""
+    scores = (predicted * targets.take(own, axis=0)).sum(axis=1, dtype=np.float64)
+    total = np.empty(len(own), np.float32)
+    binary, ones = np.ascontiguousarray(targets.T) / np.float32(np.log(2)), np.ones(len(targets), np.float32)
+    for at in range(0, len(own), SCORED):
+        block = predicted[at : at + SCORED] @ binary
+        total[at : at + SCORED] = np.exp2(block, out=block) @ ones
+    return scores - np.log(total, dtype=np.float64)
+
 
 class Trainer:
-    """Trains a model on batches of tokens with Adam steps.
+    """Trains a copy of a model on batches of tokens; only the rows that a batch uses change.
 
-    Noise is drawn evenly from all classes, in turn, so that a rare class meets as
-    much of it as a frequent one.
+    Noise classes are drawn evenly from all, in turn, so that a rare class meets as
+    much noise as a frequent one; noise tokens evenly from the token's own class.
+    ``uses`` counts how often the texts used each row.
     """
 
     def __init__(self, model: LogBilinearModel, rate: float) -> None:
-        self.model, self.rate, self.steps = model, rate, 0
+        self.model = LogBilinearModel(model.first, model.values.copy(), model.spread.copy())
+        self.rate, self.uses = rate, np.zeros(len(model.values), np.int64)
         self.random = np.random.default_rng(13)
         self.turn = np.zeros(0, np.int64)
-        self.values = model.flat()
-        self.slope = np.zeros_like(self.values)
-        self.spread = np.zeros_like(self.values)
+        self.classes, self.sizes = model.classes(), np.diff(model.first)
 
-    def train(self, classes: np.ndarray, before: np.ndarray) -> None:
+    def train(self, tokens: np.ndarray, before: np.ndarray) -> None:
         """One pass over the tokens, each told apart from noise."""
-        for at in range(0, len(classes), BATCH):
-            self._step(classes[at : at + BATCH], before[at : at + BATCH])
-
-    def _step(self, classes: np.ndarray, before: np.ndarray) -> None:
-        model, size, number = self.model, len(classes), len(self.model.bias)
+        for at in range(0, len(tokens), BATCH):
+            self._step(tokens[at : at + BATCH], before[at : at + BATCH])
+        known = self.model.tokens
+        for rows in (before.ravel(), known + tokens, 2 * known + self.classes[tokens]):
+            self.uses += np.bincount(rows, minlength=len(self.uses))
+        self.uses[-CONTEXT:] += len(tokens)
+
+    def _step(self, tokens: np.ndarray, before: np.ndarray) -> None:
+        values, known, number = self.model.values, self.model.tokens, len(self.sizes)
         if len(self.turn) < NOISE:
             self.turn = np.concatenate([self.turn, *(self.random.permutation(number) for _ in range(NOISE // number + 1))])
-        noise, self.turn = self.turn[:NOISE], self.turn[NOISE:]
+        noise, self.turn = 2 * known + self.turn[:NOISE], self.turn[NOISE:]
+        predicted, classes = self.model.predict(before), self.classes[tokens]
+
+        own = values.take(2 * known + classes, axis=0)
         offset = np.float32(np.log(NOISE / number))
-        predicted, own = model.predict(before), model.after.take(classes, axis=0)
-        true = (predicted * own).sum(axis=1) + model.bias[classes] - offset
-        false = predicted @ model.after[noise].T + (model.bias[noise] - offset)
-        pull = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        push = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-
-        wanted = pull[:, None] * own + push @ model.after[noise]
-        after = _sum_rows(classes, pull[:, None] * predicted, number)
-        np.add.at(after, noise, push.T @ predicted)
-        bias = np.bincount(classes, pull, number) + np.bincount(noise, push.sum(axis=0), number)
-        seen = np.stack([_sum_rows(before[:, position], wanted, number) for position in range(CONTEXT)])
-        context = (seen * model.gates[:, None]).sum(axis=0)
-        gates = (seen * model.before).sum(axis=1)
-        gradient = np.concatenate([context.ravel(), after.ravel(), gates.ravel(), bias]).astype(np.float32) / size
-
-        self.steps += 1
-        self.slope += 0.1 * (gradient - self.slope)
-        self.spread += 0.01 * (gradient**2 - self.spread)
-        slope = self.slope / (1 - 0.9**self.steps)
-        spread = self.spread / (1 - 0.99**self.steps)
-        self.values += self.rate * slope / (np.sqrt(spread) + 1e-5)
-        self.model = model.with_values(self.values)
-
-
-def _sum_rows(rows: np.ndarray, values: np.ndarray, number: int) -> np.ndarray:
-    """Sum ``values`` by their row numbers."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    out = np.zeros((number, values.shape[1]), np.float32)
-    out[rows[first]] = np.add.reduceat(values.take(order, axis=0), first, axis=0)
-    return out
+        pull = _missing((predicted * own).sum(axis=1) - offset)
+        push = _missing(offset - predicted @ values[noise].T)
+        wanted = pull[:, None] * own - push @ values[noise]
+        slopes = [(2 * known + classes, pull[:, None] * predicted), (noise, -push.T @ predicted)]
+
+        among = np.flatnonzero(self.sizes[classes] > 1)
+        if len(among):
+            sizes, context = self.sizes[classes[among]], predicted[among]
+            drawn = self.random.random((NOISE_TOKENS, len(among)), np.float32) * sizes
+            others = known + self.model.first[classes[among]] + np.minimum(drawn.astype(np.int64), sizes - 1)
+            offset = np.log(NOISE_TOKENS / sizes).astype(np.float32)
+            for rows, sign in ((known + tokens[among], 1), *((row, -1) for row in others)):
+                target = values.take(rows, axis=0)
+                pull = sign * _missing(sign * ((context * target).sum(axis=1) - offset))
+                wanted[among] += pull[:, None] * target
+                slopes.append((rows, pull[:, None] * context))
+
+        wanted[:, WIDTH] = 0
+        for position in range(CONTEXT):
+            gate = values[position - CONTEXT]
+            slopes.append((before[:, position], wanted * gate))
+            whole = (wanted * values.take(before[:, position], axis=0)).sum(axis=0, keepdims=True)
+            slopes.append((np.array([len(values) + position - CONTEXT]), whole))
+        self._climb(np.concatenate([rows for rows, _ in slopes]), np.concatenate([slope for _, slope in slopes]))
+
+    def _climb(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Add up the slopes of each row and step along them, ever more slowly."""
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        rows, slopes = rows[first], np.add.reduceat(slopes.take(order, axis=0), first, axis=0)
+        self.model.spread[rows] += (slopes**2).mean(axis=1)
+        self.model.values[rows] += self.rate * slopes / np.sqrt(self.model.spread[rows] + 1e-6)[:, None]
+
+
+def _missing(scores: np.ndarray) -> np.ndarray:
+    """How far the chance that follows from each score is from 1."""
+    return 1 / (1 + np.exp(np.clip(scores, -30, 30)))

@@ -1,9 +1,10 @@
 """Corpus-scale scoring of texts with a log-bilinear language model.
 
-The model predicts classes: the most frequent tokens each have their own, all
-others share one of 64 by their last two bytes.  Within a shared class a token's
-chance follows its count in the corpus, with one count more for every type and one
-for all unseen ones, so that the token probabilities sum to one.
+Every word that occurs often enough to learn from has vectors of its own, so the
+network's vocabulary grows with the corpus.  All other tokens share 64 entries by
+their last two bytes.  Within such an entry a token's chance follows its count in the
+corpus, with one count more for every type and one for all unseen ones, so that the
+token probabilities sum to one.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.bilinear import LogBilinearModel, Trainer, contexts
 from rentwise.llm.bytewords import Block, blocks
+from rentwise.llm.frequent import least_frequent
 from rentwise.llm.storage import stored
 
-OWN_CLASSES = 192
+#: Occurrences from which on a word has its own vectors.
+LEAST_OWN = 100
+#: Classes of the network's words; beyond its square, their number grows with the root of the vocabulary.
+CLASSES = 192
 ENDINGS = 64
 #: Token counts that every task holds in memory; rarer tokens are looked up by a join.
 MOST_FREQUENT = 500_000
@@ -32,24 +37,25 @@ _END = 1
 
 @dataclass
 class Vocabulary:
-    """The frequent tokens' hashes (ascending), counts and classes, and each shared class's total.
+    """The frequent tokens' hashes (ascending), counts and entries in the network, and each shared entry's total.
 
-    All tokens with ``least`` counts or more are frequent.
+    All tokens with ``least`` counts or more are frequent.  The first ``own`` entries
+    are single tokens, the end first; ``first`` has the start of each class of entries.
     """
 
     tokens: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    entries: np.ndarray
     shared_totals: np.ndarray
     least: float
+    own: int
+    first: np.ndarray
 
-    def shares(self) -> np.ndarray:
-        """Each class's share of the corpus, smoothed."""
-        own = np.ones(OWN_CLASSES)
-        mine = self.classes < OWN_CLASSES
-        own[self.classes[mine]] += self.counts[mine]
-        both = np.concatenate([own, self.shared_totals])
-        return both / both.sum()
+    def entry_counts(self) -> np.ndarray:
+        """Each entry's occurrences in the corpus, smoothed."""
+        own, mine = np.ones(self.own), self.entries < self.own
+        own[self.entries[mine]] += self.counts[mine]
+        return np.concatenate([own, self.shared_totals])
 
 
 @dataclass
@@ -87,11 +93,11 @@ def _tokens(block: Block) -> _Tokens:
 
 
 def _look_up(vocabulary: Vocabulary, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether each token is frequent, its count if so, and its class."""
+    """Whether each token is frequent, its count if so, and its entry."""
     at = np.minimum(np.searchsorted(vocabulary.tokens, tokens.hashes), len(vocabulary.tokens) - 1)
     frequent = vocabulary.tokens[at] == tokens.hashes
-    classes = np.where(frequent, vocabulary.classes[at], OWN_CLASSES + tokens.endings)
-    return frequent, np.where(frequent, vocabulary.counts[at], 0), classes.astype(np.int16)
+    entries = np.where(frequent, vocabulary.entries[at], vocabulary.own + tokens.endings)
+    return frequent, np.where(frequent, vocabulary.counts[at], 0), entries
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
@@ -107,76 +113,93 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return stored(parts.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("seen").alias("seen")), "token-counts")
 
 
-def _vocabulary(counts: DataFrame, most_frequent: int) -> Vocabulary:
-    """Tokens above a count that at most ``most_frequent`` reach, found from a histogram of counts."""
-    level = F.floor(8 * F.log2("seen"))
-    types, least = 0, float("inf")
-    histogram = counts.groupBy(level.alias("level")).agg(F.count("*").alias("types"), F.min("seen").alias("least"))
-    for row in histogram.orderBy(F.desc("level")).collect():
-        types += row["types"]
-        if types > most_frequent:
-            break
-        least = float(row["least"])
-    kept = counts.where(F.col("seen") >= F.lit(least)).toPandas().sort_values("token")
+def _vocabulary(counts: DataFrame, most_frequent: int, least_own: int) -> Vocabulary:
+    """The tokens that at most ``most_frequent`` reach by their counts, and the end."""
+    least = least_frequent(counts, "seen", most_frequent)
+    kept = counts.where((F.col("seen") >= F.lit(least)) | (F.col("token") == _END)).toPandas().sort_values("token")
     tokens, endings, seen = (kept[name].to_numpy(np.int64) for name in ("token", "ending", "seen"))
-    classes = OWN_CLASSES + endings
-    own = np.lexsort((tokens, -seen, tokens != _END))[:OWN_CLASSES]
-    classes[own] = np.arange(len(own))
+    if not len(tokens):
+        tokens, endings, seen = np.array([_END]), np.zeros(1, np.int64), np.zeros(1, np.int64)
+    order = np.lexsort((tokens, -seen, tokens != _END))
+    own = order[(seen[order] >= least_own) | (tokens[order] == _END)]
+    entries = endings + len(own)
+    entries[own] = np.arange(len(own))
     totals = np.ones(ENDINGS)
     for ending, total in counts.groupBy("ending").agg(F.sum(F.col("seen") + 1)).collect():
         totals[ending] += total
-    np.subtract.at(totals, endings[own], seen[own] + 1)
-    if not len(tokens):
-        tokens, seen, classes = np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, OWN_CLASSES)
-    return Vocabulary(tokens, seen, classes, totals, least)
+    np.subtract.at(totals, endings[own], np.where(seen[own] > 0, seen[own] + 1, 0))
+    return Vocabulary(tokens, seen, entries, totals, least, len(own), _class_starts(seen[own]))
+
+
+def _class_starts(seen: np.ndarray) -> np.ndarray:
+    """Cut words, most frequent first, into classes of even sums of the roots of their counts.
+
+    Frequent words so are nearly alone in their class.  The end and every shared entry are classes of their own.
+    """
+    classes = max(CLASSES, int(np.sqrt(len(seen))))
+    reached = np.cumsum(np.sqrt(seen[1:]))
+    part = np.floor((classes - 1) * reached / reached[-1]) if len(reached) else reached
+    starts = 1 + np.flatnonzero(np.diff(part, prepend=-1))
+    return np.concatenate([[0], starts, len(seen) + np.arange(ENDINGS + 1)])
 
 
 def _train(texts: DataFrame, start: LogBilinearModel, vocabulary: Vocabulary, rates: list[float]) -> LogBilinearModel:
-    """Each task trains on its own texts from the same start; the results are averaged by tokens.
+    """Each task trains on its own texts from the same start; each vector is averaged by its uses.
 
-    The averages are summed up by Spark, a row for each parameter, so that the
-    driver gets one model however many tasks there are.
+    A task returns only the vectors that its texts use, and Spark adds them up, so
+    the driver gets one model however many tasks there are.
     """
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, seen = Trainer(start, rates[0]), 0
+        trainer = Trainer(start, rates[0])
         for batch in batches:
             for trainer.rate in rates:
                 for block in blocks((t.as_py() for t in batch.column(0)), lower=True):
                     tokens = _tokens(block)
-                    classes = _look_up(vocabulary, tokens)[2]
-                    trainer.train(classes, contexts(classes, tokens.begins))
-                    seen += len(classes)
-        if seen:
-            values = np.append(trainer.values.astype(np.float64) * seen, seen)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
-
-    sums = texts.mapInArrow(trained, "at long, value double").groupBy("at").agg(F.sum("value").alias("value"))
-    values = sums.toPandas().sort_values("at")["value"].to_numpy()
-    return start.with_values(values[:-1] / values[-1]) if len(values) else start
+                    entries = _look_up(vocabulary, tokens)[2]
+                    trainer.train(entries, contexts(entries, tokens.begins))
+        used = np.flatnonzero(trainer.uses)
+        numbers = np.column_stack([trainer.model.values[used], trainer.model.spread[used]])
+        for at in range(0, len(used), 10_000):
+            rows = used[at : at + 10_000]
+            vectors = pa.FixedSizeListArray.from_arrays(pa.array(numbers[at : at + 10_000].ravel()), numbers.shape[1])
+            columns = [pa.array(rows), pa.array(trainer.uses[rows]), vectors.cast(pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["at", "uses", "vector"])
+
+    size = start.values.shape[1] + 1
+    means = [(F.sum(F.col("vector")[i] * F.col("uses")) / F.sum("uses")).cast("float").alias(f"v{i}") for i in range(size)]
+    averaged = texts.mapInArrow(trained, "at long, uses long, vector array<float>").groupBy("at").agg(*means).toPandas()
+    values, spread = start.values.copy(), start.spread.copy()
+    numbers = averaged.drop(columns="at").to_numpy(np.float32)
+    values[averaged["at"]], spread[averaged["at"]] = numbers[:, :-1], numbers[:, -1]
+    return LogBilinearModel(start.first, values, spread)
 
 
 def fit_language_model(
-    docs: DataFrame, most_frequent: int = MOST_FREQUENT, first_docs: int = FIRST_DOCS
+    docs: DataFrame, most_frequent: int = MOST_FREQUENT, first_docs: int = FIRST_DOCS, least_own: int = LEAST_OWN
 ) -> LanguageModel:
     """Count the tokens of all ``docs`` and train the network on all of them.
 
     A first pass over about ``first_docs`` random documents, in one task, gives a common start, from which
-    every partition trains on; ``_train`` averages the results.  Tokens are
-    words between ASCII blanks with A-Z lower-cased, and an end after each text;
-    null texts are empty.  Without any document all texts score 0.
+    every partition trains on; ``_train`` averages the results, so the network's scores
+    change slightly with the partitions.  Words with ``least_own`` occurrences have
+    their own vectors, as far as they are among the ``most_frequent`` that tasks hold in memory.
+
+    Tokens are words between ASCII blanks with A-Z lower-cased, and an end after each
+    text; null texts are empty, and repeated rows count each time.  Without any
+    document single counts give every text 0.
     """
     texts = docs.select("text")
     counts = _count_tokens(texts)
     ends = F.when(F.col("token") == _END, F.col("seen"))
     sums = [F.coalesce(F.sum(value), F.lit(0)) for value in (F.col("seen"), ends)]
     tokens, texts_seen, types = counts.agg(*sums, F.count("*")).first()
-    vocabulary = _vocabulary(counts, most_frequent)
-    network = LogBilinearModel.start(vocabulary.shares())
+    vocabulary = _vocabulary(counts, most_frequent, least_own)
+    network = LogBilinearModel.start(vocabulary.entry_counts(), vocabulary.first)
     if texts_seen:
         first = texts.sample(min(1.0, first_docs / texts_seen), seed=5).repartition(1)
-        network = _train(first, network, vocabulary, [0.02, 0.01, 0.005])
-        network = _train(texts, network, vocabulary, [0.003])
+        network = _train(first, network, vocabulary, [0.1, 0.1, 0.1])
+        network = _train(texts, network, vocabulary, [0.1])
     return LanguageModel(counts, tokens, types, vocabulary, network)
 
 
@@ -189,17 +212,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the others are joined with the table of counts and summed up for each row.
     """
     vocabulary, network = model.vocabulary, model.network
-    log_shared = np.log10(np.concatenate([np.ones(OWN_CLASSES), vocabulary.shared_totals]))
+    log_shared = np.log10(np.concatenate([np.ones(vocabulary.own), vocabulary.shared_totals]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for block in blocks((t.as_py() for t in batch.column(1)), lower=True):
                 tokens = _tokens(block)
-                frequent, seen, classes = _look_up(vocabulary, tokens)
+                frequent, seen, entries = _look_up(vocabulary, tokens)
                 counted = np.log10(seen + 1.0)
-                network_log = network.log_probabilities(classes, contexts(classes, tokens.begins)) / np.log(10)
-                network_log += np.where(classes < OWN_CLASSES, 0, counted - log_shared[classes])
+                network_log = network.log_probabilities(entries, contexts(entries, tokens.begins)) / np.log(10)
+                network_log += np.where(entries < vocabulary.own, 0, counted - log_shared[entries])
                 known = frequent & (seen > 0)
                 sums = [np.bincount(tokens.doc, v, block.texts) for v in (np.ones(len(known)), known, counted, network_log)]
                 rare = np.concatenate([[0], np.cumsum(np.bincount(tokens.doc[~known], minlength=block.texts))])
