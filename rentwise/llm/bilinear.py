@@ -15,7 +15,7 @@ CONTEXT = 4
 WIDTH = 16
 #: Noise classes that every training batch is told apart from, and noise tokens for each token.
 NOISE = 32
-NOISE_TOKENS = 2
+NOISE_TOKENS = 1
 BATCH = 1024
 #: Tokens scored at once, few enough for the scores to stay in a core's cache.
 SCORED = 512

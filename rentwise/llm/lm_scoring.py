@@ -32,6 +32,8 @@ ENDINGS = 64
 MOST_FREQUENT = 500_000
 #: Documents of the first, common training pass; all documents follow.
 FIRST_DOCS = 4_000
+#: Tokens that a training task takes at least, once every core has one.
+TASK_TOKENS = 50_000_000
 _END = 1
 
 
@@ -181,8 +183,9 @@ def fit_language_model(
     """Count the tokens of all ``docs`` and train the network on all of them.
 
     A first pass over about ``first_docs`` random documents, in one task, gives a common start, from which
-    every partition trains on; ``_train`` averages the results, so the network's scores
-    change slightly with the partitions.  Words with ``least_own`` occurrences have
+    all tasks train on; ``_train`` averages the results, so the network's scores change
+    slightly with the partitions.  Each task returns the vectors of its words, so there is
+    one for each core or ``TASK_TOKENS`` tokens, not for each small partition.  Words with ``least_own`` occurrences have
     their own vectors, as far as they are among the ``most_frequent`` that tasks hold in memory.
 
     Tokens are words between ASCII blanks with A-Z lower-cased, and an end after each
@@ -199,7 +202,8 @@ def fit_language_model(
     if texts_seen:
         first = texts.sample(min(1.0, first_docs / texts_seen), seed=5).repartition(1)
         network = _train(first, network, vocabulary, [0.1, 0.1, 0.1])
-        network = _train(texts, network, vocabulary, [0.1])
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // TASK_TOKENS)
+        network = _train(texts.coalesce(tasks), network, vocabulary, [0.1])
     return LanguageModel(counts, tokens, types, vocabulary, network)
 
 
