@@ -65,9 +65,13 @@ class LogBilinearModel:
 
     def predict(self, before: np.ndarray) -> np.ndarray:
         """The predicted vector for each row of context tokens, with a 1 for the bias."""
-        predicted = self.values.take(before[:, 0], axis=0) * self.values[-CONTEXT]
+        return self.combine([self.values.take(tokens, axis=0) for tokens in before.T])
+
+    def combine(self, vectors: list[np.ndarray]) -> np.ndarray:
+        """The predicted vectors from those of the tokens at each context position."""
+        predicted = vectors[0] * self.values[-CONTEXT]
         for position in range(1, CONTEXT):
-            predicted += self.values.take(before[:, position], axis=0) * self.values[position - CONTEXT]
+            predicted += vectors[position] * self.values[position - CONTEXT]
         predicted[:, WIDTH] = 1
         return predicted
 
@@ -124,7 +128,8 @@ class Trainer:
         if len(self.turn) < NOISE:
             self.turn = np.concatenate([self.turn, *(self.random.permutation(number) for _ in range(NOISE // number + 1))])
         noise, self.turn = 2 * known + self.turn[:NOISE], self.turn[NOISE:]
-        predicted, classes = self.model.predict(before), self.classes[tokens]
+        earlier = [values.take(at, axis=0) for at in before.T]
+        predicted, classes = self.model.combine(earlier), self.classes[tokens]
 
         own = values.take(2 * known + classes, axis=0)
         offset = np.float32(np.log(NOISE / number))
@@ -146,13 +151,28 @@ class Trainer:
                 slopes.append((rows, pull[:, None] * context))
 
         wanted[:, WIDTH] = 0
-        for position in range(CONTEXT):
-            gate = values[position - CONTEXT]
-            slopes.append((before[:, position], wanted * gate))
-            whole = (wanted * values.take(before[:, position], axis=0)).sum(axis=0, keepdims=True)
-            slopes.append((np.array([len(values) + position - CONTEXT]), whole))
+        slopes.append(self._context_slopes(tokens, before, wanted))
+        gates = np.stack([np.einsum("ij,ij->j", wanted, vectors) for vectors in earlier])
+        slopes.append((len(values) - CONTEXT + np.arange(CONTEXT), gates))
         self._climb(np.concatenate([rows for rows, _ in slopes]), np.concatenate([slope for _, slope in slopes]))
 
+    def _context_slopes(self, tokens: np.ndarray, before: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and slopes of the context tokens, those of one place in the text already added up.
+
+        Where a context reaches back beyond its text, the slope belongs to token 0, which is the last row.
+        """
+        number = len(tokens)
+        rows = np.concatenate([before[0, ::-1], tokens[:-1], [0]])
+        slopes = np.zeros((len(rows), WIDTH + 1), np.float32)
+        for position in range(CONTEXT):
+            part = wanted * self.model.values[position - CONTEXT]
+            at = CONTEXT - 1 - position
+            outside = np.flatnonzero(rows[at : at + number] != before[:, position])
+            slopes[-1] += part[outside].sum(axis=0)
+            part[outside] = 0
+            slopes[at : at + number] += part
+        return rows, slopes
+
     def _climb(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         """Add up the slopes of each row and step along them, ever more slowly."""
         order = np.argsort(rows, kind="stable")
