@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from rentwise import DEFAULT_AS_OF, pipeline
 from rentwise.functions.dates import date_lit
 from rentwise.plans import (
-    analytics, approx, budget, history, markov, marts, models, monitoring, patterns, quality, revenue, staging, uplift, views,
+    analytics, animals, approx, budget, history, markov, marts, maturing, models, monitoring, patterns, quality, revenue, staging,
+    uplift, views,
 )
 from rentwise.session import warehouse_dir
 from rentwise.sources.tables import REVENUE, REVENUE_HISTORY, SCHEMAS, SourceTables, table_path
@@ -735,3 +736,19 @@ def frequent_touch_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def recommend_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five items for each customer that are new to them."""
     return patterns.recommend_items(_rentals(spark, source_dir))
+
+
+# -- planning --------------------------------------------------------------------
+
+def assign_animals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An animal for every accepted rental, none out twice at once, with as few animals as possible."""
+    src = SourceTables(spark, source_dir)
+    return animals.assign_animals(src.staged_orders, src.staged_lines)
+
+
+def project_final_revenue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Accepted revenue known so far and expected in the end for each order date of the last 60 days."""
+    src = SourceTables(spark, source_dir)
+    accepted = staging.order_status_history(src.rent_orders, src.status_decisions).where("status = 'accepted'")
+    lines = maturing.line_revenue(src.rent_orders, src.crm_rent, src.order_lines, src.line_entries, src.item_prices)
+    return maturing.project_final_revenue(maturing.revenue_changes(lines, accepted, as_of), as_of)

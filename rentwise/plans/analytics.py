@@ -177,7 +177,8 @@ def category_country_revenue(fact_with_days: DataFrame, category: DataFrame, cou
     )
 
 
-def _accepted_order_items(staged_orders: DataFrame, staged_lines: DataFrame, key: str) -> DataFrame:
+def accepted_order_items(staged_orders: DataFrame, staged_lines: DataFrame, key: str) -> DataFrame:
+    """Accepted orders with each distinct ``key`` of their lines."""
     orders = staged_orders.where(F.col("status") == "accepted").select(
         F.col("id").alias("order_id"), "order_date", "rent_start", "rent_end", "rent_days"
     )
@@ -186,7 +187,7 @@ def _accepted_order_items(staged_orders: DataFrame, staged_lines: DataFrame, key
 
 
 def rental_duration_profile(staged_orders: DataFrame, staged_lines: DataFrame) -> DataFrame:
-    rows = _accepted_order_items(staged_orders, staged_lines, "category_id")
+    rows = accepted_order_items(staged_orders, staged_lines, "category_id")
     return rows.groupBy("category_id", "rent_days").agg(
         F.countDistinct("order_id").cast("long").alias("orders"),
         F.avg(F.datediff("rent_start", "order_date").cast("double")).alias("avg_lead_days"),
@@ -195,7 +196,7 @@ def rental_duration_profile(staged_orders: DataFrame, staged_lines: DataFrame) -
 
 def item_occupancy(staged_orders: DataFrame, staged_lines: DataFrame) -> DataFrame:
     """Accepted rentals out per item and day (rent_start <= day < rent_end)."""
-    rows = _accepted_order_items(staged_orders, staged_lines, "item_id").where(F.col("rent_end") > F.col("rent_start"))
+    rows = accepted_order_items(staged_orders, staged_lines, "item_id").where(F.col("rent_end") > F.col("rent_start"))
     days = rows.select("item_id", F.explode(F.sequence("rent_start", F.date_sub("rent_end", 1))).alias("day"))
     return days.groupBy("item_id", "day").agg(F.count(F.lit(1)).cast("long").alias("rentals")).select(
         "item_id", "day", "rentals", (F.col("rentals") > 1).alias("overbooked")

@@ -58,6 +58,10 @@ REVENUE_HISTORY = _schema(
     ("id", _L, False), ("order_id", _L, False), ("item_id", _L, False), ("order_date", _D, False),
     ("status", _S, False), ("revenue", T.DecimalType(19, 3), False), ("promoted_on", _D, False),
 )
+LINE_ENTRIES = _schema(("line_id", _L, False), ("entered_at", _TS, False))
+ITEM_PRICES = _schema(
+    ("id", _L, False), ("item_id", _L, False), ("valid_from", _D, False), ("price_per_day", T.DecimalType(9, 2), True),
+)
 # The revenue fact and the hot and history tables built from it.
 REVENUE = _schema(
     ("row_id", _L, False), ("order_id", _L, False), ("order_date", _D, False), ("status", _S, False),
@@ -78,6 +82,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "staged_orders": STAGED_ORDERS,
     "staged_lines": STAGED_LINES,
     "revenue_history": REVENUE_HISTORY,
+    "line_entries": LINE_ENTRIES,
+    "item_prices": ITEM_PRICES,
 }
 
 

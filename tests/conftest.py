@@ -13,7 +13,7 @@ from rentwise.session import DEFAULT_CONF, WAREHOUSE_CONF
 
 SOURCE_TABLES = [
     "rent_orders", "crm_rent", "order_lines", "rental_items", "category", "country", "ad_costs",
-    "status_decisions", "staged_orders", "staged_lines", "revenue_history",
+    "status_decisions", "staged_orders", "staged_lines", "revenue_history", "line_entries", "item_prices",
 ]
 
 
