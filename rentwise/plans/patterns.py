@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,22 +25,56 @@ def rentals(staged_orders: DataFrame, staged_lines: DataFrame) -> DataFrame:
     return accepted.join(staged_lines.select("order_id", "item_id"), "order_id").groupBy("user_id", "item_id").agg(F.count("*").alias("lines"))
 
 
+def _pairs_held(held: DataFrame, least: int) -> DataFrame:
+    """``user_id``, ``first`` and ``last`` for each two items of a customer that at least ``least`` customers have.
+
+    ``held`` has a row for each customer and the ``place`` of an item.  All pairs are only formed
+    for the other customers than those with the longest lists.  As these are fewer than
+    ``least``, a frequent pair shows among the others too, and is then looked up in the long lists.
+    """
+    several = held.groupBy("user_id").agg(F.count(F.lit(1)).alias("items")).where(F.col("items") > 1)
+    longest = stored(several.orderBy(F.desc("items"), "user_id").limit(least // 2).select("user_id"), "longest-baskets")
+    others = held.join(F.broadcast(longest), "user_id", "left_anti")
+    long_lists = held.join(F.broadcast(longest), "user_id")
+    first, last = F.col("place").alias("first"), F.col("place").alias("last")
+    formed = others.select("user_id", first).join(others.select("user_id", last), "user_id").where(F.col("first") < F.col("last"))
+    counts = formed.groupBy("first", "last").agg(F.count(F.lit(1)).alias("customers"))
+    likely = stored(counts.where(F.col("customers") >= least - least // 2), "likely-pairs")
+    looked_up = likely.join(long_lists.select("user_id", first), "first").join(long_lists.select("user_id", last), ["user_id", "last"])
+    among_long = looked_up.groupBy("first", "last").agg(F.count(F.lit(1)).alias("more"))
+    total = F.col("customers") + F.coalesce("more", F.lit(0))
+    frequent = stored(likely.join(among_long, ["first", "last"], "left").where(total >= least).select("first", "last"), "frequent-pairs")
+    both = formed.unionByName(looked_up.select("user_id", "first", "last"))
+    return stored(both.join(frequent, ["first", "last"], "left_semi").select("user_id", "first", "last"), "pairs-held")
+
+
 def items_rented_together(rented: DataFrame, least_customers: int = 10, least_share: float = 0.0001) -> DataFrame:
-    """Sets of two or more items that enough customers have all rented, found by FP-growth.
+    """Sets of two or more items that enough customers have all rented.
 
     ``customers`` have every item of the set; ``lift`` is how much more often that is than if
-    customers chose their items independently.  A customer's items are bounded by the catalogue.
+    customers chose their items independently.  Sets grow by one item a round, from the most
+    rented to the least; a customer's set goes on only with an item that makes a frequent pair with its last.
     """
-    baskets = stored(rented.groupBy("user_id").agg(F.collect_set("item_id").alias("items")), "baskets")
-    number = baskets.count()
+    rented = stored(rented.select("user_id", "item_id").distinct(), "baskets")
+    number = rented.select("user_id").distinct().count()
     least = max(least_customers, _least(least_share, number), 1)
-    # Half a customer below the limit, so that rounding can't drop a set that just meets it.
-    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, number))).fit(baskets).freqItemsets
-    found = stored(found.where(F.col("freq") >= least).select(F.array_sort("items").alias("items"), "freq"), "item-sets")
-    singles = found.where("size(items) = 1").select(F.col("items")[0].alias("item"), (F.col("freq") / number).alias("chance"))
-    sets = found.where("size(items) > 1")
-    chances = sets.select("items", "freq", F.explode("items").alias("item")).join(singles, "item").groupBy("items", "freq").agg(F.product("chance").alias("chance"))
-    return chances.select(
+    singles = rented.where("item_id is not null").groupBy("item_id").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least)
+    singles = stored(number_rows(singles, [F.desc("freq"), F.col("item_id")], "place"), "frequent-items")
+    pairs = _pairs_held(rented.join(singles, "item_id").select("user_id", "place"), least)
+    held = pairs.select("user_id", F.array("first", "last").alias("places"), "last")
+    found = None
+    while True:
+        sets = stored(held.groupBy("places").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least), "item-sets")
+        found = sets if found is None else found.unionByName(sets)
+        if sets.isEmpty():
+            break
+        kept = held.join(sets, "places", "left_semi").withColumnRenamed("last", "first")
+        longer = kept.join(pairs, ["user_id", "first"]).select("user_id", F.concat("places", F.array("last")).alias("places"), "last")
+        held = stored(longer, "sets-held")
+    chance = F.col("single.freq") / number
+    items = found.select("places", "freq", F.explode("places").alias("place")).join(singles.alias("single").select("place", "item_id", chance.alias("chance")), "place")
+    sets = items.groupBy("places", "freq").agg(F.array_sort(F.collect_list("item_id")).alias("items"), F.product("chance").alias("chance"))
+    return sets.select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("items"),
         F.size("items").alias("size"),
         F.col("freq").alias("customers"),

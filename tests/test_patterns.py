@@ -31,6 +31,15 @@ def test_item_sets_equal_a_count_of_all_sets(spark):
     assert items_rented_together(rented.limit(0)).count() == 0
 
 
+def test_customer_with_thousands_of_frequent_items(spark):
+    """Made-up rentals: 5,000 items that ten customers each rent alone, three that go together, and a customer with all."""
+    alone = spark.range(50_000).selectExpr("id + 1000 as user_id", "id % 5000 as item_id")
+    together = spark.range(15).selectExpr("id as user_id", "explode(array(0L, 1L, 2L)) as item_id")
+    everything = spark.range(5000).selectExpr("999L as user_id", "id as item_id")
+    rows = items_rented_together(alone.union(together).union(everything)).collect()
+    assert {(row["items"], row.size, row.customers) for row in rows} == {("0,1", 2, 16), ("0,2", 2, 16), ("1,2", 2, 16), ("0,1,2", 3, 16)}
+
+
 def test_touch_sequences_equal_a_search_of_all_paths(spark):
     draw = random.Random(9)
     paths = ["/".join(draw.choices(["a", "b", "B ", "", "c"], k=draw.randint(1, 5))) for _ in range(200)]
