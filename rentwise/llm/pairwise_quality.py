@@ -7,15 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.llm.bytewords import Block, blocks
+from rentwise.llm.numbering import number_within
 from rentwise.llm.storage import stored
 from rentwise.llm.textstats import text_counts
+from rentwise.operators.numbering import number_rows
 
-#: Labelled documents that the ranking is fitted on at most.
-MOST_LABELLED = 20_000
+#: Random texts of the other kind that each labelled text is compared with.
+PARTNERS = 8
 _CLASSES = {
     "upper": range(65, 91),
     "lower": range(97, 123),
@@ -62,59 +66,53 @@ class PairwiseRanking:
         return 1 / (1 + np.exp(-np.clip(strength - self.threshold, -500, 500)))
 
 
-def fit_pairs(
-    features: np.ndarray, good: np.ndarray, pairs: int = 200_000, steps: int = 300, penalty: float = 1e-3
-) -> PairwiseRanking:
-    """Fit a Bradley-Terry model: a good text beats a bad one with chance sigmoid(score difference).
+def _exact_quantile(values: DataFrame, name: str, share: float, number: int) -> float:
+    """The value that ``share`` of all ``number`` values lie below, between the two nearest if there is none."""
+    place = share * (number - 1)
+    first = min(int(place), max(0, number - 2))
+    near = number_rows(values, [F.col(name)], "number").where(F.col("number").isin(first + 1, first + 2)).orderBy("number").collect()
+    return float(np.interp(place - first, range(len(near)), [row[name] for row in near]))
 
-    ``pairs`` random pairs of a good and a bad text are drawn with a fixed seed, and
-    the logistic loss on their feature differences is minimised.  The threshold is
-    the quantile of all scores at the share of bad texts.  If one kind is missing
-    there are no pairs, and every text scores 1 or 0 like the kind there is (0.5
-    without any).
-    """
-    if not len(features):
-        return PairwiseRanking(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
-    values = (features - mean) / scale
-    if good.all() or not good.any():
-        return PairwiseRanking(mean, scale, np.zeros(values.shape[1]), -np.inf if good.all() else np.inf)
-    random = np.random.default_rng(7)
-    better, worse = (values[random.choice(np.flatnonzero(side), pairs)] for side in (good, ~good))
-    gaps = better - worse
-    weights, slope, spread = np.zeros(values.shape[1]), 0.0, 0.0
-    for step in range(1, steps + 1):
-        losing = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
-        gradient = penalty * weights - losing @ gaps / pairs
-        slope = 0.9 * slope + 0.1 * gradient
-        spread = 0.99 * spread + 0.01 * gradient**2
-        weights = weights - 0.1 * (slope / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return PairwiseRanking(mean, scale, weights, float(np.quantile(values @ weights, 1 - good.mean())))
-
-
-def fit_ranking(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> PairwiseRanking:
-    """Fit the ranking on labelled documents (``doc_id`` and ``good``, a boolean).
-
-    Of more than ``most_labelled`` labels, those with the least hashes of their
-    ``doc_id`` are used; their features are all that reaches the driver.  Labels
-    without a value or a document are left out; a document with both labels is not
+
+def fit_ranking(docs: DataFrame, labels: DataFrame, partners: int = PARTNERS) -> PairwiseRanking:
+    """Fit a Bradley-Terry model on all labelled documents (``doc_id`` and ``good``, a boolean).
+
+    A good text beats a bad one with chance sigmoid(score difference).  Each labelled text meets
+    ``partners`` random ones of the other kind, and the logistic loss on their feature
+    differences is minimised.  The threshold is the quantile of all scores at the share of
+    bad texts.  If one kind is missing there are no pairs, and every text scores 1 or 0 like the
+    kind there is (0.5 without any).
+
+    Labels without a value or a document are left out; a document with both labels is not
     good.  Of rows that share a ``doc_id``, any one is used.
     """
-    sample = labels.select(F.col("doc_id").alias("labelled_id"), "good").dropna().groupBy("labelled_id").agg(F.min("good").alias("good"))
-    sample = stored(sample.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most_labelled), "labelled-sample")
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(t.as_py() for t in batch.column(0)):
-                own = [c.slice(block.first, block.texts) for c in batch.columns[1:]]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(list(text_features(block)))], ["id", "good", "features"])
-
-    texts = docs.select("doc_id", "text")
-    rows = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("text", "labelled_id", "good")
-    found = rows.mapInArrow(featured, "id long, good boolean, features array<double>").dropDuplicates(["id"]).toPandas()
-    found = found.sort_values("id")
-    features = np.array(found["features"].tolist()).reshape(-1, FEATURES)
-    return fit_pairs(features, found["good"].to_numpy(bool))
+            for block in blocks(t.as_py() for t in batch.column(1)):
+                ids = batch.column(0).slice(block.first, block.texts)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(list(text_features(block)))], ["id", "features"])
+
+    marked = labels.select(F.col("doc_id").alias("id"), "good").dropna().groupBy("id").agg(F.min("good").alias("good"))
+    described = docs.select("doc_id", "text").mapInArrow(featured, "id long, features array<double>")
+    # Numbers within each kind, from 0, by which partners are drawn.
+    known = stored(number_within(described.join(marked, "id").dropDuplicates(["id"]), ["good"], ["id"], "number"), "labelled-features")
+    each = [F.col("features")[i] for i in range(FEATURES)]
+    number, good, *moments = known.agg(F.count("*"), F.count_if("good"), *map(F.avg, each), *map(F.stddev_pop, each)).first()
+    if not number:
+        return PairwiseRanking(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0)
+    mean, scale = np.array(moments[:FEATURES]), np.array(moments[FEATURES:]) + 1e-3
+    if good in (0, number):
+        return PairwiseRanking(mean, scale, np.zeros(FEATURES), -np.inf if good else np.inf)
+    drawn = F.pmod(F.xxhash64("id", "draw"), F.when(F.col("good"), number - good).otherwise(good)).alias("number")
+    own = known.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(partners)))).select("good", "features", (~F.col("good")).alias("kind"), drawn)
+    others = known.select(F.col("good").alias("kind"), "number", F.col("features").alias("other"))
+    gaps = [(x - F.col("other")[i]) / float(scale[i]) for i, x in enumerate(each)]
+    pairs = own.join(others, ["kind", "number"]).select(array_to_vector(F.array(*gaps)).alias("gaps"), F.col("good").cast("double").alias("wins"))
+    model = LogisticRegression(featuresCol="gaps", labelCol="wins", fitIntercept=False, standardization=False, regParam=1e-3).fit(pairs)
+    weights = model.coefficients.toArray()
+    strength = sum((x - float(m)) * float(w) for x, m, w in zip(each, mean, weights / scale, strict=True))
+    return PairwiseRanking(mean, scale, weights, _exact_quantile(known.select(strength.alias("strength")), "strength", 1 - good / number, number))
 
 
 def score_documents(docs: DataFrame, ranking: PairwiseRanking) -> DataFrame:

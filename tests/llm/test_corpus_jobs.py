@@ -292,6 +292,15 @@ def test_ranking_of_texts_with_clashing_columns(spark):
     assert min(scores[i] for i in range(1, 40, 2)) > max(scores[i] for i in range(0, 40, 2))
 
 
+def test_ranking_learns_from_every_label(spark):
+    # Made-up texts: the bad ones are those whose ids have the highest hashes, after more than 20,000 good ones.
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), (F.xxhash64("id") < int(0.7 * 2**63)).alias("good"))
+    docs = docs.withColumn("text", F.when(F.col("good"), "Fine words.").otherwise("$$ %%"))
+    scores = score_documents(docs, fit_ranking(docs, docs)).join(docs, "doc_id").groupBy("good").agg(F.min("score"), F.max("score"))
+    found = {row.good: row[1:] for row in scores.collect()}
+    assert found[False][1] < found[True][0]
+
+
 def test_short_addresses_get_distinct_surrogates(spark):
     # 72 made-up addresses that have only 36 surrogates of their own length.
     addresses = [f"{a}@{b}.{end}" for a in "abcdef" for b in "abcdef" for end in ("com", "org")]
