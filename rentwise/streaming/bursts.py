@@ -63,5 +63,4 @@ def start_order_bursts(
 def order_bursts(wh: Warehouse) -> DataFrame:
     """The runs of two or more orders as of the last batch."""
     schema = "user_id long, started_at timestamp_ntz, ended_at timestamp_ntz, orders long"
-    rows = _runs(wh, 0).current()
-    return (wh.spark.createDataFrame([], schema) if rows is None else rows).where("orders > 1")
+    return _runs(wh, 0).current(schema).where("orders > 1")

@@ -113,7 +113,8 @@ def start_status_updates(
 
 def current_status(wh: Warehouse) -> DataFrame:
     """Each order's status, when and by which decision it was set, and how many decisions it had."""
-    return current_status_table(wh).current().select(
+    schema = "order_id long, latest struct<decided_at: timestamp_ntz, decision_id: long, status: string>, decision_ids array<long>"
+    return current_status_table(wh).current(schema).select(
         "order_id", "latest.status", "latest.decided_at", "latest.decision_id", F.size("decision_ids").cast("long").alias("decisions")
     )
 
@@ -147,6 +148,7 @@ def start_daily_channel_orders(
 
 def daily_channel_orders(wh: Warehouse) -> DataFrame:
     """The daily result table: orders and distinct customers per (order_date, last_source)."""
-    return daily_channel_table(wh).current().groupBy("order_date", "last_source").agg(
+    schema = "order_date date, last_source string, user_id long, orders long"
+    return daily_channel_table(wh).current(schema).groupBy("order_date", "last_source").agg(
         F.sum("orders").cast("long").alias("orders"), F.count("user_id").cast("long").alias("users")
     )
