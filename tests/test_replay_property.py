@@ -7,9 +7,10 @@ import random
 import tempfile
 from decimal import Decimal as D
 
-from rentwise import jobs
+from rentwise import jobs, pipeline
 from rentwise.plans import revenue
-from rentwise.sources.tables import REVENUE, SCHEMAS
+from rentwise.sources.intermediate import stored
+from rentwise.sources.tables import REVENUE, SCHEMAS, SourceTables
 
 from .compare import assert_same_rows
 
@@ -59,3 +60,22 @@ def test_replay_equals_backfill(spark):
     assert_same_rows(history.select(*columns).collect(), expected.select(*columns).collect())
     # every order was decided by the last run, so nothing is left pending
     assert fact.where("status = 'pending'").count() == 0
+
+
+def test_a_replayed_day_only_filters_the_tables(spark):
+    source_dir = _made_up_shop(spark)
+    sources, decisions = pipeline.Sources.from_dir(spark, source_dir), SourceTables(spark, source_dir).status_decisions
+    dated = pipeline.dated_sources(sources, decisions, FIRST.isoformat(), LAST.isoformat())
+    names = ("rent_orders", "crm_rent", "order_lines")
+    for name in names:
+        setattr(dated, name, stored(getattr(dated, name), "dated"))
+    orders, made = sources.rent_orders.collect(), decisions.collect()
+    for day in (FIRST, FIRST + dt.timedelta(days=3), LAST):
+        shown = pipeline.sources_on(dated, day.isoformat())
+        for name in names:
+            assert "Exchange" not in getattr(shown, name)._jdf.queryExecution().executedPlan().toString()
+        known = {d.order_id: d.status for d in sorted(made, key=lambda d: d.decided_at) if d.decided_at.date() <= day}
+        visible = {o.id: known.get(o.id, "pending") for o in orders if o.created_at.date() <= day}
+        assert {o.id: o.status for o in shown.rent_orders.collect()} == visible
+        assert {row.id for row in shown.crm_rent.collect()} == set(visible)
+        assert {row.order_id for row in shown.order_lines.collect()} == set(visible)
