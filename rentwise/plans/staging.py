@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.dates import date_lit
 from rentwise.operators.numbering import number_rows
+from rentwise.operators.partitioning import partitions_for
 
 # Text limits of the staging tables, in Unicode code points.
 STAGED_TEXT_LIMIT = 30
@@ -208,22 +209,31 @@ def known_decisions(decisions: DataFrame, rent_orders: DataFrame) -> DataFrame:
 
 
 def order_status_history(rent_orders: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Status intervals per order: 'pending' from entry, then one interval per decision."""
-    known = known_decisions(decisions, rent_orders)
-    per_order = Window.partitionBy("order_id").orderBy("decided_at", "decision_id")
-    steps = known.select(
-        "order_id", "status",
-        F.col("decided_at").alias("valid_from"),
-        F.lead("decided_at").over(per_order).alias("valid_to"),
-    )
-    first = known.groupBy("order_id").agg(F.min("decided_at").alias("_first_decided"))
+    """Status intervals per order: 'pending' from entry, then one interval per decision.
+
+    Orders and decisions are shuffled and sorted once, together, in partitions of a bounded size.
+    """
     entry = F.coalesce(F.col("created_at"), F.to_timestamp_ntz(F.col("order_date")))
-    pending = rent_orders.select(F.col("id").alias("order_id"), entry.alias("valid_from")).join(
-        first, "order_id", "left"
-    ).select(
-        "order_id", F.lit("pending").alias("status"), "valid_from", F.col("_first_decided").alias("valid_to")
+    entries = rent_orders.select(
+        F.col("id").alias("order_id"), F.lit(None).cast("timestamp_ntz").alias("decided_at"), F.lit(None).cast("long").alias("decision_id"),
+        F.lit("pending").alias("status"), entry.alias("valid_from"),
+    )
+    decided = decisions.where(F.col("order_id").isNotNull()).select(
+        "order_id", "decided_at", "decision_id", normalised_status(F.col("status")).alias("status"), F.col("decided_at").alias("valid_from")
+    )
+    steps = entries.unionByName(decided).repartition(partitions_for(rent_orders, decisions), "order_id")
+    is_entry = F.col("decided_at").isNull()
+    # Copies of a decision are next to each other in this order, so that the second window needs no sort of its own.
+    copies = Window.partitionBy("order_id", "decided_at", "decision_id").orderBy("status")
+    once = steps.withColumn("_copy", F.row_number().over(copies)).where(is_entry | (F.col("_copy") == 1))
+    per_order = Window.partitionBy("order_id").orderBy("decided_at", "decision_id")
+    whole = per_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ended = once.select(
+        "order_id", "status", "valid_from",
+        F.when(is_entry, F.min("decided_at").over(whole)).otherwise(F.lead("decided_at").over(per_order)).alias("valid_to"),
+        F.max(is_entry).over(whole).alias("_known"),
     )
-    return pending.unionByName(steps).select(
+    return ended.where("_known").select(
         "order_id", "status", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
     )
 
