@@ -305,23 +305,35 @@ def repeat_purchase_gap(rent_orders: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(fact: DataFrame) -> DataFrame:
-    """Accepted revenue with subtotals over year > month > category > last-touch channel."""
+    """Accepted revenue with subtotals over year > month > category > last-touch channel.
+
+    An order counts once in each group of each level.  Its rows lie together in the fact, so
+    the first one of every group is marked there, and sums of marks replace distinct counts.
+    """
+    groups = ["year", "month", "category_id", "last_source"]
     rows = fact.where(F.col("status") == "accepted").select(
         F.year("order_date").alias("year"), F.month("order_date").alias("month"), "category_id", "last_source",
         "order_id", "revenue",
     )
-    rolled = rows.rollup("year", "month", "category_id", "last_source").agg(
+
+    def is_first(depth: int) -> F.Column:
+        """Whether a row is its order's first in the group of the first ``depth`` columns; all depths share one sort."""
+        same = Window.partitionBy("order_id", *groups[:depth]).orderBy(*groups[depth:], "revenue")
+        return ((F.row_number().over(same) == 1) & F.col("order_id").isNotNull()).cast("long")
+
+    marked = rows.select("*", *(is_first(depth).alias(f"first_{depth}") for depth in range(5)))
+    sums = marked.groupBy(*groups).agg(F.sum("revenue").alias("revenue"), *(F.sum(f"first_{n}").alias(f"first_{n}") for n in range(5)))
+    rolled = sums.rollup(*groups).agg(
         F.grouping_id().alias("_gid"),
-        F.countDistinct("order_id").cast("long").alias("orders"),
+        *(F.sum(f"first_{n}").alias(f"first_{n}") for n in range(5)),
         F.sum("revenue").cast("decimal(38,3)").alias("revenue"),
     )
-    level = (
-        F.when(F.col("_gid") == 0, "channel").when(F.col("_gid") == 1, "category").when(F.col("_gid") == 3, "month")
-        .when(F.col("_gid") == 7, "year").otherwise("total")
-    )
+    levels = [(15, "total"), (7, "year"), (3, "month"), (1, "category"), (0, "channel")]
+    level = F.coalesce(*(F.when(F.col("_gid") == gid, name) for gid, name in levels))
+    orders = F.coalesce(*(F.when(F.col("_gid") == gid, F.col(f"first_{n}")) for n, (gid, _) in enumerate(levels)), F.lit(0))
     return rolled.select(
         level.alias("level"), F.col("year").cast("int"), F.col("month").cast("int"), "category_id", "last_source",
-        "orders", "revenue",
+        orders.alias("orders"), "revenue",
     )
 
 

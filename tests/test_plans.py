@@ -66,3 +66,10 @@ def test_no_single_partition_window_over_rows(spark, sf001, job):
         if parents:
             # The only unpartitioned window allowed runs over the per-partition size table.
             assert "_part" in parents[-1], parents[-1]
+
+
+@pytest.mark.parametrize("job", ["revenue_rollup"])
+def test_orders_are_counted_where_they_lie(spark, sf001, job):
+    """After the fact's own join no order ids are shuffled, only sums for each group."""
+    exchanges = [line for line in _simple_plan(getattr(jobs, job)(spark, sf001)) if "ENSURE_REQUIREMENTS" in line]
+    assert exchanges and not any("order_id" in line for line in exchanges)
