@@ -144,14 +144,26 @@ def customer_lifetime_value(rent_orders: DataFrame, fact: DataFrame) -> DataFram
 
 
 def promo_effectiveness(fact: DataFrame) -> DataFrame:
+    """Orders, acceptance, revenue and discount per promo code.
+
+    Rows are summed for each order first, where the fact holds them together, so that only
+    a row per code leaves a task and none collects order ids to count.
+    """
+    has_id = F.col("order_id").isNotNull()
     accepted = F.col("status") == "accepted"
     decided = F.col("status").isin("accepted", "rejected")
-    per_code = fact.groupBy("promocode").agg(
-        F.countDistinct("order_id").cast("long").alias("orders"),
-        F.countDistinct(F.when(accepted, F.col("order_id"))).cast("long").alias("accepted_orders"),
-        F.countDistinct(F.when(decided, F.col("order_id"))).alias("_decided"),
-        F.coalesce(F.sum(F.when(accepted, F.col("revenue_raw"))), F.lit(0)).cast("decimal(38,2)").alias("gross"),
-        F.coalesce(F.sum(F.when(accepted, F.col("revenue"))), F.lit(0)).cast("decimal(38,3)").alias("net"),
+    per_order = fact.groupBy("order_id", "promocode").agg(
+        F.max(accepted & has_id).cast("long").alias("accepted"),
+        F.max(decided & has_id).cast("long").alias("decided"),
+        F.sum(F.when(accepted, F.col("revenue_raw"))).alias("gross"),
+        F.sum(F.when(accepted, F.col("revenue"))).alias("net"),
+    )
+    per_code = per_order.groupBy("promocode").agg(
+        F.count("order_id").alias("orders"),
+        F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted_orders"),
+        F.coalesce(F.sum("decided"), F.lit(0)).alias("_decided"),
+        F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(38,2)").alias("gross"),
+        F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(38,3)").alias("net"),
     )
     return per_code.select(
         "promocode", "orders", "accepted_orders",

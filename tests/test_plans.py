@@ -68,7 +68,7 @@ def test_no_single_partition_window_over_rows(spark, sf001, job):
             assert "_part" in parents[-1], parents[-1]
 
 
-@pytest.mark.parametrize("job", ["revenue_rollup"])
+@pytest.mark.parametrize("job", ["revenue_rollup", "promo_effectiveness"])
 def test_orders_are_counted_where_they_lie(spark, sf001, job):
     """After the fact's own join no order ids are shuffled, only sums for each group."""
     exchanges = [line for line in _simple_plan(getattr(jobs, job)(spark, sf001)) if "ENSURE_REQUIREMENTS" in line]
