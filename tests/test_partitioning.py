@@ -6,6 +6,7 @@ import pytest
 
 from rentwise import jobs
 from rentwise.operators import partitioning
+from rentwise.plans.models import acceptance_features
 from rentwise.plans.staging import order_status_history
 from rentwise.sources.tables import SourceTables
 
@@ -26,3 +27,9 @@ def test_revenue_fact_grows_in_partitions(spark, sf001, small_partitions):
     src = SourceTables(spark, sf001)
     rows = max(src.staged_orders.count(), src.staged_lines.count())
     assert jobs.analysis_fact(spark, sf001).rdd.getNumPartitions() == -(-rows // 40)
+
+
+def test_acceptance_features_grow_in_partitions(spark, sf001, small_partitions):
+    src = SourceTables(spark, sf001)
+    features = acceptance_features(src.rent_orders, src.crm_rent, jobs.analysis_fact(spark, sf001))
+    assert features.rdd.getNumPartitions() == -(-src.rent_orders.count() // 40)
