@@ -135,21 +135,25 @@ class Warehouse:
         out.write.mode("errorifexists").parquet(path)
         return path
 
-    def write_partitions(self, rows: DataFrame, table: str, by: Column, sort_by: list[str]) -> list[str]:
-        """Write ``rows`` to one new folder for each value of ``by``, sorted, and return the folders."""
+    def write_partitions(self, rows: DataFrame, table: str, by: Column, sort_by: list[str], once: bool = False) -> list[str]:
+        """Write ``rows`` to one new folder for each value of ``by``, sorted, and return the folders.
+
+        With ``once``, equal rows are written once; the shuffle that sorts them brings them together.
+        """
         path = self.new_snapshot_path(table)
-        ranged = rows.withColumn(PARTITION, by).repartitionByRange(PARTITION, *sort_by).sortWithinPartitions(PARTITION, *sort_by)
-        ranged.write.partitionBy(PARTITION).parquet(path)
+        ranged = rows.withColumn(PARTITION, by).repartitionByRange(PARTITION, *sort_by)
+        written = ranged.distinct() if once else ranged
+        written.sortWithinPartitions(PARTITION, *sort_by).write.partitionBy(PARTITION).parquet(path)
         return [f"{path}/{name}" for name in sorted(self.fs.list_names(path)) if name.startswith(f"{PARTITION}=")]
 
     def update_partitions(
         self, parts: list[str], touching: DataFrame, table: str, by: Column, sort_by: list[str],
-        update: Callable[[DataFrame], DataFrame], schema: T.StructType,
+        update: Callable[[DataFrame], DataFrame], schema: T.StructType, once: bool = False,
     ) -> list[str]:
         """Rewrite the partitions that the rows ``touching`` fall into; all others keep their files.
 
         ``by`` gives a row's partition, a month or a block of ids, and ``update`` makes
-        those partitions' new rows from their old ones.  A part that isn't partitioned
+        those partitions' new rows from their old ones; with ``once``, equal ones are kept once.  A part that isn't partitioned
         yet, such as a source table, is partitioned on the way.  Returns the table's new parts.
         """
         values = {f"{PARTITION}={row[0]}" for row in touching.select(by).distinct().collect()}
@@ -158,7 +162,7 @@ class Warehouse:
         names = {part: part.rstrip("/").rsplit("/", 1)[-1] for part in parts}
         old = [part for part, name in names.items() if name in values or not name.startswith(f"{PARTITION}=")]
         rows = update(self.read_parts(old, schema)).select(*schema.names)
-        written = self.write_partitions(rows, table, by, sort_by)
+        written = self.write_partitions(rows, table, by, sort_by, once)
         return [part for part in parts if part not in old] + written
 
     def read_parts(self, parts: list[str], schema: T.StructType | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """The revenue fact kept current while its four sources arrive as streams.
 
 Orders, rental terms, order lines and decisions may come in any order.  All rows seen
-so far are kept in one table by order id, and each batch computes anew just the
-orders that it has rows of, from everything known about them.  So a row waits for the
+so far are kept in one table by blocks of order ids, and each batch computes anew the
+blocks that it has rows of, from everything known about their orders.  So a row waits for the
 rows it belongs to however late those are, and the result doesn't depend on the order
 of arrival, on batches or on restarts.
 """
@@ -21,10 +21,11 @@ from rentwise.plans import staging
 from rentwise.plans.revenue import revenue_fact
 from rentwise.sources.tables import REVENUE, SCHEMAS
 from rentwise.sources.warehouse import Warehouse
-from rentwise.streaming.upsert import UpsertTable, batch_done, id_block, last_batch
+from rentwise.streaming.upsert import batch_done, id_block, last_batch
 
 #: The streamed tables and their column with the order id.
 ORDER_KEYS = {"rent_orders": "id", "crm_rent": "id", "order_lines": "order_id", "status_decisions": "order_id"}
+INPUTS = "revenue_inputs"
 FACT = T.StructType(REVENUE.fields[1:])
 HELD = T.StructType().add("order_id", "long").add("line_id", "long").add("reasons", T.ArrayType(T.StringType()))
 #: Orders in a stored block; a batch rewrites the blocks that it has rows of.
@@ -77,26 +78,23 @@ def start_revenue_fact(
     held-back rows together with its number, so one that is replayed changes nothing.
     """
     block = id_block("order_id", block_orders)
-    seen = UpsertTable(wh, "revenue_inputs", DataFrame.distinct, block, ["order_id"])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         base = wh.manifest()
         if batch_done(base, "revenue_fact", batch_id):
             return
-        new = wh.read_parts([wh.write_snapshot(batch, "revenue_batches")])
-        inputs = seen.updated_parts(base, new)
-        touched = [part for part in inputs if part not in base["tables"].get(seen.table, [])]
+        seen = base["tables"].get(INPUTS, [])
+        inputs = wh.update_partitions(seen, batch, INPUTS, block, ["order_id"], batch.unionByName, batch.schema, once=True)
+        touched = [part for part in inputs if part not in seen]
         if not touched:
             return
-        orders = new.select("order_id").distinct()
-        known = wh.read_parts(touched, new.schema).join(orders, "order_id", "left_semi")
-        tables = {seen.table: inputs}
+        # All orders of these blocks are written anew, so none has to be looked up among the batch's.
+        known = wh.read_parts(touched, batch.schema)
+        tables = {INPUTS: inputs}
         for name, rows, schema in zip(("revenue_fact", "quarantine_revenue"), _recompute(known, read_items()), (FACT, HELD), strict=True):
-
-            def update(old: DataFrame, rows: DataFrame = rows) -> DataFrame:
-                return old.join(orders, "order_id", "left_anti").unionByName(rows)
-
-            tables[name] = wh.update_partitions(base["tables"].get(name, []), orders, name, block, ["order_id"], update, schema)
+            blocks = {part.rsplit("/", 1)[-1] for part in touched}
+            kept = [part for part in base["tables"].get(name, []) if part.rsplit("/", 1)[-1] not in blocks]
+            tables[name] = kept + wh.write_partitions(rows.select(*schema.names), name, block, ["order_id"])
         wh.publish(base, tables, last_batch("revenue_fact", batch_id))
 
     def stream(table: str) -> DataFrame:

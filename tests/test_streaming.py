@@ -170,3 +170,9 @@ def test_late_orders_join_bursts(spark):
 
     assert land((1, 0), (1, 110), (1, 169), (2, 0), (2, 60), (None, 0), (None, 1), (3, None)) == [(1, 110, 169, 2)]
     assert land((1, 55), (2, 60)) == [(1, 0, 169, 4), (2, 60, 60, 2)]
+
+
+def test_revenue_stream_stores_its_input_once(spark, sf001):
+    wh = jobs.fresh_warehouse(spark)
+    jobs.stream_revenue_fact(spark, sf001, wh)
+    assert set(wh.fs.list_names(f"{wh.root}/tables")) == {"revenue_inputs", "revenue_fact", "quarantine_revenue"}
