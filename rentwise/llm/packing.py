@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.numbering import number_within
 
-#: Documents whose ids are held at once.
-_DOCS_AT_ONCE = 500
+#: Documents that are tokenised together and whose ids are held at once.
+_DOCS_AT_ONCE = 100
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -42,22 +42,23 @@ class WordIds:
         self.stops = {stop: self._bytes(self._encode(stop.decode())) for stop in (b".", b",")}
 
     def _encode(self, text: str) -> list[int]:
-        return self.model.encode(text, add_special_tokens=False).ids
+        # The fast call leaves out the tokens' places in the text.
+        return self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     @staticmethod
     def _bytes(ids: list[int] | np.ndarray) -> bytes:
         return np.asarray(ids, "<u4").tobytes()
 
-    def ids(self, text: str) -> bytes:
-        """A text's ids as unsigned 32-bit little-endian numbers."""
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of UTF-8 texts as unsigned 32-bit little-endian numbers; new words of all texts are learned together."""
         # Texts that spell out a special token keep their case, as case decides if it is one.
-        words = text.encode().split() if "<|" in text else text.encode().translate(_LOWER).split()
-        if fresh := set(words).difference(self.young):
+        split = [(text if b"<|" in text else text.translate(_LOWER)).split() for text in texts]
+        if fresh := set().union(*split).difference(self.young):
             if len(self.young) + len(fresh) > self.MOST:
                 self.young, self.old = {}, self.young
-                fresh = set(words)
+                fresh = set().union(*split)
             self._learn(fresh)
-        return b"".join([self.young[word] for word in words])
+        return [b"".join(map(self.young.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[bytes]) -> None:
         young, old = self.young, self.old
@@ -112,8 +113,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
             for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
                 rows = []
                 doc_ids, texts = batch.slice(at, _DOCS_AT_ONCE).columns
-                for doc_id, text in zip(doc_ids.to_pylist(), texts, strict=True):
-                    ids = known.ids(text.as_py() or "") + end
+                all_ids = known.ids([text or b"" for text in texts.to_pylist()])
+                for doc_id, ids in zip(doc_ids.to_pylist(), (ids + end for ids in all_ids), strict=True):
                     for number, start in enumerate(range(0, len(ids), width)):
                         piece = ids[start : start + width]
                         rows.append((doc_id, number, start // 4, len(piece) // 4, piece))
@@ -123,7 +124,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     schema = pa.schema(
         {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
     )
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(pieces, _PIECES)
 
 
 def plan_bins(counts: Mapping[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
