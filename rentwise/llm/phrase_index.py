@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from rentwise.llm.storage import stored
 from rentwise.llm.text import ascii_lower
 
-#: After lower-casing A-Z: runs of a-z, digits and all characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What parts words once A-Z are lower-cased: all of ASCII but a-z and digits.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text in order; none for null."""
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), F.lit(0))
+    """The words of a text in order; none for null.
+
+    Splitting texts between words takes a fraction of the time of extracting word by word.
+    """
+    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), _BETWEEN_WORDS), "")
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -17,7 +18,7 @@ from rentwise.llm.lm_scoring import fit_language_model, score_texts
 from rentwise.llm.ngram_ratio import fit_ratios, judge_quality
 from rentwise.llm.packing import plan_bins
 from rentwise.llm.pairwise_quality import fit_ranking, score_documents
-from rentwise.llm.phrase_index import find_passages
+from rentwise.llm.phrase_index import find_passages, words_of
 from rentwise.llm.sharding import shard_records
 from rentwise.llm.simhash import keep_one_of_each
 from rentwise.llm.surrogates import assign_surrogates, replace_personal_data
@@ -268,6 +269,22 @@ def test_proximity_matches_allow_words_out_of_place(spark):
     assert found[4] == {False}
 
 
+def test_words_are_split_in_less_time_than_they_are_extracted(spark):
+    one_by_one = F.regexp_extract_all(F.lower("text"), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    texts = F.repeat(F.concat(F.lit(" (Some) é-words, "), F.col("id").cast("string"), F.lit(" and more.\n")), 200)
+    docs = spark.range(5_000).select(texts.alias("text")).persist()
+    assert docs.where(words_of(F.col("text")) != one_by_one).isEmpty()
+
+    def seconds(words):
+        start = time.monotonic()
+        assert docs.select(F.sum(F.size(words))).first()[0] == 5_000 * 200 * 6
+        return time.monotonic() - start
+
+    took = [(seconds(words_of(F.col("text"))), seconds(one_by_one)) for _ in range(4)]
+    docs.unpersist()
+    assert min(split for split, _ in took) < 0.7 * min(extracted for _, extracted in took)
+
+
 def test_quality_ratios_do_not_depend_on_neighbours(spark, tables):
     docs, labels = (spark.read.parquet(f"{tables[0]}/{name}.parquet") for name in ("documents", "labels"))
     trusted = labels.where("quality = 1")
