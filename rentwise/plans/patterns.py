@@ -113,19 +113,35 @@ def frequent_touch_sequences(rent_orders: DataFrame, least_share: float = 0.01)
     )
 
 
+def _same_rentals(numbered: DataFrame) -> DataFrame:
+    """Each ``user`` with the number of ``items`` and, as ``scored``, the first user who rented the same items as often.
+
+    Lists of rentals are compared by two sums of hashes, so that no list is held whole.
+    """
+    one, other = (F.sum(F.xxhash64(*pair).cast("decimal(20,0)")) for pair in (("item", "lines"), ("lines", "item")))
+    hashes = [one.alias("one"), other.alias("other")]
+    lists = stored(numbered.groupBy("user").agg(F.count("*").alias("items"), *hashes), "rental-lists")
+    first = lists.groupBy("items", "one", "other").agg(F.min("user").alias("scored"))
+    return lists.join(first, ["items", "one", "other"]).select("user", "items", "scored")
+
+
 def recommend_items(rented: DataFrame, number: int = 5) -> DataFrame:
     """For each customer the ``number`` items new to them that fit their rentals best, by matrix factorisation.
 
     The model learns from how often every customer rented every item.  As it also
     ranks items that a customer had before, customers are asked for as many more as
     they have rented, in classes of like numbers, and known ones are dropped.
+
+    The model fits customers with the same rentals alike, so one of them is scored for all.
     """
     rented = stored(rented, "rentals")
     users = number_rows(rented.select("user_id").distinct(), [F.col("user_id")], "user")
     items = number_rows(rented.select("item_id").distinct(), [F.col("item_id")], "item")
     numbered = rented.join(users, "user_id").join(items, "item_id")
     numbered = stored(numbered.select(F.col("user").cast("int"), F.col("item").cast("int"), "user_id", "item_id", F.col("lines").cast("float")), "ratings")
-    had = stored(numbered.groupBy("user").agg(F.ceil(F.log2(F.count("*") + number) / 2).cast("int").alias("size_class")), "customers-by-size")
+    alike = stored(_same_rentals(numbered), "customers-alike")
+    size_class = F.ceil(F.log2(F.col("items") + number) / 2).cast("int").alias("size_class")
+    had = stored(alike.where("user = scored").select("user", size_class), "customers-by-size")
     classes = sorted(row[0] for row in had.select("size_class").distinct().collect())
     ranked = numbered.select("user_id", F.lit(0).alias("rank"), "item_id", F.lit(0.0).alias("score")).limit(0)
     if not classes:
@@ -141,5 +157,5 @@ def recommend_items(rented: DataFrame, number: int = 5) -> DataFrame:
     new = best.join(numbered.select("user", "item"), ["user", "item"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("rating"), "item"))
     top = new.withColumn("rank", rank).where(F.col("rank") <= number)
-    named = top.join(users, "user").join(items, "item")
+    named = top.withColumnRenamed("user", "scored").join(alike, "scored").join(users, "user").join(items, "item")
     return named.select("user_id", "rank", "item_id", F.col("rating").cast("double").alias("score"))

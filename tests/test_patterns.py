@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 
 from rentwise import jobs
 from rentwise.plans.patterns import frequent_touch_sequences, items_rented_together, recommend_items
@@ -91,6 +92,26 @@ def test_recommendations_follow_tastes(spark):
     assert sum(item in best[user] for user, item in later) > 1.5 * sum(item in plain[user] for user, item in later)
 
 
+def test_customers_with_the_same_rentals_are_scored_once(spark, monkeypatch):
+    asked = []
+    recommend = ALSModel.recommendForUserSubset
+
+    def counted(model, users, number):
+        asked.extend(row.user for row in users.select("user").collect())
+        return recommend(model, users, number)
+
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", counted)
+    # Four lists of rentals; the last differs from the first only in how often an item was rented.
+    lists = [[(1, 1), (2, 1)], [(2, 1), (3, 1)], [(n, 1) for n in range(4, 12)], [(1, 1), (2, 3)]]
+    rented = [(user, item, lines) for user in range(40) for item, lines in lists[user % 4]]
+    best = defaultdict(dict)
+    for row in recommend_items(spark.createDataFrame(rented, "user_id long, item_id long, lines long")).collect():
+        best[row.user_id][row.rank] = row.item_id
+    assert len(asked) == 4
+    assert all(best[user] == best[user % 4] for user in range(40))
+    assert [len(best[user]) for user in range(4)] == [5, 5, 3, 5]
+
+
 @pytest.mark.parametrize("job", [jobs.items_rented_together, jobs.frequent_touch_sequences, jobs.recommend_items])
 def test_keys_are_unique_over_source_tables(spark, odd, job):
     rows = [tuple(row)[:2] for row in job(spark, odd).collect()]
